@@ -43,11 +43,9 @@ def upper_ladder(
     below it fall through to ``other`` like values above the last bound.
     ``if_null`` gives null values their own label; by default they get ``other``.
     """
-    expr = None
-    for i, (bound, label) in enumerate(steps):
+    expr = None if floor is None else F.when(value < F.lit(floor), F.lit(other))
+    for bound, label in steps:
         cond = value <= F.lit(bound) if inclusive else value < F.lit(bound)
-        if i == 0 and floor is not None:
-            cond = cond & (value >= F.lit(floor))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     expr = expr.otherwise(F.lit(other))
     if if_null is not _SAME:

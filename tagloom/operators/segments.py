@@ -77,3 +77,15 @@ def frequent_leo_women(users: DataFrame, frequency: DataFrame) -> DataFrame:
     return segment(
         member_attributes(users), rule, frequency, F.col("browse_frequency") == L.OFTEN, ["browse_frequency", "zodiac"]
     )
+
+
+def high_spend_men_of(tagged: DataFrame) -> DataFrame:
+    """The high-spend-men rule on a table that already carries every member and tag column."""
+    rule = (F.col("gender") == L.MALE) & (F.col("age_group") == L.EIGHTIES) & (F.col("max_order_amount") == L.HIGH_SPEND_BAND)
+    return tagged.where(rule).select(*MEMBER_COLUMNS, "max_order_amount")
+
+
+def frequent_leo_women_of(tagged: DataFrame) -> DataFrame:
+    """The frequent-Leo-women rule on a table that already carries every member and tag column."""
+    rule = (F.col("gender") == L.FEMALE) & (F.col("zodiac") == L.LEO) & (F.col("browse_frequency") == L.OFTEN)
+    return tagged.where(rule).select(*MEMBER_COLUMNS, "browse_frequency", "zodiac")

@@ -107,6 +107,11 @@ class Store:
         writer.parquet(path)
         return path
 
+    def mark_committed(self, path: str) -> None:
+        """Commit a version written by something other than a DataFrame writer (a saved model)."""
+        p, fs = self._fs(f"{path}/{_COMMIT_MARKER}")
+        fs.create(p, False).close()
+
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
