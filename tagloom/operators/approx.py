@@ -1,8 +1,10 @@
 """Sketch-based reports: distinct visitors, amount quantiles and most-viewed products.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-registers merge map-side, so a page type or day seen by a hot account costs
-one small sketch per task.  Quantiles use Spark's mergeable quantile summary
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): compact
+binary buffers that merge map-side, so a page type or day seen by a hot
+account costs one small sketch per task, that count small sets exactly, and
+that can be stored and unioned later (days into weeks) with ``hll_union_agg``.
+``lg_k`` sets the accuracy: relative standard error is about 1.04 / 2^(lg_k/2).  Quantiles use Spark's mergeable quantile summary
 (``percentile_approx``).  Top products are counted exactly, which the
 per-product pre-aggregation makes cheap, and ranked with a bounded top-k.
 """
@@ -18,7 +20,7 @@ from tagloom.operators.weblogs import page_type, product_id_of_url
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
-def page_reach(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def page_reach(logs: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct visitors per page type (copies cannot change a distinct count)."""
     typed = logs.where(F.col("global_user_id").isNotNull()).select(
         page_type(F.col("loc_url")).alias("page_type"), "global_user_id"
@@ -26,16 +28,16 @@ def page_reach(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (
         typed.where(F.col("page_type").isNotNull())
         .groupBy("page_type")
-        .agg(F.approx_count_distinct("global_user_id", rsd).cast("double").alias("visitors_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("global_user_id", lg_k)).cast("double").alias("visitors_est"))
     )
 
 
-def daily_visitors(logs: DataFrame, rsd: float = 0.005) -> DataFrame:
+def daily_visitors(logs: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct logged-in visitors per UTC day."""
     return (
         logs.where(F.col("global_user_id").isNotNull())
         .groupBy(utc_date(F.col("log_time")).alias("log_date"))
-        .agg(F.approx_count_distinct("global_user_id", rsd).cast("double").alias("visitors_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("global_user_id", lg_k)).cast("double").alias("visitors_est"))
     )
 
 
@@ -55,7 +57,7 @@ def top_products(logs: DataFrame, k: int = 100) -> DataFrame:
         logs.where(F.col("loc_url").contains(".html"))
         .select("log_id", product_id_of_url(F.col("loc_url")).alias("product_id"))
         .where(F.col("product_id").isNotNull())
-        .dropDuplicates(["log_id"])
+        .distinct()
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).cast("double").alias("views_est"))
     )

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tagloom.operators.ids import _reliable_checkpoint, dense_index
 
 USER_INDEX = "user_ix"
+# Ratings per ALS block: enough work per task to amortise scheduling, small enough to spread.
+RATINGS_PER_BLOCK = 250_000
 
 
 @dataclass
@@ -36,8 +38,25 @@ def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFr
     return indexed, index
 
 
-def als(item_col: str, rank: int, max_iter: int, reg_param: float, alpha: float, seed: int = 42) -> ALS:
+def block_count(indexed: DataFrame) -> int:
+    """ALS user and item blocks for a rating table, from its size and the cluster's parallelism."""
+    rows = indexed.count()
+    parallelism = indexed.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(2 * parallelism, -(-rows // RATINGS_PER_BLOCK)))
+
+
+def als(
+    item_col: str,
+    rank: int,
+    max_iter: int,
+    reg_param: float,
+    alpha: float,
+    seed: int = 42,
+    blocks: int = 10,
+) -> ALS:
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         userCol=USER_INDEX,
         itemCol=item_col,
         ratingCol="rating",
@@ -61,7 +80,7 @@ def fit_recommender(
     seed: int = 42,
 ) -> Recommender:
     indexed, index = index_ratings(ratings)
-    model = als(item_col, rank, max_iter, reg_param, alpha, seed).fit(indexed)
+    model = als(item_col, rank, max_iter, reg_param, alpha, seed, block_count(indexed)).fit(indexed)
     return Recommender(model, index, item_col)
 
 

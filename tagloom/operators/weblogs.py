@@ -1,10 +1,11 @@
 """Visitor tags from the page-hit log: page types, visit rate, time on site, login use.
 
-Re-delivered copies share a ``log_id``.  Counting tags remove them with one
-shuffle on ``log_id`` (uniform by construction, so the account holding a
-tenth of all hits is spread over every task) and then pre-aggregate per
-visitor map-side.  Tags that only need distinct values or extremes skip the
-de-duplication altogether.
+Re-delivered copies share a ``log_id`` and are identical rows, so counting
+tags remove them with ``distinct()`` over the few columns the tag needs: a
+code-generated hash aggregate whose shuffle is keyed on the hit (uniform, so
+the account holding a tenth of all hits is spread over every task).  The
+per-visitor aggregation after it is pre-aggregated map-side.  Tags that only
+need distinct values or extremes skip the de-duplication altogether.
 """
 
 from __future__ import annotations
@@ -21,12 +22,17 @@ def page_type(url: Column) -> Column:
     return first_match(url, L.PAGE_TYPES)
 
 
-def visitor_hits(logs: DataFrame) -> DataFrame:
-    """Hits of known visitors, each ``log_id`` once: (user_id, log_id, loc_url, log_time)."""
+def visitor_hits(logs: DataFrame, *columns) -> DataFrame:
+    """Hits of known visitors, each ``log_id`` once: (user_id, log_id, *columns).
+
+    Copies are identical rows, so a distinct over the hit's own columns is a
+    de-duplication by ``log_id``; keeping only the needed columns keeps the
+    shuffle narrow.
+    """
     return (
         logs.where(F.col("global_user_id").isNotNull())
-        .select(F.col("global_user_id").alias("user_id"), "log_id", "loc_url", "log_time")
-        .dropDuplicates(["log_id"])
+        .select(F.col("global_user_id").alias("user_id"), "log_id", *columns)
+        .distinct()
     )
 
 
@@ -74,7 +80,7 @@ def visitor_days(hits: DataFrame) -> DataFrame:
 
 def tag_browse_frequency(logs: DataFrame) -> DataFrame:
     day = utc_date(F.col("log_time"))
-    per_user = visitor_hits(logs).groupBy("user_id").agg(
+    per_user = visitor_hits(logs, "log_time").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("hits"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
     )
     return per_user.select(
@@ -83,7 +89,7 @@ def tag_browse_frequency(logs: DataFrame) -> DataFrame:
 
 
 def tag_browse_duration(logs: DataFrame) -> DataFrame:
-    days = visitor_days(visitor_hits(logs))
+    days = visitor_days(visitor_hits(logs, "log_time"))
     return days.select(
         "user_id",
         "log_date",
@@ -101,9 +107,9 @@ def browse_duration_latest(logs: DataFrame) -> DataFrame:
 def login_page_use(logs: DataFrame) -> DataFrame:
     """Per (visitor, login page): hits and first/last UTC day."""
     day = utc_date(F.col("log_time"))
+    login = logs.where(F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX))
     return (
-        visitor_hits(logs)
-        .where(F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX))
+        visitor_hits(login, "loc_url", "log_time")
         .groupBy("user_id", F.col("loc_url").alias("url"))
         .agg(F.count(F.lit(1)).alias("hits"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
@@ -131,11 +137,18 @@ def login_frequency_top_url(logs: DataFrame) -> DataFrame:
 def weblog_tags(logs: DataFrame) -> DataFrame:
     """All visitor tags in one pass: frequency, page list, latest duration, top login page.
 
-    Hits are de-duplicated once; visit rate and the latest day's duration
-    both come from the per-day aggregate, and every branch ends partitioned
-    by ``user_id`` so the final joins add no shuffle.
+    One scan and one de-duplication feed every tag: each hit is reduced to
+    its time, its URL only when it is a login page, and its page type.
+    Visit rate and the latest day's duration both come from the per-day
+    aggregate, and every branch ends partitioned by ``user_id``.
     """
-    hits = visitor_hits(logs)
+    url = F.col("loc_url")
+    hits = visitor_hits(
+        logs,
+        "log_time",
+        F.when(url.endswith(L.LOGIN_PAGE_SUFFIX), url).alias("login_url"),
+        page_type(url).alias("page_type"),
+    )
     days = visitor_days(hits)
     duration = browse_duration_band(F.col("first_second"), F.col("last_second"), F.col("hits"))
     per_user = days.groupBy("user_id").agg(
@@ -149,17 +162,20 @@ def weblog_tags(logs: DataFrame) -> DataFrame:
         browse_frequency_band(F.col("hits"), F.datediff("last_day", "first_day")).alias("browse_frequency"),
         "browse_duration",
     )
+    day = utc_date(F.col("log_time"))
     use = (
-        hits.where(F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX))
-        .groupBy("user_id", F.col("loc_url").alias("url"))
-        .agg(
-            F.count(F.lit(1)).alias("hits"),
-            F.min(utc_date(F.col("log_time"))).alias("first_day"),
-            F.max(utc_date(F.col("log_time"))).alias("last_day"),
-        )
+        hits.where(F.col("login_url").isNotNull())
+        .groupBy("user_id", F.col("login_url").alias("url"))
+        .agg(F.count(F.lit(1)).alias("hits"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
     login = top_login_page(use).select("user_id", F.col("url").alias("login_url"), F.col("band").alias("login_frequency"))
-    pages = browse_pages_profile(logs)
+    pages = (
+        hits.where(F.col("page_type").isNotNull())
+        .select("user_id", "page_type")
+        .distinct()
+        .groupBy("user_id")
+        .agg(F.array_sort(F.collect_list("page_type")).alias("browse_pages"))
+    )
     return (
         visitors.join(pages, "user_id", "left")
         .join(login, "user_id", "left")
@@ -195,7 +211,7 @@ def product_view_ratings(logs: DataFrame) -> DataFrame:
             product_id_of_url(F.col("loc_url")).alias("product_id"),
         )
         .where(F.col("product_id").isNotNull())
-        .dropDuplicates(["log_id"])
+        .distinct()
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("rating"))
     )

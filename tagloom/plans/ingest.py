@@ -170,13 +170,25 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def distinct_hits(logs: DataFrame) -> DataFrame:
-    """Each log_id once, with its UTC date."""
-    return logs.dropDuplicates(["log_id"]).select(
+    """Each log_id once, with its UTC date.
+
+    Rows sharing a log_id are identical copies, so ``distinct()`` removes
+    them with a code-generated hash aggregate.
+    """
+    return logs.select("log_id", "global_user_id", "loc_url", "log_time").distinct().select(
         "log_id", "global_user_id", "loc_url", "log_time", utc_date(F.col("log_time")).alias("log_date")
     )
 
 
 def web_logs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the de-duplicated hits partitioned by UTC date.
+
+    De-duplication shuffles on ``log_id``, which scatters every day over all
+    tasks; a rebalance on ``log_date`` before the write lets adaptive
+    execution split heavy days and merge light ones, so the table gets files
+    sized by the data instead of one file per task and day.
+    """
     store = Store(spark)
-    path = store.write(distinct_hits(src.web_logs(spark, data_dir)), "ingest", "web_logs", path_key(data_dir), partition_by=["log_date"])
+    hits = distinct_hits(src.web_logs(spark, data_dir)).hint("rebalance", "log_date")
+    path = store.write(hits, "ingest", "web_logs", path_key(data_dir), partition_by=["log_date"])
     return store.read(path).select("log_id", "global_user_id", "loc_url", "log_time", "log_date")

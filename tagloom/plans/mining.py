@@ -89,7 +89,7 @@ def evaluate_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     indexed, _ = recommend.index_ratings(ratings)
     train, test = indexed.randomSplit([0.8, 0.2], seed=seed)
     params = dict(CATEGORY_ALS, alpha=EVALUATION_ALPHA)
-    model = recommend.als("category_id", **params).fit(train)
+    model = recommend.als("category_id", **params, blocks=recommend.block_count(indexed)).fit(train)
     rows = []
     for name, part in (("train", train), ("test", test)):
         # One row of metrics per split.
@@ -114,7 +114,9 @@ def als_tune(spark: SparkSession, data_dir: str, grid: dict | None = None, folds
     """
     grid = grid or TUNE_GRID
     indexed, _ = recommend.index_ratings(_category_ratings(spark, data_dir))
-    estimator = recommend.als("category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA)
+    estimator = recommend.als(
+        "category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA, blocks=recommend.block_count(indexed)
+    )
     maps = (
         ParamGridBuilder()
         .addGrid(estimator.rank, grid["rank"])

@@ -44,7 +44,7 @@ def tag_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     day = run_as_of(spark, as_of)
     users = attributes.user_attribute_tags(src.users(spark, data_dir), day)
     buyers = orders.order_tags(src.orders(spark, data_dir), day)
-    hits = weblogs.visitor_hits(src.web_logs(spark, data_dir))
+    hits = weblogs.visitor_hits(src.web_logs(spark, data_dir), "log_time")
     days = weblogs.visitor_days(hits)
     duration = days.select(
         weblogs.browse_duration_band(F.col("first_second"), F.col("last_second"), F.col("hits")).alias("d")
