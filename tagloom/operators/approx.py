@@ -41,6 +41,23 @@ def daily_visitors(logs: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
+def weekly_visitors(logs: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct logged-in visitors per ISO week (starting Monday), from daily sketches.
+
+    Each day is sketched once and the week unions its days' sketches, which
+    is how stored daily sketches roll up without rescanning the hits.
+    """
+    day = utc_date(F.col("log_time"))
+    daily = (
+        logs.where(F.col("global_user_id").isNotNull())
+        .groupBy(day.alias("log_date"))
+        .agg(F.hll_sketch_agg("global_user_id", lg_k).alias("sketch"))
+    )
+    return daily.groupBy(F.date_trunc("week", F.col("log_date")).cast("date").alias("week_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("visitors_est")
+    )
+
+
 def amount_quantiles(orders: DataFrame, quantiles=DECILES, accuracy: int = 10000) -> DataFrame:
     """Order-amount quantiles; each value's rank lies within N/accuracy of q*N."""
     qs = F.array(*[F.lit(q) for q in quantiles])

@@ -134,33 +134,47 @@ def login_frequency_top_url(logs: DataFrame) -> DataFrame:
     return top_login_page(login_page_use(logs))
 
 
-def weblog_tags(logs: DataFrame) -> DataFrame:
-    """All visitor tags in one pass: frequency, page list, latest duration, top login page.
+def compact_hits(logs: DataFrame) -> DataFrame:
+    """Each known visitor's hit once, reduced to what the visitor tags need.
 
-    One scan and one de-duplication feed every tag: each hit is reduced to
-    its time, its URL only when it is a login page, and its page type.
-    Visit rate and the latest day's duration both come from the per-day
-    aggregate, and every branch ends partitioned by ``user_id``.
+    (user_id, log_id, log_time, login_url, page_type): the URL is kept only
+    for login pages, and the page type replaces it otherwise.
     """
     url = F.col("loc_url")
-    hits = visitor_hits(
+    return visitor_hits(
         logs,
         "log_time",
         F.when(url.endswith(L.LOGIN_PAGE_SUFFIX), url).alias("login_url"),
         page_type(url).alias("page_type"),
     )
+
+
+def latest_day_band(duration_code: Column, log_date: Column) -> Column:
+    """The band code of the latest day, as a plain ``max`` over (day, code) packed in one long.
+
+    A ``max_by`` over a string would force a sort-based aggregate; the packed
+    long keeps the aggregation in the code-generated hash aggregate.
+    """
+    return F.max(F.unix_date(log_date).cast("long") * 8 + duration_code) % 8
+
+
+def weblog_tags_from_hits(hits: DataFrame) -> DataFrame:
+    """All visitor tags from compact hits (see ``compact_hits``)."""
     days = visitor_days(hits)
-    duration = browse_duration_band(F.col("first_second"), F.col("last_second"), F.col("hits"))
+    minutes = (F.col("last_second") - F.col("first_second")) / F.lit(60.0) / F.col("hits")
+    codes = list(range(len(L.BROWSE_DURATION) + 1))
+    code = upper_ladder(minutes, [(b, c) for (b, _), c in zip(L.BROWSE_DURATION, codes)], codes[-1])
     per_user = days.groupBy("user_id").agg(
         F.sum("hits").alias("hits"),
         F.min("log_date").alias("first_day"),
         F.max("log_date").alias("last_day"),
-        F.max_by(duration, F.col("log_date")).alias("browse_duration"),
+        latest_day_band(code, F.col("log_date")).alias("duration_code"),
     )
+    names = [label for _, label in L.BROWSE_DURATION] + [L.BROWSE_DURATION_OTHER]
     visitors = per_user.select(
         "user_id",
         browse_frequency_band(F.col("hits"), F.datediff("last_day", "first_day")).alias("browse_frequency"),
-        "browse_duration",
+        F.element_at(F.array(*[F.lit(n) for n in names]), F.col("duration_code").cast("int") + 1).alias("browse_duration"),
     )
     day = utc_date(F.col("log_time"))
     use = (
@@ -183,6 +197,18 @@ def weblog_tags(logs: DataFrame) -> DataFrame:
     )
 
 
+def weblog_tags(logs: DataFrame) -> DataFrame:
+    """All visitor tags in one job: frequency, page list, latest duration, top login page.
+
+    Visit rate and the latest day's duration come from one per-day
+    aggregate.  Catalyst pushes each branch's filter below the
+    de-duplication, so the login and page branches shuffle only login hits
+    and (visitor, page type) pairs; a caller that must scan the log once
+    persists ``compact_hits`` and calls ``weblog_tags_from_hits``.
+    """
+    return weblog_tags_from_hits(compact_hits(logs))
+
+
 def product_id_of_url(url: Column) -> Column:
     """Product id of a product-page URL, or null.
 

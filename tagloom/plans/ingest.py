@@ -192,3 +192,8 @@ def web_logs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = distinct_hits(src.web_logs(spark, data_dir)).hint("rebalance", "log_date")
     path = store.write(hits, "ingest", "web_logs", path_key(data_dir), partition_by=["log_date"])
     return store.read(path).select("log_id", "global_user_id", "loc_url", "log_time", "log_date")
+
+
+def order_goods_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that match no order record, with the reason; the complement of the clean lines."""
+    return quarantined_lines(classify_lines(src.order_goods(spark, data_dir), src.orders(spark, data_dir)))

@@ -201,9 +201,9 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Da
     """The daily group's wide rows plus segment attributes, one scan per source table.
 
     Orders feed both the buyer aggregate and the purchase join, and order
-    lines feed purchases and category ratings, so their pruned projections
-    are persisted for the duration of the job.  Hits are de-duplicated once
-    and every visitor tag reuses that exchange.  Returns the wide rows, the
+    lines feed purchases and category ratings, and compact de-duplicated
+    hits feed every visitor tag, so these pruned projections are persisted
+    for the duration of the job.  Returns the wide rows, the
     category ratings (for model evaluation) and the persisted frames.
     """
     users = src.users(spark, data_dir)
@@ -232,7 +232,8 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Da
         .groupBy("user_id")
         .agg(F.array_sort(F.collect_list("product_name")).alias("goods_bought"))
     )
-    visitors = weblogs.weblog_tags(src.web_logs(spark, data_dir)).drop("login_url")
+    hits = weblogs.compact_hits(src.web_logs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    visitors = weblogs.weblog_tags_from_hits(hits).drop("login_url")
     # One projection of the accounts: daily fields plus what the segments need.
     account_side = users.select(
         "user_id",
@@ -274,7 +275,7 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Da
         .groupBy("user_id", "category_id")
         .agg(F.count(F.lit(1)).alias("rating"))
     )
-    return wide, ratings, [order_rows, line_rows, summary]
+    return wide, ratings, [order_rows, line_rows, summary, hits]
 
 
 def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> Refresh:

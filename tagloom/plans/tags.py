@@ -159,5 +159,9 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.top_products(src.web_logs(spark, data_dir))
 
 
+def approx_weekly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.weekly_visitors(src.web_logs(spark, data_dir))
+
+
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.amount_quantiles(src.orders(spark, data_dir))
