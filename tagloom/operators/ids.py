@@ -17,6 +17,11 @@ from tagloom.sources.store import checkpoint_dir
 INT_MAX = 2**31 - 1
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    return _reliable_checkpoint(df)
+
+
 def _reliable_checkpoint(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:

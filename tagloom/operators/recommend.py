@@ -19,7 +19,7 @@ from tagloom.operators.ids import _reliable_checkpoint, dense_index
 
 USER_INDEX = "user_ix"
 # Ratings per ALS block: enough work per task to amortise scheduling, small enough to spread.
-RATINGS_PER_BLOCK = 250_000
+RATINGS_PER_BLOCK = 20_000
 
 
 @dataclass
@@ -32,9 +32,14 @@ class Recommender:
 
 
 def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFrame, DataFrame]:
-    """Ratings with a dense user index, materialised so that splits and refits see the same rows."""
-    index = dense_index(ratings, user_col, USER_INDEX)
-    indexed = _reliable_checkpoint(ratings.join(index, user_col, "inner"))
+    """Ratings with a dense user index, materialised so that splits and refits see the same rows.
+
+    The ratings are computed once and checkpointed; the index and the
+    indexed table are both derived from that checkpoint.
+    """
+    fixed = _reliable_checkpoint(ratings)
+    index = dense_index(fixed, user_col, USER_INDEX)
+    indexed = _reliable_checkpoint(fixed.join(index, user_col, "inner"))
     return indexed, index
 
 
@@ -42,7 +47,7 @@ def block_count(indexed: DataFrame) -> int:
     """ALS user and item blocks for a rating table, from its size and the cluster's parallelism."""
     rows = indexed.count()
     parallelism = indexed.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(2 * parallelism, -(-rows // RATINGS_PER_BLOCK)))
+    return max(1, min(parallelism, -(-rows // RATINGS_PER_BLOCK)))
 
 
 def als(

@@ -74,12 +74,17 @@ def commit_refresh(
     rows: DataFrame,
     as_of,
     profile: DataFrame | str | None = None,
+    committed_path: str | None = None,
 ) -> Refresh:
-    """Commit a group's rows, merge them into the current profile and commit the new profile."""
+    """Commit a group's rows, merge them into the current profile and commit the new profile.
+
+    ``committed_path`` names a group table already committed, whose ``rows``
+    are then merged without writing them again.
+    """
     store = Store(spark)
     key = path_key(data_dir)
-    group_path = store.write(rows, "groups", group_name, key)
-    group = store.read(group_path)
+    group_path = committed_path or store.write(rows, "groups", group_name, key)
+    group = rows if committed_path else store.read(group_path)
     merged = merge.upsert(
         current_profile(spark, data_dir, profile), group, "user_id", "updated_at", utc_midnight(as_of)
     )
@@ -284,8 +289,11 @@ def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None)
     key = path_key(data_dir)
     wide, ratings, persisted = daily_rows(spark, data_dir, day)
     try:
-        wide_rows = store.read(store.write(wide, "groups", "daily_wide", key))
-        refresh = commit_refresh(spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile)
+        wide_path = store.write(wide, "groups", "daily", key)
+        wide_rows = store.read(wide_path)
+        refresh = commit_refresh(
+            spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile, committed_path=wide_path
+        )
         store_segments(
             store,
             key,
