@@ -1,8 +1,9 @@
 """Implicit-feedback ALS recommenders for categories and products.
 
-Ratings are counts (purchased lines or product-page views).  Account ids are
-mapped to a dense int index on the cluster (``ids.dense_index``) because ALS
-takes 32-bit ids; items (category and product ids) already fit.  Scoring uses
+Ratings are counts (purchased lines or product-page views).  ALS takes 32-bit
+ids: when every account id of the ratings fits (one min/max over them) the id
+is used as it is; otherwise accounts are mapped to a dense int index built on
+the cluster (``ids.dense_index``).  Items (category and product ids) fit.  Scoring uses
 ``recommendForAllUsers``, which scores blocks of user factors against blocks
 of item factors and keeps a bounded top-k per user.
 """
@@ -15,7 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.ids import _reliable_checkpoint, dense_index
+from tagloom.operators.ids import INT_MAX, _reliable_checkpoint, dense_index
 
 USER_INDEX = "user_ix"
 # Ratings per ALS block: enough work per task to amortise scheduling, small enough to spread.
@@ -27,17 +28,28 @@ class Recommender:
     """A fitted ALS model with the index that maps account ids to its user ids."""
 
     model: ALSModel
-    user_index: DataFrame  # (user_id, user_ix)
+    user_index: DataFrame | None  # (user_id, user_ix); None when user_ix is the id itself
     item_col: str
 
+    def account_ids(self, scored: DataFrame) -> DataFrame:
+        """``scored`` (keyed by the model's user ids) with the account ``user_id`` added."""
+        if self.user_index is None:
+            return scored.withColumn("user_id", F.col(USER_INDEX).cast("long"))
+        return scored.join(self.user_index, USER_INDEX, "inner")
 
-def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFrame, DataFrame]:
-    """Ratings with a dense user index, materialised so that splits and refits see the same rows.
 
-    The ratings are computed once and checkpointed; the index and the
-    indexed table are both derived from that checkpoint.
+def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFrame, DataFrame | None]:
+    """Ratings with a 32-bit user id column, materialised so that splits and refits see the same rows.
+
+    The ratings are computed once and checkpointed.  If all account ids fit
+    in 32 bits they are used directly and no index is returned; otherwise a
+    dense index is built from the checkpoint and joined in.
     """
     fixed = _reliable_checkpoint(ratings)
+    # One row of bounds.
+    bounds = fixed.agg(F.min(user_col).alias("lo"), F.max(user_col).alias("hi")).first()
+    if bounds["lo"] is None or (bounds["lo"] >= -INT_MAX - 1 and bounds["hi"] <= INT_MAX):
+        return fixed.withColumn(USER_INDEX, F.col(user_col).cast("int")), None
     index = dense_index(fixed, user_col, USER_INDEX)
     indexed = _reliable_checkpoint(fixed.join(index, user_col, "inner"))
     return indexed, index
@@ -93,7 +105,7 @@ def top_items(rec: Recommender, k: int = 10) -> DataFrame:
     """(user_id, rank, item) for the k best items of every indexed user, rank 1 best."""
     best = rec.model.recommendForAllUsers(k)
     exploded = best.select(USER_INDEX, F.posexplode("recommendations").alias("pos", "r"))
-    return exploded.join(rec.user_index, USER_INDEX, "inner").select(
+    return rec.account_ids(exploded).select(
         "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col(f"r.{rec.item_col}").alias(rec.item_col)
     )
 
@@ -105,7 +117,7 @@ def top_item_lists(rec: Recommender, k: int = 10) -> DataFrame:
         USER_INDEX,
         F.array_join(F.transform("recommendations", lambda r: r[rec.item_col].cast("string")), ",").alias("items"),
     )
-    return listed.join(rec.user_index, USER_INDEX, "inner").select("user_id", "items")
+    return rec.account_ids(listed).select("user_id", "items")
 
 
 def unseen_recommendations(ranked: DataFrame, ratings: DataFrame, item_col: str = "category_id") -> DataFrame:

@@ -16,20 +16,6 @@ from tagloom.sources import catalog as src
 from tagloom.sources.store import Store, path_key
 
 MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-TEXT_COLUMNS = [
-    "username",
-    "email",
-    "mobile",
-    "qq",
-    "source",
-    "last_address_id",
-    "big_customer_id",
-    "gender",
-    "job",
-    "marriage",
-    "nationality",
-    "political_face",
-]
 
 
 def parse_money(text):

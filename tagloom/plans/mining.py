@@ -152,11 +152,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = _category_ratings(spark, data_dir)
     rec = fit_category_model(ratings)
     path = save_recommender(store, rec, "category_als", data_dir)
-    loaded_model, loaded_index = load_recommender(store, "category_als", data_dir, path)
-    indexed = ratings.join(rec.user_index, "user_id", "inner")
+    loaded = load_recommender(store, "category_als", data_dir, path)
+    indexed = with_model_ids(ratings, rec)
     fitted = recommend.predict(rec.model, indexed, keep_unscored=True).withColumnRenamed("prediction", "fitted")
-    reloaded_rows = fitted.drop(recommend.USER_INDEX).join(loaded_index, "user_id", "inner")
-    both = recommend.predict(loaded_model, reloaded_rows, keep_unscored=True)
+    reloaded_rows = with_model_ids(fitted.drop(recommend.USER_INDEX), loaded)
+    both = recommend.predict(loaded.model, reloaded_rows, keep_unscored=True)
     nan_to_null = lambda c: F.when(~F.isnan(c), c)
     return both.select(
         "user_id",
@@ -166,19 +166,30 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_model_ids(rows: DataFrame, rec: recommend.Recommender) -> DataFrame:
+    """Rows keyed by account ``user_id`` with the model's 32-bit user id added."""
+    if rec.user_index is None:
+        return rows.withColumn(recommend.USER_INDEX, F.col("user_id").cast("int"))
+    return rows.join(rec.user_index, "user_id", "inner")
+
+
 def save_recommender(store: Store, rec: recommend.Recommender, name: str, data_dir: str) -> str:
+    """Save the model (and its user index, if any) as a new committed version."""
     path = store.new_version_path("models", name, path_key(data_dir))
     rec.model.write().save(f"{path}/model")
-    rec.user_index.write.parquet(f"{path}/user_index")
+    if rec.user_index is not None:
+        rec.user_index.write.parquet(f"{path}/user_index")
     store.mark_committed(path)
     return path
 
 
-def load_recommender(store: Store, name: str, data_dir: str, path: str | None = None):
+def load_recommender(store: Store, name: str, data_dir: str, path: str | None = None) -> recommend.Recommender:
     path = path or store.latest("models", name, path_key(data_dir))
     if path is None:
         raise FileNotFoundError(f"no saved model {name!r}")
-    return ALSModel.load(f"{path}/model"), store.read(f"{path}/user_index")
+    model = ALSModel.load(f"{path}/model")
+    index = store.read(f"{path}/user_index") if store.exists(f"{path}/user_index") else None
+    return recommend.Recommender(model, index, model.getItemCol())
 
 
 # -- jobs that store their result -------------------------------------------------------------

@@ -32,7 +32,6 @@ BUYER_TAGS = {
     "payment_method": "payment_code",
     "consumption_cycle": "consumption_cycle",
 }
-SEGMENT_NAMES = ("high_spend_men", "frequent_leo_women")
 
 
 def tag_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -83,7 +82,6 @@ def tag_distribution_report(spark: SparkSession, data_dir: str, as_of=None, tags
     return store.read(path).select("tag", "label", "n", "n_formatted")
 
 
-
 def segment_high_spend_men(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = orders.tag_max_order_amount(src.orders(spark, data_dir)).select(
         "user_id", F.col("band").alias("max_order_amount")

@@ -18,8 +18,6 @@ arrived (``availableNow``) and returns the result table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
