@@ -3,13 +3,14 @@
 ALS only takes int ids, while account ids exceed 32 bits in large shops.
 ``StringIndexer`` would pull every key onto the driver, so keys are numbered
 where they lie: a checkpoint fixes the distinct keys and their partitions,
-one bounded aggregate counts rows per partition (one row per partition), and
-each key's index is its partition's offset plus its position in the partition.
+one aggregate counts rows per partition (one small row per partition, the
+only thing that reaches the driver), and each key's index is its partition's
+offset plus its position in the partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.sources.store import checkpoint_dir
@@ -40,10 +41,13 @@ def dense_index(keys: DataFrame, key: str, index: str) -> DataFrame:
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    # One row per partition: the table of offsets is bounded by the partition count.
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: bounded by the partition count, not by the data.
+    sizes = sorted((r["_part"], r["_size"]) for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).collect())
+    starts, total = [], 0
+    for part, size in sizes:
+        starts.append((part, total))
+        total += size
+    offsets = keys.sparkSession.createDataFrame(starts, "_part int, _offset bigint")
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     numbered = placed.join(F.broadcast(offsets), "_part").select(
         key, (F.col("_offset") + position).alias("_ix")

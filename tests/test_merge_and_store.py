@@ -81,3 +81,21 @@ def test_store_replaces_with_empty_version(spark, tmp_path):
     empty = spark.range(3).where("id < 0")
     store.write(empty, "seg")
     assert store.read_latest("seg").count() == 0
+
+
+def test_results_ignore_input_partitioning(spark, sf001):
+    from tagloom.operators import attributes, orders, weblogs
+    from tagloom.sources import catalog as src
+
+    users, ords, logs = src.users(spark, sf001), src.orders(spark, sf001), src.web_logs(spark, sf001)
+    for parts in (1, 13):
+        u, o, w = users.repartition(parts), ords.repartition(parts), logs.repartition(parts)
+        got = (
+            sorted(attributes.user_attribute_tags(u, "2024-07-01").collect()),
+            sorted(orders.order_tags(o, "2024-07-01").collect()),
+            sorted(weblogs.weblog_tags(w).collect()),
+        )
+        if parts == 1:
+            first = got
+        else:
+            assert got == first
