@@ -8,51 +8,90 @@ released, while a copy that comes even later is older than the watermark and
 is dropped as late.  Hits later than ``lateness`` are therefore not counted;
 the default leaves room for the three days the shop's feed can lag.
 
-Aggregates run in update mode.  Every micro-batch merges the changed keys
-into a versioned result table (``tagloom.operators.merge.upsert``); updates
-carry full current values, so replaying a batch after a failure rewrites the
-same values and changes nothing.  A stop and restart resumes from the
+Aggregates run in update mode.  Every micro-batch appends the changed keys
+(with their full current values) to a merge-on-read result table (see
+``StreamJob``), so replaying a batch after a failure writes the same values
+again and changes nothing.  A stop and restart resumes from the
 checkpoint, with no hit lost or counted twice.  ``run`` drains what has
 arrived (``availableNow``) and returns the result table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
 from tagloom.functions.times import epoch_seconds, utc_date
-from tagloom.operators import merge, orders, weblogs
+from tagloom.operators import orders, weblogs
 from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources.store import Store, path_key
 from tagloom.streaming.source import read_stream
 
 DEFAULT_LATENESS = "4 days"
+COMPACT_EVERY = 16
+_BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 class StreamJob:
-    """A streaming aggregate with a checkpoint and a versioned result table in the store."""
+    """A streaming aggregate with a checkpoint and a merge-on-read result table in the store.
+
+    Each micro-batch appends only the keys it changed, tagged with its batch
+    id, as a new committed version under ``changes/batch=<id>``; a replayed
+    batch writes identical rows again, so replays are harmless.  The result
+    is the newest row per key over the latest compacted base and the changes
+    after it.  Every ``compact_every`` batches the result is written as a new
+    base, which bounds both the files a reader opens and the rows per key.
+    Per-batch work is therefore proportional to the batch, not to the table.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, keys: list[str], compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.store = Store(spark)
         self.keys = keys
+        self.compact_every = compact_every
         self.base = ("streams", name, f"{path_key(data_dir)}-s{STATE_VERSION}")
         self.checkpoint = self.store.table_dir(*self.base, "checkpoint")
 
+    def _numbered(self, part: str) -> list[tuple[int, str]]:
+        """(number, committed version path) of each ``part/<name>=<number>`` folder, ascending."""
+        out = []
+        for child in self.store._children(self.store.table_dir(*self.base, part)):
+            version = self.store.latest(*self.base, part, child)
+            if "=" in child and version is not None:
+                out.append((int(child.split("=", 1)[1]), version))
+        return sorted(out)
+
+    def _rows(self) -> DataFrame | None:
+        bases = self._numbered("base")
+        upto, parts = -1, []
+        if bases:
+            upto, path = bases[-1]
+            parts.append(self.store.read(path))
+        changes = [path for batch, path in self._numbered("changes") if batch > upto]
+        if changes:
+            parts.append(self.spark.read.parquet(*changes))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col(_BATCH).desc()))
+        return rows.withColumn("_newest", newest).where(F.col("_newest") == 1).drop("_newest")
+
     def result(self) -> DataFrame | None:
-        return self.store.read_latest(*self.base, "result")
+        rows = self._rows()
+        return None if rows is None else rows.drop(_BATCH)
+
+    def compact(self, upto: int) -> None:
+        rows = self._rows()
+        if rows is not None:
+            self.store.write(rows, *self.base, "base", f"upto={upto:012d}")
 
     def _merge_batch(self, changed: DataFrame, batch_id: int) -> None:
-        current = self.result()
-        if current is None:
-            merged = changed
-        else:
-            merged = merge.upsert(current, changed, self.keys)
-        self.store.write(merged, *self.base, "result")
+        self.store.write(changed.withColumn(_BATCH, F.lit(batch_id)), *self.base, "changes", f"batch={batch_id:012d}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def run(self, aggregate: DataFrame, output_mode: str = "update") -> DataFrame | None:
         query = (

@@ -98,3 +98,12 @@ def test_order_tags_stream_equals_batch(spark):
     got = as_set(jobs.stream_order_tags(spark, folder, "2024-07-01"))
     expected = as_set(orders.order_tags(spark.createDataFrame(first + second, SHOP_ORDERS), "2024-07-01"))
     assert got == expected
+
+
+def test_compaction_keeps_the_newest_row_per_key(spark):
+    folder = tempfile.mkdtemp(prefix="tagloom-compact-")
+    job = jobs.StreamJob(spark, folder, "compaction_check", ["k"], compact_every=2)
+    for batch, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 22), (3, 33)], [(4, 40)]]):
+        job._merge_batch(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
+    assert len(job._numbered("base")) == 2
+    assert as_set(job.result()) == {(1, 11), (2, 22), (3, 33), (4, 40)}
