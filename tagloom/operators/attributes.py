@@ -47,32 +47,45 @@ def political_status(code: Column) -> Column:
     return code_map(code, L.POLITICAL_CODES, L.POLITICAL_OTHER)
 
 
+def _lookup(labels, position: Column) -> Column:
+    """``labels[position]`` (1-based) from a literal array; null position gives null.
+
+    The explicit null guard matters: generated code for ``element_at`` can read
+    a null computed index as -1 and return the last label.
+    """
+    return F.when(position.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in labels]), position))
+
+
 def age_group(birthday_text: Column, groups=L.AGE_GROUPS) -> Column:
-    """Birth decade label of a strictly valid ``yyyy-MM-dd`` birthday; other years give null."""
+    """Birth decade label of a strictly valid ``yyyy-MM-dd`` birthday; other years give null.
+
+    The decade is found by arithmetic and a table lookup, so the birthday is
+    parsed once per row rather than once per band.
+    """
+    starts = [start for start, _ in groups]
+    assert starts == list(range(starts[0], starts[0] + 10 * len(starts), 10)), "decades must be consecutive"
     year = F.year(strict_date(birthday_text))
-    first, last = groups[0][0], groups[-1][0] + 10
-    steps = [(start + 10, label) for start, label in groups]
-    return F.when((year >= first) & (year < last), upper_ladder(year, steps, inclusive=False))
+    first, last = starts[0], starts[-1] + 10
+    slot = F.floor((year - F.lit(first)) / F.lit(10)).cast("int") + 1
+    return F.when((year >= first) & (year < last), _lookup([label for _, label in groups], slot))
 
 
 def zodiac(birthday_text: Column, month_only: bool = False, starts=L.ZODIAC_STARTS) -> Column:
     """Star sign of a strictly valid birthday.
 
-    With the real cut-offs a sign starts on its listed day.  ``month_only``
-    gives every date the sign that starts in its month.
+    With the real cut-offs a sign starts on its listed day: a date before its
+    month's start day belongs to the sign that started the month before.
+    ``month_only`` gives every date the sign that starts in its month.
     """
+    assert [m for m, _, _ in starts] == list(range(1, 13)), "one start per month, in month order"
     day = strict_date(birthday_text)
     month = F.month(day)
+    signs = [sign for _, _, sign in starts]
     if month_only:
-        return code_map(month.cast("string"), {str(m): sign for m, _, sign in starts}, None)
-    # Day of year in a leap-free calendar, encoded month * 100 + day for ordered comparison.
-    mmdd = month * 100 + F.dayofmonth(day)
-    previous = starts[-1][2]
-    steps = []
-    for m, d, sign in starts:
-        steps.append((m * 100 + d, previous))
-        previous = sign
-    return F.when(day.isNotNull(), upper_ladder(mmdd, steps, previous, inclusive=False))
+        return _lookup(signs, month)
+    first_day = _lookup([d for _, d, _ in starts], month)
+    previous = F.when(month == 1, F.lit(12)).otherwise(month - 1)
+    return _lookup(signs, F.when(F.dayofmonth(day) >= first_day, month).otherwise(previous))
 
 
 def register_time_text(epoch: Column) -> Column:
@@ -80,7 +93,9 @@ def register_time_text(epoch: Column) -> Column:
 
 
 def login_daypart(epoch: Column, parts=L.LOGIN_DAYPARTS) -> Column:
-    return upper_ladder(utc_hour(epoch), parts)
+    """Part-of-day label of the UTC hour, looked up in a 24-entry table built from the bands."""
+    by_hour = [next(label for last, label in parts if hour <= last) for hour in range(24)]
+    return _lookup(by_hour, utc_hour(epoch) + 1)
 
 
 def login_recency(epoch: Column, as_of, bands=L.LOGIN_RECENCY) -> Column:
