@@ -8,7 +8,7 @@ reason, and every input row lands in exactly one of the outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.times import strict_date, timestamp_of_epoch, utc_date
@@ -73,12 +73,20 @@ def users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_orders(orders: DataFrame) -> DataFrame:
     """Orders with UTC finish timestamps and a flag on order numbers used by more than one record.
 
-    Null order numbers are each their own window partition, so a flood of
-    them is spread over tasks instead of gathered into one.
+    Uses per number are counted with map-side pre-aggregation, so even a
+    number repeated by a large share of all records costs one partial count
+    per task; only the repeated numbers are joined back (a small table that
+    adaptive execution may broadcast, and whose skewed keys it can split).
     """
-    same_number = Window.partitionBy("order_sn", F.when(F.col("order_sn").isNull(), F.col("order_id")))
-    uses = F.count(F.lit(1)).over(same_number)
-    return orders.select(
+    repeated = (
+        orders.where(F.col("order_sn").isNotNull())
+        .groupBy("order_sn")
+        .agg(F.count(F.lit(1)).alias("_uses"))
+        .where(F.col("_uses") > 1)
+        .select("order_sn", F.lit(True).alias("_repeated"))
+    )
+    flagged = orders.join(repeated, "order_sn", "left")
+    return flagged.select(
         "order_id",
         "member_id",
         "order_sn",
@@ -87,7 +95,7 @@ def typed_orders(orders: DataFrame) -> DataFrame:
         timestamp_of_epoch(F.col("finish_time")).alias("finish_time"),
         "payment_code",
         "order_status",
-        (F.col("order_sn").isNotNull() & (uses > 1)).alias("resubmitted"),
+        F.coalesce(F.col("_repeated"), F.lit(False)).alias("resubmitted"),
     )
 
 

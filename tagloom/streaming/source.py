@@ -1,7 +1,7 @@
 """Streaming reads of the raw sources, in arrival order.
 
 A source table may be a folder that files land in (the usual case) or a
-single Parquet file; a single file is streamed by watching its folder with a
+single file; a single file is streamed by watching its folder with a
 file-name filter.  Files are picked up oldest first, ``max_files`` at a time.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.sources.catalog import table_path
+from tagloom.sources.catalog import source_format, table_path
 from tagloom.sources.schemas import SCHEMAS
 
 
@@ -22,11 +22,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream source table ``name`` of ``data_dir`` with its declared schema."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    fmt = source_format(spark)
+    path = table_path(data_dir, name, fmt)
+    reader = spark.readStream.schema(SCHEMAS[name]).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_dir(spark, path):
-        return reader.parquet(path)
+        return reader.load(path)
     folder, file_name = path.rsplit("/", 1)
-    return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.option("pathGlobFilter", file_name).load(folder)

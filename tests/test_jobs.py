@@ -68,3 +68,18 @@ def test_daily_refresh_rows_and_segments(spark, sf001):
     store = Store(spark)
     stored = store.read_latest("segments", "high_spend_men", path_key(sf001))
     assert stored.count() == members.where(F.col("segment") == "high_spend_men").count()
+
+
+def test_sources_in_another_format_give_the_same_tags(spark, sf0001, tmp_path):
+    from tagloom.plans import tags
+    from tagloom.sources.schemas import SCHEMAS
+
+    for name in SCHEMAS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.orc(str(tmp_path / f"{name}.orc"))
+    expected = sorted(tags.order_tags(spark, sf0001).collect()), sorted(tags.weblog_tags(spark, sf0001).collect())
+    spark.conf.set("tagloom.source.format", "orc")
+    try:
+        got = sorted(tags.order_tags(spark, str(tmp_path)).collect()), sorted(tags.weblog_tags(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("tagloom.source.format")
+    assert got == expected

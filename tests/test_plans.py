@@ -52,3 +52,19 @@ def test_no_python_in_the_data_path(spark, sf001, job):
     p = plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in p
+
+
+def physical(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+@pytest.mark.parametrize("job", [tags.order_tags, tags.weblog_tags, tags.goods_bought_profile, tags.product_view_ratings])
+def test_shuffles_on_account_keys_are_pre_aggregated(spark, sf001, job):
+    lines = physical(job(spark, sf001))
+    checked = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(user_id" in line or "Exchange hashpartitioning(member_id" in line:
+            child = lines[i + 1]
+            assert "Aggregate" in child or "Window" in child, f"raw rows shuffled by account:\n{line}\n{child}"
+            checked += 1
+    assert checked >= 1
