@@ -32,7 +32,7 @@ DEFAULT_LATENESS = "4 days"
 COMPACT_EVERY = 16
 _BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 class StreamJob:
@@ -119,17 +119,27 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stream_web_logs_dedup(
-    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lateness: str = DEFAULT_LATENESS,
+    max_files: int | None = None,
+    writers_per_day: int = 4,
 ) -> DataFrame:
     """Land each distinct hit once, appended to the hit table partitioned by UTC date.
 
     The file sink's commit log makes appends exactly-once across restarts.
+    Before the sink, rows are clustered on (day, hash bucket of log_id): each
+    day of a micro-batch is written by ``writers_per_day`` tasks, so a batch
+    of a few days still spreads over several writers, and a day gets that
+    many files instead of one per task.
     """
     store = Store(spark)
     base = ("streams", "web_logs_dedup", f"{path_key(data_dir)}-s{STATE_VERSION}")
     out = store.table_dir(*base, "hits")
-    landed = _hits(spark, data_dir, lateness, max_files).select(
-        "log_id", "global_user_id", "loc_url", "log_time", utc_date(F.col("log_time")).alias("log_date")
+    landed = (
+        _hits(spark, data_dir, lateness, max_files)
+        .select("log_id", "global_user_id", "loc_url", "log_time", utc_date(F.col("log_time")).alias("log_date"))
+        .repartition("log_date", F.pmod(F.xxhash64("log_id"), F.lit(writers_per_day)))
     )
     query = (
         landed.writeStream.format("parquet")
