@@ -83,3 +83,18 @@ def test_sources_in_another_format_give_the_same_tags(spark, sf0001, tmp_path):
     finally:
         spark.conf.unset("tagloom.source.format")
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_refresh_matches_its_statement_except_the_tier(spark, folder):
+    from tagloom.plans.oracle import expand
+    from tests.conftest import data_root
+    from tests.rows import diff, duck_rows, spark_rows
+
+    data = str(data_root() / folder)
+    daily = profile.daily_profile_refresh(spark, data)
+    cols, expected = duck_rows(data, expand("_daily_profile_refresh_without_tier"))
+    got = spark_rows(daily.select(*cols))
+    assert got == expected, diff(got, expected)
+    tiers = {r.tier for r in daily.select(F.col("spending_power").alias("tier")).distinct().collect()}
+    assert tiers <= {"超高", "高", "中上", "中", "中下", "低", "很低", None}
