@@ -20,22 +20,18 @@ INT_MAX = 2**31 - 1
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    return _reliable_checkpoint(df)
-
-
-def _reliable_checkpoint(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         shared = checkpoint_dir(df.sparkSession)
         if shared is None:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before indexing keys")
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         sc.setCheckpointDir(shared)
     return df.checkpoint(eager=True)
 
 
 def dense_index(keys: DataFrame, key: str, index: str) -> DataFrame:
     """Map each distinct value of ``key`` to a distinct int in [0, n) as column ``index``."""
-    distinct = _reliable_checkpoint(keys.select(key).where(F.col(key).isNotNull()).distinct())
+    distinct = reliable_checkpoint(keys.select(key).where(F.col(key).isNotNull()).distinct())
     placed = distinct.select(
         key,
         F.spark_partition_id().alias("_part"),

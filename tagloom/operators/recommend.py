@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.ids import INT_MAX, _reliable_checkpoint, dense_index
+from tagloom.operators.ids import INT_MAX, dense_index, reliable_checkpoint
 
 USER_INDEX = "user_ix"
 # Ratings per ALS block: enough work per task to amortise scheduling, small enough to spread.
@@ -45,13 +45,13 @@ def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFr
     in 32 bits they are used directly and no index is returned; otherwise a
     dense index is built from the checkpoint and joined in.
     """
-    fixed = _reliable_checkpoint(ratings)
+    fixed = reliable_checkpoint(ratings)
     # One row of bounds.
     bounds = fixed.agg(F.min(user_col).alias("lo"), F.max(user_col).alias("hi")).first()
     if bounds["lo"] is None or (bounds["lo"] >= -INT_MAX - 1 and bounds["hi"] <= INT_MAX):
         return fixed.withColumn(USER_INDEX, F.col(user_col).cast("int")), None
     index = dense_index(fixed, user_col, USER_INDEX)
-    indexed = _reliable_checkpoint(fixed.join(index, user_col, "inner"))
+    indexed = reliable_checkpoint(fixed.join(index, user_col, "inner"))
     return indexed, index
 
 

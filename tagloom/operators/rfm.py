@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tagloom.functions import labels as L
 from tagloom.functions.rules import lower_ladder, upper_ladder
-from tagloom.operators.ids import _reliable_checkpoint
+from tagloom.operators.ids import reliable_checkpoint
 from tagloom.operators.orders import buyer_summary, days_since_last_finish
 
 # The score grid bounds the point table: 5 values per score.
@@ -113,6 +113,6 @@ def tag_spending_power(orders: DataFrame, as_of, k: int = 7, seed: int = 1000, m
     The per-buyer scores are checkpointed once: both the fit and the tier
     assignment read them, so the order table is aggregated a single time.
     """
-    scores = _reliable_checkpoint(rfm_scores(rfm_metrics(orders, as_of)))
+    scores = reliable_checkpoint(rfm_scores(rfm_metrics(orders, as_of)))
     model = fit_spending_power(scores, k=k, seed=seed, max_iter=max_iter)
     return assign_tiers(scores, model)

@@ -107,12 +107,24 @@ def als_evaluate(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) ->
     return evaluate_ratings(_category_ratings(spark, data_dir), seed)
 
 
-def als_tune(spark: SparkSession, data_dir: str, grid: dict | None = None, folds: int = TUNE_FOLDS, seed: int = SPLIT_SEED, parallelism: int = 8) -> DataFrame:
+def als_tune(
+    spark: SparkSession,
+    data_dir: str,
+    grid: dict | None = None,
+    folds: int = TUNE_FOLDS,
+    seed: int = SPLIT_SEED,
+    parallelism: int | None = None,
+) -> DataFrame:
     """Cross-validated RMSE of every category-ALS setting in the grid; the best is marked.
 
     Ties go to the smallest rank, then iterations, then regularisation.
+    Settings are fitted concurrently (by default twice the cluster's task
+    slots, at most 16 at a time), which keeps the slots busy while each
+    small fit waits on its own job scheduling.
     """
     grid = grid or TUNE_GRID
+    if parallelism is None:
+        parallelism = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
     indexed, _ = recommend.index_ratings(_category_ratings(spark, data_dir))
     estimator = recommend.als(
         "category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA, blocks=recommend.block_count(indexed)
