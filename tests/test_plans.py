@@ -68,3 +68,16 @@ def test_shuffles_on_account_keys_are_pre_aggregated(spark, sf001, job):
             assert "Aggregate" in child or "Window" in child, f"raw rows shuffled by account:\n{line}\n{child}"
             checked += 1
     assert checked >= 1
+
+
+def test_distribution_reads_each_source_once(spark, sf001):
+    df = reports.tag_distribution(spark, sf001)
+    df.collect()
+    # After execution the adaptive plan is final and shows reused shuffles as ReusedExchange;
+    # its text also carries the initial plan, which is left out here.
+    text = df._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    scans = [line for line in final.splitlines() if "FileScan" in line]
+    for table in ("shop_users", "shop_orders", "web_logs"):
+        assert sum(f"{table}.parquet" in line for line in scans) == 1, table
