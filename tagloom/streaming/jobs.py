@@ -32,7 +32,7 @@ DEFAULT_LATENESS = "4 days"
 COMPACT_EVERY = 16
 _BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 class StreamJob:
@@ -188,14 +188,20 @@ def stream_product_view_ratings(
 def stream_browse_duration(
     spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, max_files: int | None = None
 ) -> DataFrame:
-    """Duration band per (visitor, UTC day); a late hit updates its own day's band."""
+    """Duration band per (visitor, UTC day); a late hit updates its own day's band.
+
+    Days are one-day event-time windows (aligned to UTC midnight), so a day's
+    state is dropped once the watermark passes it; its final values are
+    already in the result table by then.
+    """
     job = StreamJob(spark, data_dir, "browse_duration", ["user_id", "log_date"])
     sec = epoch_seconds(F.col("log_time"))
     days = (
         _hits(spark, data_dir, lateness, max_files)
         .where(F.col("global_user_id").isNotNull())
-        .groupBy(F.col("global_user_id").alias("user_id"), utc_date(F.col("log_time")).alias("log_date"))
+        .groupBy(F.col("global_user_id").alias("user_id"), F.window("log_time", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("hits"), F.min(sec).alias("first_second"), F.max(sec).alias("last_second"))
+        .select("user_id", utc_date(F.col("day.start")).alias("log_date"), "hits", "first_second", "last_second")
     )
     found = job.run(days)
     if found is None:
