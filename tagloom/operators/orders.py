@@ -1,9 +1,10 @@
 """Buyer-level order tags, purchases and category ratings.
 
-All per-buyer measures come from one ``groupBy(member_id)`` whose partial
-aggregation runs map-side, so a buyer with millions of orders costs one small
-partial row per input split, never a hot task.  Catalyst prunes the aggregate
-to the measures a caller actually selects.
+All numeric per-buyer measures come from one ``groupBy(member_id)`` whose
+partial aggregation runs map-side, so a buyer with millions of orders costs
+one small partial row per input split, never a hot task.  The favourite
+payment code comes from pre-counted (buyer, code) pairs.  Catalyst prunes
+the aggregate to the measures a caller actually selects.
 """
 
 from __future__ import annotations
@@ -16,12 +17,54 @@ from tagloom.functions.rules import upper_ladder
 from tagloom.functions.times import as_date, utc_date_of_epoch
 
 
-def buyer_summary(orders: DataFrame) -> DataFrame:
-    """One row per non-null ``member_id`` with every per-buyer order measure.
+def buyer_measures(orders: DataFrame) -> DataFrame:
+    """One row per non-null ``member_id`` with the numeric order measures.
 
     Amounts are truncated toward zero before the average and the maximum;
-    ``monetary`` sums the exact amounts.  ``payment_code`` is the most used
-    non-null code, ties to the smallest code.
+    ``monetary`` sums the exact amounts.  All measures are fixed-width, so
+    this is a code-generated hash aggregate with map-side partial results.
+    """
+    whole = F.col("order_amount").cast("long")
+    return (
+        orders.where(F.col("member_id").isNotNull())
+        .groupBy(F.col("member_id").alias("user_id"))
+        .agg(
+            F.avg(whole).alias("avg_amount"),
+            F.max(whole).alias("max_amount"),
+            F.max("finish_time").alias("last_finish_time"),
+            F.count(F.lit(1)).alias("n"),
+            F.count("order_sn").alias("frequency"),
+            F.sum("order_amount").alias("monetary"),
+        )
+    )
+
+
+def favourite_codes(orders: DataFrame) -> DataFrame:
+    """(user_id, payment_code): each buyer's most used non-null code, ties to the smallest code.
+
+    Uses are counted per (buyer, code) first, with map-side pre-aggregation,
+    so the pick runs over a few rows per buyer instead of over every order.
+    """
+    uses = (
+        orders.where(F.col("member_id").isNotNull() & F.col("payment_code").isNotNull())
+        .groupBy(F.col("member_id").alias("user_id"), "payment_code")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    best = F.min_by("payment_code", F.struct((-F.col("uses")).alias("fewer"), F.col("payment_code")))
+    return uses.groupBy("user_id").agg(best.alias("payment_code"))
+
+
+def buyer_summary(orders: DataFrame) -> DataFrame:
+    """One row per non-null ``member_id`` with every per-buyer order measure and the favourite code."""
+    return buyer_measures(orders).join(favourite_codes(orders), "user_id", "left")
+
+
+def buyer_summary_in_one_aggregate(orders: DataFrame) -> DataFrame:
+    """``buyer_summary`` as a single aggregation (``mode`` picks the code).
+
+    Streaming queries allow one stateful aggregation, so streams use this
+    form; batch jobs use ``buyer_summary``, whose numeric part stays in a
+    code-generated hash aggregate.
     """
     whole = F.col("order_amount").cast("long")
     return (
@@ -30,11 +73,11 @@ def buyer_summary(orders: DataFrame) -> DataFrame:
         .agg(
             F.avg(whole).alias("avg_amount"),
             F.max(whole).alias("max_amount"),
-            F.mode("payment_code", True).alias("payment_code"),
             F.max("finish_time").alias("last_finish_time"),
             F.count(F.lit(1)).alias("n"),
             F.count("order_sn").alias("frequency"),
             F.sum("order_amount").alias("monetary"),
+            F.mode("payment_code", True).alias("payment_code"),
         )
     )
 
@@ -56,24 +99,26 @@ def consumption_cycle(days):
 
 
 def tag_avg_order_amount(orders: DataFrame) -> DataFrame:
-    return buyer_summary(orders).select("user_id", avg_amount_band(F.col("avg_amount")).alias("band"))
+    return buyer_measures(orders).select("user_id", avg_amount_band(F.col("avg_amount")).alias("band"))
 
 
 def tag_max_order_amount(orders: DataFrame) -> DataFrame:
-    return buyer_summary(orders).select("user_id", max_amount_band(F.col("max_amount")).alias("band"))
+    return buyer_measures(orders).select("user_id", max_amount_band(F.col("max_amount")).alias("band"))
 
 
 def tag_payment_method(orders: DataFrame) -> DataFrame:
-    return buyer_summary(orders).select("user_id", "payment_code")
+    """Every buyer with their favourite code; buyers whose codes are all null get null."""
+    buyers = orders.where(F.col("member_id").isNotNull()).select(F.col("member_id").alias("user_id")).distinct()
+    return buyers.join(favourite_codes(orders), "user_id", "left")
 
 
 def tag_consumption_cycle(orders: DataFrame, as_of) -> DataFrame:
     days = days_since_last_finish(F.col("last_finish_time"), as_of)
-    return buyer_summary(orders).select("user_id", consumption_cycle(days).alias("cycle"))
+    return buyer_measures(orders).select("user_id", consumption_cycle(days).alias("cycle"))
 
 
 def order_count(orders: DataFrame) -> DataFrame:
-    return buyer_summary(orders).select("user_id", "n")
+    return buyer_measures(orders).select("user_id", "n")
 
 
 def order_tags_from_summary(summary: DataFrame, as_of) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tagloom.functions import labels as L
 from tagloom.functions.rules import lower_ladder, upper_ladder
 from tagloom.operators.ids import reliable_checkpoint
-from tagloom.operators.orders import buyer_summary, days_since_last_finish
+from tagloom.operators.orders import buyer_measures, days_since_last_finish
 
 # The score grid bounds the point table: 5 values per score.
 MAX_SCORE_POINTS = 125
@@ -37,7 +37,7 @@ def rfm_from_summary(summary: DataFrame, as_of) -> DataFrame:
 
 def rfm_metrics(orders: DataFrame, as_of) -> DataFrame:
     """Recency in days, records with an order number, exact money sum, per buyer."""
-    return rfm_from_summary(buyer_summary(orders), as_of)
+    return rfm_from_summary(buyer_measures(orders), as_of)
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:

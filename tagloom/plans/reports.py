@@ -37,8 +37,9 @@ BUYER_TAGS = {
 def tag_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Accounts per label for the fourteen reported tags (visitor-days for browse duration).
 
-    Each source is read once: account tags in one projection, buyer tags in
-    one aggregation, visitor tags from one de-duplicated pass over the hits.
+    Account tags come from one projection, buyer tags from the numeric buyer
+    aggregate plus the payment-code counts (two pruned scans of the orders),
+    and visitor tags from one de-duplicated pass over the hits.
     """
     day = run_as_of(spark, as_of)
     users = attributes.user_attribute_tags(src.users(spark, data_dir), day)

@@ -255,7 +255,7 @@ def stream_order_tags(spark: SparkSession, data_dir: str, as_of=None, max_files:
     """
     day = run_as_of(spark, as_of)
     job = StreamJob(spark, data_dir, "shop_orders", ["user_id"])
-    summary = orders.buyer_summary(read_stream(spark, data_dir, "shop_orders", max_files))
+    summary = orders.buyer_summary_in_one_aggregate(read_stream(spark, data_dir, "shop_orders", max_files))
     found = job.run(summary)
     if found is None:
         return _empty(
