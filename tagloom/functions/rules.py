@@ -27,6 +27,22 @@ def code_map(code: Column, mapping: Mapping[str, str], other: str | None) -> Col
     return expr.otherwise(F.lit(other))
 
 
+def codes_with_label(code: Column, mapping: Mapping[str, str], other: str | None, label: str) -> Column:
+    """The predicate ``code_map(code, mapping, other) == label`` written on the raw code.
+
+    A predicate on the raw column reaches the Parquet scan (and its row-group
+    statistics), where one on the decoded label cannot.
+    """
+    codes = [key for key, value in mapping.items() if value == label]
+    if label == other:
+        known = [key for key, value in mapping.items() if value != label]
+        matched = code.isNull() | ~code.isin(known)
+        return matched if not codes else matched | code.isin(codes)
+    if not codes:
+        return F.lit(False)
+    return code.isin(codes)
+
+
 def upper_ladder(
     value: Column,
     steps: Sequence[tuple[float, object]],

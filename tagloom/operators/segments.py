@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
+from tagloom.functions.rules import codes_with_label
 from tagloom.operators.attributes import age_group, gender, job, marriage, nationality, political_status, zodiac
 
 MEMBER_COLUMNS = [
@@ -33,6 +34,7 @@ MEMBER_COLUMNS = [
 def member_attributes(users: DataFrame) -> DataFrame:
     """Copied fields and decoded labels that describe a segment member."""
     return users.select(
+        F.col("gender").alias("gender_code"),
         "user_id",
         "username",
         age_group(F.col("birthday")).alias("age_group"),
@@ -50,9 +52,20 @@ def member_attributes(users: DataFrame) -> DataFrame:
     )
 
 
-def segment(members: DataFrame, member_rule: Column, tags: DataFrame, tag_rule: Column, extra: list[str]) -> DataFrame:
-    """Members matching ``member_rule`` joined with ``tags`` rows matching ``tag_rule``."""
-    chosen = members.where(member_rule)
+def segment(
+    members: DataFrame,
+    member_rule: Column,
+    tags: DataFrame,
+    tag_rule: Column,
+    extra: list[str],
+    raw_rule: Column | None = None,
+) -> DataFrame:
+    """Members matching ``member_rule`` joined with ``tags`` rows matching ``tag_rule``.
+
+    ``raw_rule`` restates part of the member rule on raw account columns so
+    that it reaches the scan; ``members`` must then still carry those columns.
+    """
+    chosen = members.where(member_rule) if raw_rule is None else members.where(raw_rule & member_rule)
     matched = tags.where(tag_rule)
     return chosen.join(matched, "user_id", "inner").select(*MEMBER_COLUMNS, *extra)
 
@@ -63,8 +76,9 @@ def high_spend_men(users: DataFrame, max_bands: DataFrame) -> DataFrame:
     ``max_bands`` is (user_id, max_order_amount).
     """
     rule = (F.col("gender") == L.MALE) & (F.col("age_group") == L.EIGHTIES)
+    raw = codes_with_label(F.col("gender_code"), L.GENDER_CODES, L.GENDER_OTHER, L.MALE)
     return segment(
-        member_attributes(users), rule, max_bands, F.col("max_order_amount") == L.HIGH_SPEND_BAND, ["max_order_amount"]
+        member_attributes(users), rule, max_bands, F.col("max_order_amount") == L.HIGH_SPEND_BAND, ["max_order_amount"], raw
     )
 
 
@@ -74,8 +88,9 @@ def frequent_leo_women(users: DataFrame, frequency: DataFrame) -> DataFrame:
     ``frequency`` is (user_id, browse_frequency).
     """
     rule = (F.col("gender") == L.FEMALE) & (F.col("zodiac") == L.LEO)
+    raw = codes_with_label(F.col("gender_code"), L.GENDER_CODES, L.GENDER_OTHER, L.FEMALE)
     return segment(
-        member_attributes(users), rule, frequency, F.col("browse_frequency") == L.OFTEN, ["browse_frequency", "zodiac"]
+        member_attributes(users), rule, frequency, F.col("browse_frequency") == L.OFTEN, ["browse_frequency", "zodiac"], raw
     )
 
 

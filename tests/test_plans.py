@@ -88,3 +88,22 @@ def test_distribution_reads_accounts_and_hits_once(spark, sf001):
     # Orders: one pruned scan for the numeric measures, one for the payment-code counts;
     # cheaper at scale than one sort-based aggregate over every order.
     assert sum("shop_orders.parquet" in line for line in scans) == 2
+
+
+def test_segment_gender_rule_reaches_the_scan(spark, sf001):
+    p = plan(reports.segment_high_spend_men(spark, sf001))
+    assert "In(gender, [1])" in p or "EqualTo(gender,1)" in p
+
+
+def test_label_predicates_on_raw_codes_match_the_decoded_labels(spark):
+    from pyspark.sql import functions as F
+
+    from tagloom.functions import labels as L
+    from tagloom.functions.rules import code_map, codes_with_label
+
+    df = spark.createDataFrame([(c,) for c in ["1", "2", "0", "01", " 1", "", None]], "g string")
+    for label in ("男", "女", "未知", "none of these"):
+        decoded = code_map(F.col("g"), L.GENDER_CODES, L.GENDER_OTHER) == label
+        raw = codes_with_label(F.col("g"), L.GENDER_CODES, L.GENDER_OTHER, label)
+        rows = df.select(F.coalesce(decoded, F.lit(False)).alias("a"), F.coalesce(raw, F.lit(False)).alias("b")).collect()
+        assert all(r.a == r.b for r in rows), label
