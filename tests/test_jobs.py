@@ -98,3 +98,27 @@ def test_daily_refresh_matches_its_statement_except_the_tier(spark, folder):
     assert got == expected, diff(got, expected)
     tiers = {r.tier for r in daily.select(F.col("spending_power").alias("tier")).distinct().collect()}
     assert tiers <= {"超高", "高", "中上", "中", "中下", "低", "很低", None}
+
+
+def test_distribution_report_refreshes_one_tag_and_keeps_the_rest(spark, sf0001):
+    from tests.rows import spark_rows
+
+    full = reports.tag_distribution_report(spark, sf0001)
+    again = reports.tag_distribution_report(spark, sf0001, tags=["gender"])
+    assert spark_rows(full) == spark_rows(again)
+    assert {r.tag for r in again.select("tag").distinct().collect()} == {
+        "gender", "job", "marriage", "nationality", "political_status", "age_group", "zodiac", "login_daypart",
+        "avg_order_amount", "max_order_amount", "payment_method", "consumption_cycle", "browse_frequency",
+        "browse_duration",
+    }
+
+
+def test_full_build_has_one_row_per_account_buyer_and_visitor(spark, sf0001):
+    built = profile.full_profile_build(spark, sf0001)
+    users = src.users(spark, sf0001).select("user_id")
+    buyers = src.orders(spark, sf0001).where("member_id IS NOT NULL").select(F.col("member_id").alias("user_id"))
+    visitors = src.web_logs(spark, sf0001).where("global_user_id IS NOT NULL").select(F.col("global_user_id").alias("user_id"))
+    keys = users.union(buyers).union(visitors).distinct()
+    assert built.count() == built.select("user_id").distinct().count() == keys.count()
+    for column in ("gender", "job", "source", "consumption_cycle", "payment_code", "browse_frequency", "cate_featured", "goods_preference"):
+        assert column in built.columns
