@@ -32,7 +32,7 @@ DEFAULT_LATENESS = "4 days"
 COMPACT_EVERY = 16
 _BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 class StreamJob:
@@ -105,13 +105,16 @@ class StreamJob:
         return self.result()
 
 
-def _hits(spark: SparkSession, data_dir: str, lateness: str, max_files: int | None) -> DataFrame:
-    """Known visitors' hits from the stream, each (log_id, log_time) once within ``lateness``."""
+def _hits(spark: SparkSession, data_dir: str, lateness: str, max_files: int | None, where=None) -> DataFrame:
+    """Hits from the stream, each (log_id, log_time) once within ``lateness``.
+
+    ``where`` is applied before the de-duplication: copies are identical rows,
+    so filtering first gives the same result and keeps only counted hits in state.
+    """
     raw = read_stream(spark, data_dir, "web_logs", max_files)
-    return (
-        raw.withWatermark("log_time", lateness)
-        .dropDuplicates(["log_id", "log_time"])
-    )
+    if where is not None:
+        raw = raw.where(where)
+    return raw.withWatermark("log_time", lateness).dropDuplicates(["log_id", "log_time"])
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -173,11 +176,10 @@ def stream_product_view_ratings(
 ) -> DataFrame:
     """Views per (visitor, product), upserted into the ratings table as counts change."""
     job = StreamJob(spark, data_dir, "product_view_ratings", ["user_id", "product_id"])
+    product = weblogs.product_id_of_url(F.col("loc_url"))
     views = (
-        _hits(spark, data_dir, lateness, max_files)
-        .where(F.col("global_user_id").isNotNull())
-        .select(F.col("global_user_id").alias("user_id"), weblogs.product_id_of_url(F.col("loc_url")).alias("product_id"))
-        .where(F.col("product_id").isNotNull())
+        _hits(spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull() & product.isNotNull())
+        .select(F.col("global_user_id").alias("user_id"), product.alias("product_id"))
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("rating"))
     )
@@ -197,8 +199,7 @@ def stream_browse_duration(
     job = StreamJob(spark, data_dir, "browse_duration", ["user_id", "log_date"])
     sec = epoch_seconds(F.col("log_time"))
     days = (
-        _hits(spark, data_dir, lateness, max_files)
-        .where(F.col("global_user_id").isNotNull())
+        _hits(spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull())
         .groupBy(F.col("global_user_id").alias("user_id"), F.window("log_time", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("hits"), F.min(sec).alias("first_second"), F.max(sec).alias("last_second"))
         .select("user_id", utc_date(F.col("day.start")).alias("log_date"), "hits", "first_second", "last_second")
@@ -222,9 +223,8 @@ def stream_login_frequency(
 ) -> DataFrame:
     """Login-page use band per (visitor, login page)."""
     job = StreamJob(spark, data_dir, "login_frequency", ["user_id", "url"])
-    hits = (
-        _hits(spark, data_dir, lateness, max_files)
-        .where(F.col("global_user_id").isNotNull() & F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX))
+    hits = _hits(
+        spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull() & F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX)
     )
     found = job.run(_visitor_span(hits, [F.col("loc_url").alias("url")]))
     if found is None:
@@ -238,7 +238,7 @@ def stream_browse_frequency(
 ) -> DataFrame:
     """Visit-rate band per visitor."""
     job = StreamJob(spark, data_dir, "browse_frequency", ["user_id"])
-    hits = _hits(spark, data_dir, lateness, max_files).where(F.col("global_user_id").isNotNull())
+    hits = _hits(spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull())
     found = job.run(_visitor_span(hits, []))
     if found is None:
         return _empty(spark, "user_id bigint, frequency string")
