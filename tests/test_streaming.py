@@ -107,3 +107,28 @@ def test_compaction_keeps_the_newest_row_per_key(spark):
         job._merge_batch(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
     assert len(job._numbered("base")) == 2
     assert as_set(job.result()) == {(1, 11), (2, 22), (3, 33), (4, 40)}
+
+
+# Third arrival: more hits, some up to three days behind the newest hit seen so far.
+THIRD = [
+    (13, 1, "/product/5.html", t(9)),
+    (14, 2, "/login.html", t(6, 23)),
+    (15, 3, "/index.html", t(8)),
+    (8, 1, "/product/5.html", t(6)),
+]
+
+
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (jobs.stream_browse_duration, weblogs.tag_browse_duration),
+        (jobs.stream_product_view_ratings, weblogs.product_view_ratings),
+        (jobs.stream_browse_frequency, weblogs.tag_browse_frequency),
+    ],
+)
+def test_one_file_per_micro_batch_keeps_late_hits(spark, stream, batch):
+    folder = tempfile.mkdtemp(prefix="tagloom-batches-")
+    for part, rows in enumerate([FIRST, SECOND, THIRD], start=1):
+        land(spark, folder, "web_logs", rows, WEB_LOGS, part)
+    got = as_set(stream(spark, folder, max_files=1))
+    assert got == as_set(batch(spark.createDataFrame(FIRST + SECOND + THIRD, WEB_LOGS)))
