@@ -62,6 +62,7 @@ def user_rejects(users: DataFrame) -> DataFrame:
 
 
 def users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed account table, with unparseable birthdays and money quarantined."""
     store = Store(spark)
     key = path_key(data_dir)
     raw = src.users(spark, data_dir)
@@ -111,6 +112,7 @@ def order_report(typed: DataFrame) -> DataFrame:
 
 
 def orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order table with the resubmission flag, plus a null/negative report."""
     store = Store(spark)
     key = path_key(data_dir)
     path = store.write(typed_orders(src.orders(spark, data_dir)), "ingest", "orders", key)

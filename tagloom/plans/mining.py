@@ -35,14 +35,17 @@ TOP_K = 10
 
 # -- RFM and spending power -------------------------------------------------------------------
 def rfm_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary value per buyer."""
     return rfm.rfm_metrics(src.orders(spark, data_dir), run_as_of(spark, as_of))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """RFM scores 1-5 per buyer."""
     return rfm.rfm_scores(rfm_metrics(spark, data_dir, as_of))
 
 
 def tag_spending_power(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Spending-power tier per buyer from k-means on RFM scores."""
     return rfm.tag_spending_power(src.orders(spark, data_dir), run_as_of(spark, as_of))
 
 

@@ -84,6 +84,7 @@ def tag_distribution_report(spark: SparkSession, data_dir: str, as_of=None, tags
 
 
 def segment_high_spend_men(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Men born in the 1980s whose largest order is 5,000-9,999."""
     bands = orders.tag_max_order_amount(src.orders(spark, data_dir)).select(
         "user_id", F.col("band").alias("max_order_amount")
     )
@@ -91,6 +92,7 @@ def segment_high_spend_men(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_frequent_leo_women(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Women born under Leo who browse often."""
     freq = weblogs.tag_browse_frequency(src.web_logs(spark, data_dir)).select(
         "user_id", F.col("frequency").alias("browse_frequency")
     )
