@@ -37,7 +37,7 @@ BUFFER, PLACE_BITS = 1_000_000, 21
 _U = np.uint64
 _SPREAD = _U(0xBF58476D1CE4E5B9)
 #: Columns that are shipped between tasks: phrases with their triggers, and single windows.
-_PHRASE = {"trigger": "<u8", "phrase": "<u8", "doc_id": "<i8", "sum": "<u4", "first": "<i4", "size": "<u1", "before": "<u2", "after": "<u2"}
+_PHRASE = {"trigger": "<u8", "phrase": "<u8", "doc_id": "<i8", "sum": "<u4", "first": "<i4", "size": "<u1", "lead": "<u1", "before": "<u2", "after": "<u2"}
 _WINDOW = {"window": "<u8", "check": "<u4", "doc_id": "<i8", "sum": "<u4", "first": "<i4"}
 _MARK = "doc_id bigint, sum bigint, first int, last int, open boolean"
 
@@ -141,6 +141,7 @@ class Buffer:
             "doc": doc,
             "first": start,
             "size": (last - first).astype("<u1"),
+            "lead": (at - first).astype("<u1"),
             # Any window reaches TRIGGER bytes beyond its trigger on one side at least.
             "before": beside(at - TRIGGER, at - TRIGGER >= self.starts[unit]),
             "after": beside(at + TRIGGER, at + 2 * TRIGGER <= self.ends[unit]),
@@ -250,9 +251,14 @@ def _resolve_phrases(parts: pd.DataFrame) -> pd.DataFrame:
         head = _groups(rows["trigger"][entry][by], near[by])
         alone = head & np.append(head[1:], True)
         shared[side, entry[by]] = ~alone & (near[by] > 0)
-    is_open = (shared[0] | shared[1]) & ~again
-    rows = {k: v[again | is_open] for k, v in rows.items()}
-    return _marks(rows, rows["first"], rows["first"] + rows["size"], is_open[again | is_open])
+    # Windows that reach far on one side only need a partner that shares that side.
+    trigger = rows["first"] + rows["lead"]
+    first = np.where(shared[0] | again, rows["first"], np.maximum(rows["first"], trigger - (LENGTH - 2 * TRIGGER)))
+    last = rows["first"] + rows["size"]
+    last = np.where(shared[1] | again, last, np.minimum(last, trigger - TRIGGER))
+    is_open = (shared[0] | shared[1]) & ~again & (first <= last)
+    told = again | is_open
+    return _marks({k: rows[k][told] for k in ("doc_id", "sum")}, first[told], last[told], is_open[told])
 
 
 def _open_windows(tasks: int):
