@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from tagloom.llm.rows import map_texts
 
 #: Words whose tokens a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Symbols read at a time within one word.
 BLOCK = 256
 #: Words encoded at a time within one text.
@@ -239,7 +239,7 @@ class TextEncoder(dict):
         if len(self) + len(new) > self.remembered:
             self.clear()
             new = list(words)
-        if len(self.parts) > self.remembered:
+        if len(self.parts) > self.remembered // 2:
             self.parts.clear()
         split, known = list(map(self.split, new)), self.parts
         parts = [p for p in {p for x in split for p in x} if p not in known and p.__class__ is str]
