@@ -23,7 +23,8 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return quality_rules.judge(quality_rules.measure(docs, docs.columns)).where("kept").select("doc.*")
+    judged = quality_rules.judge(quality_rules.measure(docs, docs.columns))
+    return judged.where("kept").select(*[F.col("text" if c == "text" else f"doc.`{c}`") for c in docs.columns])
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,14 +56,19 @@ def measure_text(text: bytes) -> tuple[int, ...]:
 
 
 def measure(docs: DataFrame, carried: list[str]) -> DataFrame:
-    """Measure every text (a null one as empty); the ``carried`` columns come along in the struct ``doc``."""
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"), F.col("lang").alias("_lang"), F.col("source").alias("_source"), "text")
+    """Measure every text (a null one as empty).
+
+    The ``carried`` columns come along in the struct ``doc``, except that ``text`` stays a column of its own.
+    """
+    doc = F.struct(*[F.col(f"`{c}`") for c in carried if c != "text"]).alias("doc")
+    rows = docs.select(doc, F.col("lang").alias("_lang"), F.col("source").alias("_source"), "text")
+    keys = ["doc", "_lang", "_source", *(["text"] if "text" in carried else [])]
 
     def make():
         names = [x.split()[0] for x in _MEASURES.split(", ")]
         return lambda texts: dict(zip(names, map(list, zip(*map(measure_text, texts))))) or dict.fromkeys(names, [])
 
-    return map_texts(rows, ["doc", "_lang", "_source"], make, _MEASURES)
+    return map_texts(rows, keys, make, _MEASURES)
 
 
 def _shares() -> dict[str, Column]:
@@ -89,7 +94,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(n).alias(n) for n in names]]
     languages = groups.groupBy("_lang").agg(*merged).select(F.col("_lang").alias("_of"), F.struct("n", *names).alias("wide"))
-    corpus = groups.agg(*merged).select(*[_limit(F.col(n), n).alias(n) for n in names]).first()
+    corpus = groups.agg(*merged).where("n > 0").select(*[_limit(F.col(n), n).alias(n) for n in names]).first()
+    corpus = corpus or dict.fromkeys(names, 1.0)  # no text passes the fixed rules
     found = groups.join(languages, groups["_lang"].eqNullSafe(languages["_of"]))
     limits = [
         F.when(F.col("n") >= LEAST_ROWS, _limit(F.col(n), n))

@@ -43,25 +43,28 @@ def map_texts(
 
     ``make`` runs once per task and returns the function, so that it can build what
     it needs there.  The function gets the texts of an Arrow batch (a null text as an
-    empty one) and returns the new columns, named and typed by ``schema``.
+    empty one) and returns the new columns, named and typed by ``schema``.  If ``text``
+    itself is among the ``keys``, it is sent to the tasks once.
     """
     out = docs.select(*keys).schema
     for field in docs.sparkSession.createDataFrame([], schema).schema:
         out = out.add(field)
     names = [f.name for f in out]
+    at = keys.index("text") if "text" in keys else len(keys)
+    sent = docs.select(*keys) if "text" in keys else docs.select(*keys, F.col("text").cast("binary").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         apply, arrow = make(), to_arrow_schema(out)
         for batch in batches:
-            new = apply([t or b"" for t in batch.column(len(keys)).to_pylist()])
+            new = apply([t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()])
             columns = [batch.column(i) for i in range(len(keys))] + [
                 pa.array(new[n], type=arrow.field(n).type) for n in names[len(keys) :]
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select(*keys, F.col("text").cast("binary").alias("_text")).mapInArrow(run, out)
+    return sent.mapInArrow(run, out)
 
 
 def bounded_sample(rows: DataFrame, stratum: str, key: str, most: int) -> DataFrame:
