@@ -23,16 +23,14 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from tagloom.llm.rows import map_texts
+from tagloom.llm.rows import TEXT_AT_ONCE, map_texts
 
 #: Words whose tokens a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Symbols read at a time within one word.
 BLOCK = 256
 #: Words encoded at a time within one text.
 WORDS_AT_ONCE = 50_000
-#: Bytes of text whose new words are merged together.
-TEXT_AT_ONCE = 8_000_000
 _NEVER = 1 << 40
 #: Longest part of a word, in bytes, that is merged together with others.
 SHORT = 48

@@ -14,6 +14,8 @@ from tagloom.sources.store import checkpoint_dir
 
 #: Bits that ``monotonically_increasing_id`` leaves for the row number within a partition.
 _ROW_BITS = 33
+#: Bytes of text that a task turns into Python objects at a time.
+TEXT_AT_ONCE = 8_000_000
 
 
 def with_position(rows: DataFrame, *order: Column, name: str = "position") -> DataFrame:
@@ -36,6 +38,18 @@ def with_position(rows: DataFrame, *order: Column, name: str = "position") -> Da
     return numbered.select(*rows.columns, (F.col("_mono") + F.col("_shift")).alias(name))
 
 
+def _parts(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches where their texts pass ``TEXT_AT_ONCE`` bytes, so that few of them are copied at a time."""
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype("int64")
+        part = sizes.cumsum() // TEXT_AT_ONCE
+        cuts = [0, *((part[1:] != part[:-1]).nonzero()[0] + 1).tolist(), len(part)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def map_texts(
     docs: DataFrame, keys: list[str], make: Callable[[], Callable[[list[bytes]], dict[str, list]]], schema: str
 ) -> DataFrame:
@@ -57,7 +71,7 @@ def map_texts(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         apply, arrow = make(), to_arrow_schema(out)
-        for batch in batches:
+        for batch in _parts(batches, at):
             new = apply([t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()])
             columns = [batch.column(i) for i in range(len(keys))] + [
                 pa.array(new[n], type=arrow.field(n).type) for n in names[len(keys) :]
