@@ -88,7 +88,10 @@ def fit_spending_power(scores: DataFrame, k: int = 7, seed: int = 1000, max_iter
     if points.isEmpty():
         points.unpersist()
         return SpendingPowerModel([], [], spark.createDataFrame([], schema))
-    features = VectorAssembler(inputCols=["r", "f", "m"], outputCol="features").transform(points)
+    features = VectorAssembler(inputCols=["r", "f", "m"], outputCol="features").transform(
+        # At most 125 rows, put in order so that the fit does not depend on how the input was split.
+        points.repartition(1).sortWithinPartitions("r", "f", "m")
+    )
     model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="weight", featuresCol="features").fit(features)
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     tiers = rank_tiers(centers)

@@ -219,7 +219,7 @@ def product_id_of_url(url: Column) -> Column:
     head = F.substring_index(url, ".html", 1)
     at = F.instr(head, "/product/")
     digits = F.trim(F.substr(head, at + F.lit(9)))
-    ok = url.contains(".html") & (at > 0) & digits.rlike("^[+-]?[0-9]+$")
+    ok = url.contains(".html") & (at > 0) & digits.rlike(r"^[+-]?[0-9]+\z")
     return F.when(ok, digits.try_cast("int"))
 
 

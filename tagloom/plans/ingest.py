@@ -15,7 +15,7 @@ from tagloom.functions.times import strict_date, timestamp_of_epoch, utc_date
 from tagloom.sources import catalog as src
 from tagloom.sources.store import Store, path_key
 
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def parse_money(text):

@@ -90,7 +90,9 @@ def evaluate_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """(split, n, rmse) of category ALS with alpha 20 fitted on a seeded 80/20 split of ``ratings``."""
     spark = ratings.sparkSession
     indexed, _ = recommend.index_ratings(ratings)
-    train, test = indexed.randomSplit([0.8, 0.2], seed=seed)
+    # A seeded hash of the pair decides, so the split does not depend on partitioning.
+    in_train = F.pmod(F.xxhash64("user_id", "category_id", F.lit(seed)), F.lit(100)) < 80
+    train, test = indexed.where(in_train), indexed.where(~in_train)
     params = dict(CATEGORY_ALS, alpha=EVALUATION_ALPHA)
     model = recommend.als("category_id", **params, blocks=recommend.block_count(indexed)).fit(train)
     rows = []
@@ -208,11 +210,10 @@ def load_recommender(store: Store, name: str, data_dir: str, path: str | None =
 
 
 # -- jobs that store their result -------------------------------------------------------------
-def category_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def featured_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend categories, save the model, and store unseen ones as ``cate_featured``.
 
-    The stored table is replaced whole, so buyers left with no category lose
-    any earlier value.
+    The table is replaced whole, so buyers left with no category are not in it.
     """
     store = Store(spark)
     ratings = _category_ratings(spark, data_dir)
@@ -225,7 +226,7 @@ def category_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return store.read(path)
 
 
-def product_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def preferred_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend products from page views, save the model, and store ``goods_preference``."""
     store = Store(spark)
     ratings = weblogs.product_view_ratings(src.web_logs(spark, data_dir))

@@ -9,8 +9,9 @@ fields), ``yearly``, ``half_yearly``, ``weekly`` and ``daily``.  A refresh
    and commits the result as a new profile version, stamping the rows it
    wrote with the as-of date.
 
-The current profile is the ``profile`` argument, or else the data folder's
-``profile_tags`` table as the last refresh left it.  Nothing is ever written
+The current profile is the ``profile`` argument, or else what the last refresh
+committed, or else the data folder's ``profile_tags`` table, or else empty, so
+every refresh adds to what the others stored.  Nothing is ever written
 over a table being read; a failed run leaves the previous version current,
 and a rerun with the same inputs commits an identical version.
 """
@@ -29,6 +30,7 @@ from tagloom.plans import mining
 from tagloom.plans.reports import store_segments
 from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources import catalog as src
+from tagloom.sources.schemas import SCHEMAS
 from tagloom.sources.store import Store, path_key
 
 DAILY_COLUMNS = [
@@ -52,19 +54,31 @@ DAILY_COLUMNS = [
 
 @dataclass
 class Refresh:
-    """What a refresh committed: the group's rows and the new profile version."""
+    """What a refresh made: the group's committed rows and the merged profile.
+
+    ``profile_path`` is the profile's new version, or None where it was not published.
+    """
 
     group: DataFrame
     group_path: str
-    profile_path: str
+    profile: DataFrame
+    profile_path: str | None
 
 
 def current_profile(spark: SparkSession, data_dir: str, profile: DataFrame | str | None = None) -> DataFrame:
-    if profile is None:
-        return src.profile_tags(spark, data_dir)
     if isinstance(profile, str):
         return spark.read.parquet(profile)
-    return profile
+    if profile is not None:
+        return profile
+    latest = Store(spark).read_latest("profile", path_key(data_dir))
+    return latest if latest is not None else received_profile(spark, data_dir)
+
+
+def received_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's ``profile_tags`` table, or an empty one where there is none yet."""
+    if Store(spark).exists(src.table_path(data_dir, "profile_tags", src.source_format(spark))):
+        return src.profile_tags(spark, data_dir)
+    return spark.createDataFrame([], SCHEMAS["profile_tags"])
 
 
 def commit_refresh(
@@ -75,11 +89,13 @@ def commit_refresh(
     as_of,
     profile: DataFrame | str | None = None,
     committed_path: str | None = None,
+    publish: bool = True,
 ) -> Refresh:
     """Commit a group's rows, merge them into the current profile and commit the new profile.
 
     ``committed_path`` names a group table already committed, whose ``rows``
-    are then merged without writing them again.
+    are then merged without writing them again.  Without ``publish`` the merged
+    profile is returned but not written.
     """
     store = Store(spark)
     key = path_key(data_dir)
@@ -88,8 +104,10 @@ def commit_refresh(
     merged = merge.upsert(
         current_profile(spark, data_dir, profile), group, "user_id", "updated_at", utc_midnight(as_of)
     )
+    if not publish:
+        return Refresh(group, group_path, merged, None)
     profile_path = store.write(merged, "profile", key)
-    return Refresh(group, group_path, profile_path)
+    return Refresh(group, group_path, store.read(profile_path), profile_path)
 
 
 # -- the upsert of decoded account tags ---------------------------------------------------------
@@ -107,8 +125,9 @@ def profile_upsert(spark: SparkSession, data_dir: str, as_of=None, profile=None)
         attributes.age_group(F.col("birthday")).alias("age_group"),
     )
     store = Store(spark)
-    merged = merge.upsert(current_profile(spark, data_dir, profile), updates, "user_id", "updated_at", utc_midnight(day))
-    return store.read(store.write(merged, "profile", path_key(data_dir)))
+    current = received_profile(spark, data_dir) if profile is None else current_profile(spark, data_dir, profile)
+    merged = merge.upsert(current, updates, "user_id", "updated_at", utc_midnight(day))
+    return store.read(store.write(merged, "profile_tags", path_key(data_dir)))
 
 
 # -- spending power ---------------------------------------------------------------------------
@@ -126,8 +145,9 @@ def spending_power_job(spark: SparkSession, data_dir: str, as_of=None, profile=N
     store.write(centres, "models", "spending_power", key, "centres")
     store.write(model.point_tiers, "models", "spending_power", key, "tier_map")
     tiers = rfm.assign_tiers(scores, model).select("user_id", F.col("tier").alias("spending_power"))
-    merged = merge.upsert(current_profile(spark, data_dir, profile), tiers, "user_id", "updated_at", utc_midnight(day))
-    path = store.write(merged, "profile", key)
+    current = received_profile(spark, data_dir) if profile is None else current_profile(spark, data_dir, profile)
+    merged = merge.upsert(current, tiers, "user_id", "updated_at", utc_midnight(day))
+    path = store.write(merged, "profile_tags", key)
     scores.unpersist()
     return store.read(path)
 
@@ -163,9 +183,9 @@ def half_yearly_rows(users: DataFrame) -> DataFrame:
 
 
 def _group_refresh(name: str, rows_of):
-    def run(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> Refresh:
+    def run(spark: SparkSession, data_dir: str, as_of=None, profile=None, publish: bool = True) -> Refresh:
         day = run_as_of(spark, as_of)
-        return commit_refresh(spark, data_dir, name, rows_of(spark, data_dir, day), day, profile)
+        return commit_refresh(spark, data_dir, name, rows_of(spark, data_dir, day), day, profile, publish=publish)
 
     return run
 
@@ -283,7 +303,7 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Da
     return wide, ratings, [order_rows, line_rows, summary, hits]
 
 
-def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> Refresh:
+def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None, publish: bool = True) -> Refresh:
     day = run_as_of(spark, as_of)
     store = Store(spark)
     key = path_key(data_dir)
@@ -291,9 +311,6 @@ def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None)
     try:
         wide_path = store.write(wide, "groups", "daily", key)
         wide_rows = store.read(wide_path)
-        refresh = commit_refresh(
-            spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile, committed_path=wide_path
-        )
         store_segments(
             store,
             key,
@@ -303,10 +320,13 @@ def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None)
             },
         )
         store.write(mining.evaluate_ratings(ratings), "metrics", "als_evaluate", key)
+        # The profile comes last: a failure before leaves the previous one current.
+        return commit_refresh(
+            spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile, wide_path, publish
+        )
     finally:
         for df in persisted:
             df.unpersist()
-    return refresh
 
 
 def daily_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> DataFrame:
@@ -314,19 +334,41 @@ def daily_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, profil
     return refresh_daily(spark, data_dir, as_of, profile).group
 
 
+# -- recommendations ------------------------------------------------------------------------------
+def _store_field(spark: SparkSession, data_dir: str, rows: DataFrame, column: str) -> DataFrame:
+    """Write one field of the profile for the users in ``rows`` and clear it for all others."""
+    current = current_profile(spark, data_dir)
+    if column in current.columns:
+        former = current.where(F.col(column).isNotNull()).select("user_id").join(rows, "user_id", "left_anti")
+        updates = rows.unionByName(former.withColumn(column, F.lit(None).cast("string")))
+    else:
+        updates = rows
+    commit_refresh(spark, data_dir, column, updates, run_as_of(spark, None), current)
+    return rows
+
+
+def category_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend categories and store each buyer's unseen ones in the profile as ``cate_featured``."""
+    return _store_field(spark, data_dir, mining.featured_categories(spark, data_dir), "cate_featured")
+
+
+def product_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend products from page views and store them in the profile as ``goods_preference``."""
+    return _store_field(spark, data_dir, mining.preferred_products(spark, data_dir), "goods_preference")
+
+
 # -- everything ---------------------------------------------------------------------------------
 def full_profile_build(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Build the profile from scratch: every group in turn for one as-of date, plus recommendations.
 
     Starts from an empty profile, so exactly the current accounts, buyers and
-    visitors appear.  Returns the final committed profile.
+    visitors appear.  The profile is written once, when all groups are merged.
     """
     day = run_as_of(spark, as_of)
-    current: DataFrame | str = spark.createDataFrame([], "user_id bigint, updated_at timestamp")
+    current = spark.createDataFrame([], "user_id bigint, updated_at timestamp")
     for step in (refresh_once, refresh_yearly, refresh_half_yearly, refresh_weekly, refresh_daily):
-        current = step(spark, data_dir, day, current).profile_path
-    featured = mining.category_recommendation_job(spark, data_dir)
-    preference = mining.product_recommendation_job(spark, data_dir)
+        current = step(spark, data_dir, day, current, publish=False).profile
+    featured = mining.featured_categories(spark, data_dir)
+    preference = mining.preferred_products(spark, data_dir)
     extras = featured.join(preference, "user_id", "full")
-    final = commit_refresh(spark, data_dir, "recommendations", extras, day, current)
-    return spark.read.parquet(final.profile_path)
+    return commit_refresh(spark, data_dir, "recommendations", extras, day, current).profile

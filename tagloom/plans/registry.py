@@ -13,7 +13,8 @@ _HELPERS = {"as_of", "run_as_of", "read_stream", "current_profile", "commit_refr
             "load_recommender", "daily_rows", "once_rows", "yearly_rows", "half_yearly_rows", "typed_users",
             "user_rejects", "typed_orders", "order_report", "classify_lines", "clean_lines", "quarantined_lines",
             "distinct_hits", "parse_money", "refresh_once", "refresh_yearly", "refresh_half_yearly",
-            "refresh_weekly", "refresh_daily"}
+            "refresh_weekly", "refresh_daily",
+            "received_profile", "featured_categories", "preferred_products"}
 
 
 def jobs() -> dict:

@@ -2,11 +2,10 @@
 
 Each job reads its source as a stream in arrival order and keeps its running
 aggregates in Spark's checkpointed state store.  Re-delivered hits are
-dropped with a watermarked de-duplication on (log_id, log_time): copies carry
-the same time, so state for a hit is kept for ``lateness`` after it and then
-released, while a copy that comes even later is older than the watermark and
-is dropped as late.  Hits later than ``lateness`` are therefore not counted;
-the default leaves room for the three days the shop's feed can lag.
+dropped by ``log_id``, however late a copy or an original arrives: there is no
+watermark, so one hit with a wrong clock cannot shut out the others.  The
+ids of all counted hits stay in the state store; run large streams with the
+RocksDB provider, which keeps them on disk.
 
 Aggregates run in update mode.  Every micro-batch appends the changed keys
 (with their full current values) to a merge-on-read result table (see
@@ -28,11 +27,10 @@ from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources.store import Store, path_key
 from tagloom.streaming.source import read_stream
 
-DEFAULT_LATENESS = "4 days"
 COMPACT_EVERY = 16
 _BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "5"
+STATE_VERSION = "6"
 
 
 class StreamJob:
@@ -105,8 +103,8 @@ class StreamJob:
         return self.result()
 
 
-def _hits(spark: SparkSession, data_dir: str, lateness: str, max_files: int | None, where=None) -> DataFrame:
-    """Hits from the stream, each (log_id, log_time) once within ``lateness``.
+def _hits(spark: SparkSession, data_dir: str, max_files: int | None, where=None) -> DataFrame:
+    """Hits from the stream, each ``log_id`` once.
 
     ``where`` is applied before the de-duplication: copies are identical rows,
     so filtering first gives the same result and keeps only counted hits in state.
@@ -114,7 +112,7 @@ def _hits(spark: SparkSession, data_dir: str, lateness: str, max_files: int | No
     raw = read_stream(spark, data_dir, "web_logs", max_files)
     if where is not None:
         raw = raw.where(where)
-    return raw.withWatermark("log_time", lateness).dropDuplicates(["log_id", "log_time"])
+    return raw.dropDuplicates(["log_id"])
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -124,7 +122,6 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
 def stream_web_logs_dedup(
     spark: SparkSession,
     data_dir: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files: int | None = None,
     writers_per_day: int = 4,
 ) -> DataFrame:
@@ -140,7 +137,7 @@ def stream_web_logs_dedup(
     base = ("streams", "web_logs_dedup", f"{path_key(data_dir)}-s{STATE_VERSION}")
     out = store.table_dir(*base, "hits")
     landed = (
-        _hits(spark, data_dir, lateness, max_files)
+        _hits(spark, data_dir, max_files)
         .select("log_id", "global_user_id", "loc_url", "log_time", utc_date(F.col("log_time")).alias("log_date"))
         .repartition("log_date", F.pmod(F.xxhash64("log_id"), F.lit(writers_per_day)))
     )
@@ -172,13 +169,13 @@ def stream_browse_pages(spark: SparkSession, data_dir: str, max_files: int | Non
 
 
 def stream_product_view_ratings(
-    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, max_files: int | None = None
+    spark: SparkSession, data_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Views per (visitor, product), upserted into the ratings table as counts change."""
     job = StreamJob(spark, data_dir, "product_view_ratings", ["user_id", "product_id"])
     product = weblogs.product_id_of_url(F.col("loc_url"))
     views = (
-        _hits(spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull() & product.isNotNull())
+        _hits(spark, data_dir, max_files, F.col("global_user_id").isNotNull() & product.isNotNull())
         .select(F.col("global_user_id").alias("user_id"), product.alias("product_id"))
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("rating"))
@@ -188,18 +185,16 @@ def stream_product_view_ratings(
 
 
 def stream_browse_duration(
-    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, max_files: int | None = None
+    spark: SparkSession, data_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Duration band per (visitor, UTC day); a late hit updates its own day's band.
 
-    Days are one-day event-time windows (aligned to UTC midnight), so a day's
-    state is dropped once the watermark passes it; its final values are
-    already in the result table by then.
+    Days are one-day windows aligned to UTC midnight.
     """
     job = StreamJob(spark, data_dir, "browse_duration", ["user_id", "log_date"])
     sec = epoch_seconds(F.col("log_time"))
     days = (
-        _hits(spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull())
+        _hits(spark, data_dir, max_files, F.col("global_user_id").isNotNull())
         .groupBy(F.col("global_user_id").alias("user_id"), F.window("log_time", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("hits"), F.min(sec).alias("first_second"), F.max(sec).alias("last_second"))
         .select("user_id", utc_date(F.col("day.start")).alias("log_date"), "hits", "first_second", "last_second")
@@ -219,12 +214,12 @@ def _visitor_span(hits: DataFrame, extra_keys: list) -> DataFrame:
 
 
 def stream_login_frequency(
-    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, max_files: int | None = None
+    spark: SparkSession, data_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Login-page use band per (visitor, login page)."""
     job = StreamJob(spark, data_dir, "login_frequency", ["user_id", "url"])
     hits = _hits(
-        spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull() & F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX)
+        spark, data_dir, max_files, F.col("global_user_id").isNotNull() & F.col("loc_url").endswith(L.LOGIN_PAGE_SUFFIX)
     )
     found = job.run(_visitor_span(hits, [F.col("loc_url").alias("url")]))
     if found is None:
@@ -234,11 +229,11 @@ def stream_login_frequency(
 
 
 def stream_browse_frequency(
-    spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS, max_files: int | None = None
+    spark: SparkSession, data_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Visit-rate band per visitor."""
     job = StreamJob(spark, data_dir, "browse_frequency", ["user_id"])
-    hits = _hits(spark, data_dir, lateness, max_files, F.col("global_user_id").isNotNull())
+    hits = _hits(spark, data_dir, max_files, F.col("global_user_id").isNotNull())
     found = job.run(_visitor_span(hits, []))
     if found is None:
         return _empty(spark, "user_id bigint, frequency string")
