@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tagloom.llm.rows import bounded_sample, map_texts
+from tagloom.llm.rows import labelled_texts, map_texts
 
 #: Labelled texts per label that the network is trained on, at most (about).
 SAMPLE = 1_200
@@ -135,11 +135,10 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
     return net
 
 
-def learn_quality(labelled: DataFrame, sample: int = SAMPLE) -> Network:
-    """Train on rows with ``doc_id``, ``text`` and ``quality`` (0 or 1), a bounded sample of each label."""
-    rows = bounded_sample(labelled.where("quality in (0, 1)"), "quality", "doc_id", sample)
-    found = sorted(rows.select("doc_id", "text", "quality").collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.text or ""))
-    return train([(r.text or "").encode() for r in found], np.array([r.quality for r in found], np.float64))
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
+    """Train on the texts of a bounded sample of each value of ``quality`` (0 or 1) in ``labels``."""
+    texts, quality = labelled_texts(docs, labels, "quality", sample)
+    return train(list(map(str.encode, texts)), np.array(quality, np.float64))
 
 
 def score_quality(docs: DataFrame, network: Network, keys: list[str]) -> DataFrame:

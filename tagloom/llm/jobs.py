@@ -28,9 +28,8 @@ def _fold(key: Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", label)
-    return documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,9 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality; a third of the labels is held out from training."""
     held_out = _fold(F.col("doc_id"), 3) == 1
-    network = classifier.learn_quality(_labelled(spark, data_dir, "quality").where(~held_out))
-    scored = classifier.score_quality(documents(spark, data_dir), network, ["doc_id"])
+    docs = documents(spark, data_dir)
+    network = classifier.learn_quality(docs, _labels(spark, data_dir).where(~held_out))
+    scored = classifier.score_quality(docs, network, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -93,8 +93,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity; a fifth of the labels is held out from learning."""
     held_out = _fold(F.col("doc_id"), 5) == 0
-    lexicon = toxicity.learn_toxicity(_labelled(spark, data_dir, "toxic").where(~held_out))
-    scored = toxicity.score_toxicity(documents(spark, data_dir), lexicon, ["doc_id"])
+    docs = documents(spark, data_dir)
+    lexicon = toxicity.learn_toxicity(docs, _labels(spark, data_dir).where(~held_out))
+    scored = toxicity.score_toxicity(docs, lexicon, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -95,6 +95,18 @@ def bounded_sample(rows: DataFrame, stratum: str, key: str, most: int) -> DataFr
     return rows.where(point < share)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[list[str], list[int]]:
+    """Texts and their labels (0 or 1) for about ``most`` rows of each label, on the driver, in order of ``doc_id``.
+
+    The labels are sampled first.  That sample is small whatever the tables' sizes, so
+    it is sent to the documents and no text is shuffled.  A null text is an empty one.
+    """
+    chosen = bounded_sample(labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()), label, "doc_id", most)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", label)), "doc_id").collect()
+    found.sort(key=lambda r: (r.doc_id, r.text or "", r[label]))
+    return [r.text or "" for r in found], [r[label] for r in found]
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a Parquet table in the shared checkpoint folder and read it back.
 

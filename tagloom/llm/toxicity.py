@@ -20,7 +20,7 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tagloom.llm.rows import bounded_sample, map_texts
+from tagloom.llm.rows import labelled_texts, map_texts
 
 #: Labelled texts per label that the lexicon is learned from, at most (about).
 SAMPLE = 3_000
@@ -122,11 +122,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
-    """Learn from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1), a bounded sample of each label."""
-    rows = bounded_sample(labelled.where("toxic in (0, 1)"), "toxic", "doc_id", sample)
-    found = sorted(rows.select("doc_id", "text", "toxic").collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.text or ""))
-    return learn_lexicon([r.text or "" for r in found], np.array([r.toxic for r in found], np.int64))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
+    """Learn from the texts of a bounded sample of each value of ``toxic`` (0 or 1) in ``labels``."""
+    texts, toxic = labelled_texts(docs, labels, "toxic", sample)
+    return learn_lexicon(texts, np.array(toxic, np.int64))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, keys: list[str]) -> DataFrame:
