@@ -5,7 +5,7 @@ ALS only takes int ids, while account ids exceed 32 bits in large shops.
 where they lie: a checkpoint fixes the distinct keys and their partitions,
 one aggregate counts rows per partition (one small row per partition, the
 only thing that reaches the driver), and each key's index is its partition's
-offset plus its position in the partition.
+offset plus its position in the partition.  The keys are sorted across partitions.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def dense_index(keys: DataFrame, key: str, index: str) -> DataFrame:
-    """Map each distinct value of ``key`` to a distinct int in [0, n) as column ``index``."""
-    distinct = reliable_checkpoint(keys.select(key).where(F.col(key).isNotNull()).distinct())
+    """Map each distinct value of ``key`` to its place, from 0, among the sorted values, as int column ``index``.
+
+    The index thus depends on the values alone, not on how the rows are partitioned.
+    """
+    distinct = reliable_checkpoint(keys.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key))
     placed = distinct.select(
         key,
         F.spark_partition_id().alias("_part"),

@@ -2,9 +2,9 @@
 
 All numeric per-buyer measures come from one ``groupBy(member_id)`` whose
 partial aggregation runs map-side, so a buyer with millions of orders costs
-one small partial row per input split, never a hot task.  The favourite
-payment code comes from pre-counted (buyer, code) pairs.  Catalyst prunes
-the aggregate to the measures a caller actually selects.
+one small partial row per input split, never a hot task.  Where the favourite
+payment code is wanted too, the same pass groups by (buyer, code) first.
+Catalyst prunes the aggregate to the measures a caller actually selects.
 """
 
 from __future__ import annotations
@@ -39,24 +39,38 @@ def buyer_measures(orders: DataFrame) -> DataFrame:
     )
 
 
-def favourite_codes(orders: DataFrame) -> DataFrame:
-    """(user_id, payment_code): each buyer's most used non-null code, ties to the smallest code.
+def buyer_summary(orders: DataFrame) -> DataFrame:
+    """One row per non-null ``member_id`` with every order measure and the favourite payment code.
 
-    Uses are counted per (buyer, code) first, with map-side pre-aggregation,
-    so the pick runs over a few rows per buyer instead of over every order.
+    The orders are reduced once per (buyer, payment code), orders without a code
+    being a group of their own; the few rows that this leaves per buyer are then
+    combined.  The favourite is the most used code, ties to the smallest.
     """
-    uses = (
-        orders.where(F.col("member_id").isNotNull() & F.col("payment_code").isNotNull())
+    whole = F.col("order_amount").cast("long")
+    per_code = (
+        orders.where(F.col("member_id").isNotNull())
         .groupBy(F.col("member_id").alias("user_id"), "payment_code")
-        .agg(F.count(F.lit(1)).alias("uses"))
+        .agg(
+            F.sum(whole.cast("double")).alias("whole_sum"),
+            F.count(whole).alias("amounts"),
+            F.max(whole).alias("max_amount"),
+            F.max("finish_time").alias("last_finish_time"),
+            F.count(F.lit(1)).alias("n"),
+            F.count("order_sn").alias("frequency"),
+            F.sum("order_amount").alias("monetary"),
+        )
+    )
+    # Rows without a code have no place in the order, so they are never picked.
+    place = F.when(F.col("payment_code").isNotNull(), F.struct((-F.col("n")).alias("fewer"), F.col("payment_code")))
+    return per_code.groupBy("user_id").agg(
+        F.try_divide(F.sum("whole_sum"), F.sum("amounts")).alias("avg_amount"),
+        F.max("max_amount").alias("max_amount"),
+        F.max("last_finish_time").alias("last_finish_time"),
+        F.sum("n").alias("n"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").cast(per_code.schema["monetary"].dataType).alias("monetary"),
+        F.min_by("payment_code", place).alias("payment_code"),
     )
-    best = F.min_by("payment_code", F.struct((-F.col("uses")).alias("fewer"), F.col("payment_code")))
-    return uses.groupBy("user_id").agg(best.alias("payment_code"))
-
-
-def buyer_summary(orders: DataFrame) -> DataFrame:
-    """One row per non-null ``member_id`` with every per-buyer order measure and the favourite code."""
-    return buyer_measures(orders).join(favourite_codes(orders), "user_id", "left")
 
 
 def buyer_summary_in_one_aggregate(orders: DataFrame) -> DataFrame:
@@ -108,8 +122,7 @@ def tag_max_order_amount(orders: DataFrame) -> DataFrame:
 
 def tag_payment_method(orders: DataFrame) -> DataFrame:
     """Every buyer with their favourite code; buyers whose codes are all null get null."""
-    buyers = orders.where(F.col("member_id").isNotNull()).select(F.col("member_id").alias("user_id")).distinct()
-    return buyers.join(favourite_codes(orders), "user_id", "left")
+    return buyer_summary(orders).select("user_id", "payment_code")
 
 
 def tag_consumption_cycle(orders: DataFrame, as_of) -> DataFrame:
@@ -134,7 +147,7 @@ def order_tags_from_summary(summary: DataFrame, as_of) -> DataFrame:
 
 
 def order_tags(orders: DataFrame, as_of) -> DataFrame:
-    """Amount bands, payment method, consumption cycle and order count in one aggregation."""
+    """Amount bands, payment method, consumption cycle and order count from one scan of the orders."""
     return order_tags_from_summary(buyer_summary(orders), as_of)
 
 

@@ -1,9 +1,8 @@
 """Implicit-feedback ALS recommenders for categories and products.
 
 Ratings are counts (purchased lines or product-page views).  ALS takes 32-bit
-ids: when every account id of the ratings fits (one min/max over them) the id
-is used as it is; otherwise accounts are mapped to a dense int index built on
-the cluster (``ids.dense_index``).  Items (category and product ids) fit.  Scoring uses
+ids, so accounts are mapped to a dense int index built on the cluster
+(``ids.dense_index``).  Items (category and product ids) fit.  Scoring uses
 ``recommendForAllUsers``, which scores blocks of user factors against blocks
 of item factors and keeps a bounded top-k per user.
 """
@@ -13,14 +12,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.ids import INT_MAX, dense_index, reliable_checkpoint
+from tagloom.operators.ids import dense_index, reliable_checkpoint
 
 USER_INDEX = "user_ix"
-# Ratings per ALS block: enough work per task to amortise scheduling, small enough to spread.
-RATINGS_PER_BLOCK = 20_000
+#: Session setting with the number of blocks that ALS splits users and items into.  Starting
+#: factors are drawn per block, so results are repeatable for one value whatever the data's or
+#: the cluster's size; large shops raise it so that a block of ratings fits a task's memory.
+BLOCKS_SETTING = "tagloom.als.blocks"
+BLOCKS = 10
 
 
 @dataclass
@@ -28,38 +30,23 @@ class Recommender:
     """A fitted ALS model with the index that maps account ids to its user ids."""
 
     model: ALSModel
-    user_index: DataFrame | None  # (user_id, user_ix); None when user_ix is the id itself
+    user_index: DataFrame  # (user_id, user_ix)
     item_col: str
+    ratings: DataFrame | None = None  # what the model was fitted on, with user_ix; None for a loaded model
 
     def account_ids(self, scored: DataFrame) -> DataFrame:
         """``scored`` (keyed by the model's user ids) with the account ``user_id`` added."""
-        if self.user_index is None:
-            return scored.withColumn("user_id", F.col(USER_INDEX).cast("long"))
         return scored.join(self.user_index, USER_INDEX, "inner")
 
 
-def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFrame, DataFrame | None]:
-    """Ratings with a 32-bit user id column, materialised so that splits and refits see the same rows.
+def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFrame, DataFrame]:
+    """Ratings with a 32-bit user id column, and the index that it comes from.
 
-    The ratings are computed once and checkpointed.  If all account ids fit
-    in 32 bits they are used directly and no index is returned; otherwise a
-    dense index is built from the checkpoint and joined in.
+    Both are checkpointed, so splits and refits see the same rows and the ratings are computed once.
     """
     fixed = reliable_checkpoint(ratings)
-    # One row of bounds.
-    bounds = fixed.agg(F.min(user_col).alias("lo"), F.max(user_col).alias("hi")).first()
-    if bounds["lo"] is None or (bounds["lo"] >= -INT_MAX - 1 and bounds["hi"] <= INT_MAX):
-        return fixed.withColumn(USER_INDEX, F.col(user_col).cast("int")), None
-    index = dense_index(fixed, user_col, USER_INDEX)
-    indexed = reliable_checkpoint(fixed.join(index, user_col, "inner"))
-    return indexed, index
-
-
-def block_count(indexed: DataFrame) -> int:
-    """ALS user and item blocks for a rating table, from its size and the cluster's parallelism."""
-    rows = indexed.count()
-    parallelism = indexed.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(parallelism, -(-rows // RATINGS_PER_BLOCK)))
+    index = reliable_checkpoint(dense_index(fixed, user_col, USER_INDEX))
+    return reliable_checkpoint(fixed.join(index, user_col, "inner")), index
 
 
 def als(
@@ -69,8 +56,8 @@ def als(
     reg_param: float,
     alpha: float,
     seed: int = 42,
-    blocks: int = 10,
 ) -> ALS:
+    blocks = int(SparkSession.active().conf.get(BLOCKS_SETTING, str(BLOCKS)))
     return ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
@@ -97,8 +84,8 @@ def fit_recommender(
     seed: int = 42,
 ) -> Recommender:
     indexed, index = index_ratings(ratings)
-    model = als(item_col, rank, max_iter, reg_param, alpha, seed, block_count(indexed)).fit(indexed)
-    return Recommender(model, index, item_col)
+    model = als(item_col, rank, max_iter, reg_param, alpha, seed).fit(indexed)
+    return Recommender(model, index, item_col, indexed)
 
 
 def top_items(rec: Recommender, k: int = 10) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import labels as L
 from tagloom.functions.rules import first_match, upper_ladder
 from tagloom.functions.times import epoch_seconds, utc_date
+from tagloom.operators.ids import reliable_checkpoint
 
 
 def page_type(url: Column) -> Column:
@@ -134,18 +135,25 @@ def login_frequency_top_url(logs: DataFrame) -> DataFrame:
     return top_login_page(login_page_use(logs))
 
 
-def compact_hits(logs: DataFrame) -> DataFrame:
-    """Each known visitor's hit once, reduced to what the visitor tags need.
+def visits(logs: DataFrame) -> DataFrame:
+    """Each visitor's hits per UTC day and login page, all that the visitor tags need.
 
-    (user_id, log_id, log_time, login_url, page_type): the URL is kept only
-    for login pages, and the page type replaces it otherwise.
+    (user_id, log_date, login_url, hits, first_second, last_second, pages):
+    ``login_url`` is null for hits on other pages, and ``pages`` has a bit per
+    page type seen, in the order of ``PAGE_TYPES``.
     """
-    url = F.col("loc_url")
-    return visitor_hits(
+    url, kind, sec = F.col("loc_url"), F.col("page_type"), epoch_seconds(F.col("log_time"))
+    hits = visitor_hits(
         logs,
         "log_time",
         F.when(url.endswith(L.LOGIN_PAGE_SUFFIX), url).alias("login_url"),
-        page_type(url).alias("page_type"),
+        first_match(url, [(1 << i, rule) for i, (_, rule) in enumerate(L.PAGE_TYPES)]).alias("page_type"),
+    )
+    return hits.groupBy("user_id", utc_date(F.col("log_time")).alias("log_date"), "login_url").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.min(sec).alias("first_second"),
+        F.max(sec).alias("last_second"),
+        F.bit_or(F.coalesce(kind, F.lit(0))).alias("pages"),
     )
 
 
@@ -158,9 +166,14 @@ def latest_day_band(duration_code: Column, log_date: Column) -> Column:
     return F.max(F.unix_date(log_date).cast("long") * 8 + duration_code) % 8
 
 
-def weblog_tags_from_hits(hits: DataFrame) -> DataFrame:
-    """All visitor tags from compact hits (see ``compact_hits``)."""
-    days = visitor_days(hits)
+def weblog_tags_from_visits(seen: DataFrame) -> DataFrame:
+    """All visitor tags from the table that ``visits`` makes."""
+    days = seen.groupBy("user_id", "log_date").agg(
+        F.sum("hits").alias("hits"),
+        F.min("first_second").alias("first_second"),
+        F.max("last_second").alias("last_second"),
+        F.bit_or("pages").alias("pages"),
+    )
     minutes = (F.col("last_second") - F.col("first_second")) / F.lit(60.0) / F.col("hits")
     codes = list(range(len(L.BROWSE_DURATION) + 1))
     code = upper_ladder(minutes, [(b, c) for (b, _), c in zip(L.BROWSE_DURATION, codes)], codes[-1])
@@ -169,44 +182,35 @@ def weblog_tags_from_hits(hits: DataFrame) -> DataFrame:
         F.min("log_date").alias("first_day"),
         F.max("log_date").alias("last_day"),
         latest_day_band(code, F.col("log_date")).alias("duration_code"),
+        F.bit_or("pages").alias("pages"),
     )
     names = [label for _, label in L.BROWSE_DURATION] + [L.BROWSE_DURATION_OTHER]
+    types = sorted((label, 1 << i) for i, (label, _) in enumerate(L.PAGE_TYPES))
+    pages = F.array_compact(F.array(*[F.when(F.col("pages").bitwiseAND(F.lit(bit)) != 0, F.lit(t)) for t, bit in types]))
     visitors = per_user.select(
         "user_id",
         browse_frequency_band(F.col("hits"), F.datediff("last_day", "first_day")).alias("browse_frequency"),
+        F.when(F.col("pages") != 0, pages).alias("browse_pages"),
         F.element_at(F.array(*[F.lit(n) for n in names]), F.col("duration_code").cast("int") + 1).alias("browse_duration"),
     )
-    day = utc_date(F.col("log_time"))
     use = (
-        hits.where(F.col("login_url").isNotNull())
+        seen.where(F.col("login_url").isNotNull())
         .groupBy("user_id", F.col("login_url").alias("url"))
-        .agg(F.count(F.lit(1)).alias("hits"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .agg(F.sum("hits").alias("hits"), F.min("log_date").alias("first_day"), F.max("log_date").alias("last_day"))
     )
     login = top_login_page(use).select("user_id", F.col("url").alias("login_url"), F.col("band").alias("login_frequency"))
-    pages = (
-        hits.where(F.col("page_type").isNotNull())
-        .select("user_id", "page_type")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.array_sort(F.collect_list("page_type")).alias("browse_pages"))
-    )
-    return (
-        visitors.join(pages, "user_id", "left")
-        .join(login, "user_id", "left")
-        .select("user_id", "browse_frequency", "browse_pages", "browse_duration", "login_url", "login_frequency")
+    return visitors.join(login, "user_id", "left").select(
+        "user_id", "browse_frequency", "browse_pages", "browse_duration", "login_url", "login_frequency"
     )
 
 
 def weblog_tags(logs: DataFrame) -> DataFrame:
     """All visitor tags in one job: frequency, page list, latest duration, top login page.
 
-    Visit rate and the latest day's duration come from one per-day
-    aggregate.  Catalyst pushes each branch's filter below the
-    de-duplication, so the login and page branches shuffle only login hits
-    and (visitor, page type) pairs; a caller that must scan the log once
-    persists ``compact_hits`` and calls ``weblog_tags_from_hits``.
+    The log is scanned once.  What it comes down to, a row per visitor, day and
+    login page, is checkpointed, as the tags group it in two ways.
     """
-    return weblog_tags_from_hits(compact_hits(logs))
+    return weblog_tags_from_visits(reliable_checkpoint(visits(logs)))
 
 
 def product_id_of_url(url: Column) -> Column:

@@ -69,9 +69,8 @@ def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's top ten minus categories already bought, as ranked text."""
-    ratings = _category_ratings(spark, data_dir)
-    rec = fit_category_model(ratings)
-    return recommend.unseen_recommendations(recommend.top_items(rec, TOP_K), ratings)
+    rec = fit_category_model(_category_ratings(spark, data_dir))
+    return recommend.unseen_recommendations(recommend.top_items(rec, TOP_K), rec.ratings)
 
 
 # -- product recommendations ------------------------------------------------------------------
@@ -94,7 +93,7 @@ def evaluate_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     in_train = F.pmod(F.xxhash64("user_id", "category_id", F.lit(seed)), F.lit(100)) < 80
     train, test = indexed.where(in_train), indexed.where(~in_train)
     params = dict(CATEGORY_ALS, alpha=EVALUATION_ALPHA)
-    model = recommend.als("category_id", **params, blocks=recommend.block_count(indexed)).fit(train)
+    model = recommend.als("category_id", **params).fit(train)
     rows = []
     for name, part in (("train", train), ("test", test)):
         # One row of metrics per split.
@@ -131,9 +130,7 @@ def als_tune(
     if parallelism is None:
         parallelism = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
     indexed, _ = recommend.index_ratings(_category_ratings(spark, data_dir))
-    estimator = recommend.als(
-        "category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA, blocks=recommend.block_count(indexed)
-    )
+    estimator = recommend.als("category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA)
     maps = (
         ParamGridBuilder()
         .addGrid(estimator.rank, grid["rank"])
@@ -166,13 +163,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     newest, so a second save supersedes the first.
     """
     store = Store(spark)
-    ratings = _category_ratings(spark, data_dir)
-    rec = fit_category_model(ratings)
+    rec = fit_category_model(_category_ratings(spark, data_dir))
     path = save_recommender(store, rec, "category_als", data_dir)
     loaded = load_recommender(store, "category_als", data_dir, path)
-    indexed = with_model_ids(ratings, rec)
-    fitted = recommend.predict(rec.model, indexed, keep_unscored=True).withColumnRenamed("prediction", "fitted")
-    reloaded_rows = with_model_ids(fitted.drop(recommend.USER_INDEX), loaded)
+    fitted = recommend.predict(rec.model, rec.ratings, keep_unscored=True).withColumnRenamed("prediction", "fitted")
+    reloaded_rows = fitted.drop(recommend.USER_INDEX).join(loaded.user_index, "user_id")
     both = recommend.predict(loaded.model, reloaded_rows, keep_unscored=True)
     nan_to_null = lambda c: F.when(~F.isnan(c), c)
     return both.select(
@@ -183,19 +178,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_model_ids(rows: DataFrame, rec: recommend.Recommender) -> DataFrame:
-    """Rows keyed by account ``user_id`` with the model's 32-bit user id added."""
-    if rec.user_index is None:
-        return rows.withColumn(recommend.USER_INDEX, F.col("user_id").cast("int"))
-    return rows.join(rec.user_index, "user_id", "inner")
-
-
 def save_recommender(store: Store, rec: recommend.Recommender, name: str, data_dir: str) -> str:
-    """Save the model (and its user index, if any) as a new committed version."""
+    """Save the model and its user index as a new committed version."""
     path = store.new_version_path("models", name, path_key(data_dir))
     rec.model.write().save(f"{path}/model")
-    if rec.user_index is not None:
-        rec.user_index.write.parquet(f"{path}/user_index")
+    rec.user_index.write.parquet(f"{path}/user_index")
     store.mark_committed(path)
     return path
 
@@ -205,8 +192,7 @@ def load_recommender(store: Store, name: str, data_dir: str, path: str | None =
     if path is None:
         raise FileNotFoundError(f"no saved model {name!r}")
     model = ALSModel.load(f"{path}/model")
-    index = store.read(f"{path}/user_index") if store.exists(f"{path}/user_index") else None
-    return recommend.Recommender(model, index, model.getItemCol())
+    return recommend.Recommender(model, store.read(f"{path}/user_index"), model.getItemCol())
 
 
 # -- jobs that store their result -------------------------------------------------------------
@@ -216,10 +202,9 @@ def featured_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is replaced whole, so buyers left with no category are not in it.
     """
     store = Store(spark)
-    ratings = _category_ratings(spark, data_dir)
-    rec = fit_category_model(ratings)
+    rec = fit_category_model(_category_ratings(spark, data_dir))
     save_recommender(store, rec, "category_als", data_dir)
-    featured = recommend.unseen_recommendations(recommend.top_items(rec, TOP_K), ratings).select(
+    featured = recommend.unseen_recommendations(recommend.top_items(rec, TOP_K), rec.ratings).select(
         "user_id", F.col("categories").alias("cate_featured")
     )
     path = store.write(featured, "profile_fields", "cate_featured", path_key(data_dir))

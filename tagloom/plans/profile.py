@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.times import utc_midnight, utc_text
 from tagloom.operators import attributes, merge, orders, rfm, segments, weblogs
+from tagloom.operators.ids import reliable_checkpoint
 from tagloom.plans import mining
 from tagloom.plans.reports import store_segments
 from tagloom.plans.settings import as_of as run_as_of
@@ -95,18 +96,19 @@ def commit_refresh(
 
     ``committed_path`` names a group table already committed, whose ``rows``
     are then merged without writing them again.  Without ``publish`` the merged
-    profile is returned but not written.
+    profile is returned but not written.  The commit is refused if another job
+    has published a profile since this one read the current one.
     """
     store = Store(spark)
     key = path_key(data_dir)
     group_path = committed_path or store.write(rows, "groups", group_name, key)
     group = rows if committed_path else store.read(group_path)
-    merged = merge.upsert(
-        current_profile(spark, data_dir, profile), group, "user_id", "updated_at", utc_midnight(as_of)
-    )
+    base = store.latest("profile", key)
+    current = current_profile(spark, data_dir, base if profile is None else profile)
+    merged = merge.upsert(current, group, "user_id", "updated_at", utc_midnight(as_of))
     if not publish:
         return Refresh(group, group_path, merged, None)
-    profile_path = store.write(merged, "profile", key)
+    profile_path = store.replace(merged, base, "profile", key)
     return Refresh(group, group_path, store.read(profile_path), profile_path)
 
 
@@ -222,43 +224,22 @@ def weekly_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, profi
 
 
 # -- the daily group ----------------------------------------------------------------------------
-def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, DataFrame, list]:
-    """The daily group's wide rows plus segment attributes, one scan per source table.
-
-    Orders feed both the buyer aggregate and the purchase join, and order
-    lines feed purchases and category ratings, and compact de-duplicated
-    hits feed every visitor tag, so these pruned projections are persisted
-    for the duration of the job.  Returns the wide rows, the
-    category ratings (for model evaluation) and the persisted frames.
+def daily_rows(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    """The daily group's wide rows plus segment attributes.
+
+    The order measures (a row per buyer) and the visits (a row per visitor, day
+    and login page) feed several tags each and are checkpointed; no source
+    table is held in memory or on the executors' disks.
     """
-    users = src.users(spark, data_dir)
-    order_rows = (
-        src.orders(spark, data_dir)
-        .where(F.col("member_id").isNotNull())
-        .select("member_id", "order_sn", "relation_order_sn", "order_amount", "finish_time", "payment_code")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    line_rows = (
-        src.order_goods(spark, data_dir)
-        .where(F.col("c_order_sn").isNotNull())
-        .select("c_order_sn", "product_name", "cate_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    summary = orders.buyer_summary(order_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    users, order_rows = src.users(spark, data_dir), src.orders(spark, data_dir)
+    summary = reliable_checkpoint(orders.buyer_summary(order_rows))
     buyer_tags = orders.order_tags_from_summary(summary, as_of).drop("n", "consumption_cycle")
     scores = rfm.rfm_scores(rfm.rfm_from_summary(summary, as_of))
     tiers = rfm.assign_tiers(scores, rfm.fit_spending_power(scores)).select(
         "user_id", F.col("tier").alias("spending_power")
     )
-    purchases = orders.purchased_lines(order_rows, line_rows)
-    goods = (
-        purchases.where(F.col("product_name").isNotNull())
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.array_sort(F.collect_list("product_name")).alias("goods_bought"))
-    )
-    hits = weblogs.compact_hits(src.web_logs(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    visitors = weblogs.weblog_tags_from_hits(hits).drop("login_url")
+    goods = orders.goods_bought_profile(users, order_rows, src.order_goods(spark, data_dir))
+    visitors = weblogs.weblog_tags(src.web_logs(spark, data_dir)).drop("login_url")
     # One projection of the accounts: daily fields plus what the segments need.
     account_side = users.select(
         "user_id",
@@ -279,54 +260,34 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Da
         attributes.political_status(F.col("political_face")).alias("political_status"),
         attributes.age_group(F.col("birthday")).alias("age_group"),
         attributes.zodiac(F.col("birthday")).alias("zodiac"),
-        F.lit(True).alias("_account"),
     )
     # Full outer joins on the key: a row for every account, buyer and visitor.
-    wide = (
+    return (
         account_side.join(buyer_tags, "user_id", "full")
         .join(tiers, "user_id", "full")
         .join(goods, "user_id", "full")
         .join(visitors, "user_id", "full")
     )
-    # Purchases count only for existing accounts, as in the goods-bought tag.
-    wide = wide.withColumn("goods_bought", F.when(F.col("_account"), F.col("goods_bought"))).drop("_account")
-    ratings = (
-        order_rows.where(F.col("relation_order_sn").isNotNull())
-        .select(F.col("member_id").alias("user_id"), "relation_order_sn")
-        .join(
-            line_rows.where(F.col("cate_id").isNotNull()).select("c_order_sn", F.col("cate_id").alias("category_id")),
-            F.col("relation_order_sn") == F.col("c_order_sn"),
-        )
-        .groupBy("user_id", "category_id")
-        .agg(F.count(F.lit(1)).alias("rating"))
-    )
-    return wide, ratings, [order_rows, line_rows, summary, hits]
 
 
 def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None, publish: bool = True) -> Refresh:
     day = run_as_of(spark, as_of)
     store = Store(spark)
     key = path_key(data_dir)
-    wide, ratings, persisted = daily_rows(spark, data_dir, day)
-    try:
-        wide_path = store.write(wide, "groups", "daily", key)
-        wide_rows = store.read(wide_path)
-        store_segments(
-            store,
-            key,
-            {
-                "high_spend_men": segments.high_spend_men_of(wide_rows),
-                "frequent_leo_women": segments.frequent_leo_women_of(wide_rows),
-            },
-        )
-        store.write(mining.evaluate_ratings(ratings), "metrics", "als_evaluate", key)
-        # The profile comes last: a failure before leaves the previous one current.
-        return commit_refresh(
-            spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile, wide_path, publish
-        )
-    finally:
-        for df in persisted:
-            df.unpersist()
+    wide_path = store.write(daily_rows(spark, data_dir, day), "groups", "daily", key)
+    wide_rows = store.read(wide_path)
+    store_segments(
+        store,
+        key,
+        {
+            "high_spend_men": segments.high_spend_men_of(wide_rows),
+            "frequent_leo_women": segments.frequent_leo_women_of(wide_rows),
+        },
+    )
+    ratings = orders.category_ratings(src.orders(spark, data_dir), src.order_goods(spark, data_dir))
+    store.write(mining.evaluate_ratings(ratings), "metrics", "als_evaluate", key)
+    # The profile comes last: a failure before leaves the previous one current.
+    return commit_refresh(spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile, wide_path, publish)
 
 
 def daily_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> DataFrame:
@@ -343,7 +304,7 @@ def _store_field(spark: SparkSession, data_dir: str, rows: DataFrame, column: st
         updates = rows.unionByName(former.withColumn(column, F.lit(None).cast("string")))
     else:
         updates = rows
-    commit_refresh(spark, data_dir, column, updates, run_as_of(spark, None), current)
+    commit_refresh(spark, data_dir, column, updates, run_as_of(spark, None))
     return rows
 
 

@@ -37,8 +37,7 @@ BUYER_TAGS = {
 def tag_distribution(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Accounts per label for the fourteen reported tags (visitor-days for browse duration).
 
-    Account tags come from one projection, buyer tags from the numeric buyer
-    aggregate plus the payment-code counts (two pruned scans of the orders),
+    Account tags come from one projection, buyer tags from one scan of the orders,
     and visitor tags from one de-duplicated pass over the hits.
     """
     day = run_as_of(spark, as_of)

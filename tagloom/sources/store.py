@@ -5,7 +5,8 @@ folder and becomes visible only once Spark's commit marker (``_SUCCESS``) is
 there.  Readers take the newest committed version.  A job that fails half
 way therefore leaves the previous version current, a rerun replaces the
 table whole, and no job ever writes over the folder it is reading.  Old
-versions are left in place for the operator's retention policy.
+versions are left in place for the operator's retention policy, but for
+those that the run that wrote them discards itself.
 
 The root is the session setting ``tagloom.store.dir`` or, when that is unset,
 a ``tagloom`` folder inside the cluster's shared ``spark.checkpoint.dir``.
@@ -60,6 +61,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
+        self._written: set[str] = set()
 
     # -- file system -------------------------------------------------------------------------
     def _fs(self, path: str):
@@ -105,6 +107,30 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a version that this object wrote, and its table's folder if that was all in it."""
+        if path not in self._written:
+            raise ValueError(f"not written here: {path}")
+        version, fs = self._fs(path)
+        fs.delete(version, True)
+        self._written.remove(path)
+        if not fs.listStatus(version.getParent()):
+            fs.delete(version.getParent(), False)
+
+    def replace(self, df: DataFrame, base: str | None, *name: str) -> str:
+        """Write the successor of version ``base`` (None: the first version); fails if ``base`` is no longer the latest.
+
+        The check comes after the write and right before the commit, so of two
+        jobs that started from the same version the slower one fails.
+        """
+        path = self.new_version_path(*name)
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        if self.latest(*name) != base:
+            raise RuntimeError(f"table {'/'.join(name)} has changed since it was read; run the job again")
+        self.mark_committed(path)
         return path
 
     def mark_committed(self, path: str) -> None:

@@ -17,12 +17,15 @@ arrived (``availableNow``) and returns the result table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
 from tagloom.functions.times import epoch_seconds, utc_date
 from tagloom.operators import orders, weblogs
+from tagloom.plans.profile import commit_refresh
 from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources.store import Store, path_key
 from tagloom.streaming.source import read_stream
@@ -30,7 +33,7 @@ from tagloom.streaming.source import read_stream
 COMPACT_EVERY = 16
 _BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "6"
+STATE_VERSION = "7"
 
 
 class StreamJob:
@@ -52,23 +55,27 @@ class StreamJob:
         self.compact_every = compact_every
         self.base = ("streams", name, f"{path_key(data_dir)}-s{STATE_VERSION}")
         self.checkpoint = self.store.table_dir(*self.base, "checkpoint")
-
-    def _numbered(self, part: str) -> list[tuple[int, str]]:
-        """(number, committed version path) of each ``part/<name>=<number>`` folder, ascending."""
-        out = []
-        for child in self.store._children(self.store.table_dir(*self.base, part)):
+        # Versions written by this object: those that the latest base replaced, and those in use.
+        self._replaced: list[str] = []
+        self._current: list[str] = []
+
+    def _numbered(self, part: str, after: int = -1) -> Iterator[tuple[int, str]]:
+        """(number, committed version path) of each ``part/<name>=<number>`` folder above ``after``, highest first.
+
+        Folders up to ``after`` and those a caller does not get to are listed by name but not opened.
+        """
+        names = [c for c in self.store._children(self.store.table_dir(*self.base, part)) if "=" in c]
+        for number, child in sorted(((int(c.split("=", 1)[1]), c) for c in names), reverse=True):
+            if number <= after:
+                return
             version = self.store.latest(*self.base, part, child)
-            if "=" in child and version is not None:
-                out.append((int(child.split("=", 1)[1]), version))
-        return sorted(out)
+            if version is not None:
+                yield number, version
 
     def _rows(self) -> DataFrame | None:
-        bases = self._numbered("base")
-        upto, parts = -1, []
-        if bases:
-            upto, path = bases[-1]
-            parts.append(self.store.read(path))
-        changes = [path for batch, path in self._numbered("changes") if batch > upto]
+        upto, path = next(self._numbered("base"), (-1, None))
+        parts = [self.store.read(path)] if path else []
+        changes = [path for _, path in self._numbered("changes", upto)]
         if changes:
             parts.append(self.spark.read.parquet(*changes))
         if not parts:
@@ -82,12 +89,21 @@ class StreamJob:
         return None if rows is None else rows.drop(_BATCH)
 
     def compact(self, upto: int) -> None:
+        """Write the result as a new base, and remove what this run wrote and the base before already replaced.
+
+        What the new base replaces stays until the next one, for readers that have just begun.
+        """
         rows = self._rows()
-        if rows is not None:
-            self.store.write(rows, *self.base, "base", f"upto={upto:012d}")
+        if rows is None:
+            return
+        path = self.store.write(rows, *self.base, "base", f"upto={upto:012d}")
+        for old in self._replaced:
+            self.store.discard(old)
+        self._replaced, self._current = self._current, [path]
 
     def _merge_batch(self, changed: DataFrame, batch_id: int) -> None:
-        self.store.write(changed.withColumn(_BATCH, F.lit(batch_id)), *self.base, "changes", f"batch={batch_id:012d}")
+        rows = changed.withColumn(_BATCH, F.lit(batch_id))
+        self._current.append(self.store.write(rows, *self.base, "changes", f"batch={batch_id:012d}"))
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -242,11 +258,12 @@ def stream_browse_frequency(
 
 
 def stream_order_tags(spark: SparkSession, data_dir: str, as_of=None, max_files: int | None = None) -> DataFrame:
-    """Order tags of every buyer, kept current as order records arrive.
+    """Order tags of every buyer, kept current as order records arrive, and merged into the stored profile.
 
-    The result table is the order part of the profile: each micro-batch
-    upserts the buyers whose orders changed.  Bands that depend on the date
-    are derived from the stored measures at read time, for ``as_of``.
+    Each micro-batch updates the measures of the buyers whose orders changed.
+    Bands that depend on the date are derived from the stored measures, for
+    ``as_of``.  The merge into the profile covers all buyers, so a run that
+    stopped before it is made good by the next one.
     """
     day = run_as_of(spark, as_of)
     job = StreamJob(spark, data_dir, "shop_orders", ["user_id"])
@@ -258,4 +275,6 @@ def stream_order_tags(spark: SparkSession, data_dir: str, as_of=None, max_files:
             "user_id bigint, avg_order_amount string, max_order_amount string, payment_code string, "
             "consumption_cycle string, n bigint",
         )
-    return orders.order_tags_from_summary(found, day)
+    tags = orders.order_tags_from_summary(found, day)
+    commit_refresh(spark, data_dir, "stream_order_tags", tags.drop("n"), day)
+    return tags

@@ -39,6 +39,15 @@ def test_first_upsert_needs_no_profile(spark, shop):
     assert made.count() == spark.read.parquet(f"{shop}/shop_users.parquet").count()
 
 
+def test_stale_base_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    first = store.replace(spark.range(1), None, "t")
+    second = store.replace(spark.range(2), first, "t")
+    with pytest.raises(RuntimeError, match="changed since"):
+        store.replace(spark.range(3), first, "t")
+    assert store.latest("t") == second
+
+
 def test_failed_evaluation_leaves_the_profile(spark, shop, monkeypatch):
     profile.half_yearly_profile_refresh(spark, shop)
     before = Store(spark).latest("profile", path_key(shop))

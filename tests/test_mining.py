@@ -33,9 +33,9 @@ def test_spending_power_laws(spark, sf001):
 
 def test_dense_index_is_distinct_and_dense(spark):
     keys = spark.createDataFrame([(2**40 + i,) for i in range(500)] + [(None,), (2**40,)], "k bigint")
-    index = ids.dense_index(keys.repartition(7), "k", "ix").collect()
-    assert len(index) == 500
-    assert sorted(r.ix for r in index) == list(range(500))
+    for parts in (1, 7):
+        index = ids.dense_index(keys.repartition(parts), "k", "ix").collect()
+        assert sorted((r.ix, r.k) for r in index) == [(i, 2**40 + i) for i in range(500)]
 
 
 @pytest.fixture(scope="module")

@@ -34,9 +34,10 @@ def test_single_tag_reads_only_its_columns(spark, sf001):
 
 def test_order_tags_aggregate_orders_with_hash_aggregates_and_prune(spark, sf001):
     p = plan(tags.order_tags(spark, sf001))
-    # Numeric measures, (buyer, code) pre-counts and the per-buyer pick: three shuffles, and
-    # no object-hash (sort-fallback) aggregate over the order rows themselves.
-    assert nodes(p, "Exchange") == 3
+    # One scan, reduced per (buyer, code) and then per buyer, and no object-hash
+    # (sort-fallback) aggregate over the order rows themselves.
+    assert nodes(p, "Scan parquet") == 1
+    assert nodes(p, "Exchange") == 2
     assert nodes(p, "ObjectHashAggregate") == 0
     for read in p.split("ReadSchema:")[1:]:
         assert "order_id" not in read.splitlines()[0]
@@ -74,7 +75,7 @@ def test_shuffles_on_account_keys_are_pre_aggregated(spark, sf001, job):
     assert checked >= 1
 
 
-def test_distribution_reads_accounts_and_hits_once(spark, sf001):
+def test_distribution_reads_every_source_once(spark, sf001):
     df = reports.tag_distribution(spark, sf001)
     df.collect()
     # After execution the adaptive plan is final and shows reused shuffles as ReusedExchange;
@@ -83,11 +84,8 @@ def test_distribution_reads_accounts_and_hits_once(spark, sf001):
     final = text.split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
     scans = [line for line in final.splitlines() if "FileScan" in line]
-    for table in ("shop_users", "web_logs"):
+    for table in ("shop_users", "shop_orders", "web_logs"):
         assert sum(f"{table}.parquet" in line for line in scans) == 1, table
-    # Orders: one pruned scan for the numeric measures, one for the payment-code counts;
-    # cheaper at scale than one sort-based aggregate over every order.
-    assert sum("shop_orders.parquet" in line for line in scans) == 2
 
 
 def test_segment_gender_rule_reaches_the_scan(spark, sf001):

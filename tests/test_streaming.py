@@ -9,6 +9,7 @@ import pytest
 from tagloom.operators import orders, weblogs
 from tagloom.plans import ingest
 from tagloom.sources.schemas import SHOP_ORDERS, WEB_LOGS
+from tagloom.sources.store import Store, path_key
 from tagloom.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -98,6 +99,9 @@ def test_order_tags_stream_equals_batch(spark):
     got = as_set(jobs.stream_order_tags(spark, folder, "2024-07-01"))
     expected = as_set(orders.order_tags(spark.createDataFrame(first + second, SHOP_ORDERS), "2024-07-01"))
     assert got == expected
+    stored = Store(spark).read_latest("profile", path_key(folder))
+    columns = ["user_id", "avg_order_amount", "payment_code", "consumption_cycle"]
+    assert as_set(stored.select(columns)) == as_set(orders.order_tags(spark.createDataFrame(first + second, SHOP_ORDERS), "2024-07-01").select(columns))
 
 
 def test_compaction_keeps_the_newest_row_per_key(spark):
@@ -105,10 +109,20 @@ def test_compaction_keeps_the_newest_row_per_key(spark):
     job = jobs.StreamJob(spark, folder, "compaction_check", ["k"], compact_every=2)
     for batch, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 22), (3, 33)], [(4, 40)]]):
         job._merge_batch(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
-    assert len(job._numbered("base")) == 2
+    assert len(list(job._numbered("base"))) == 2
     assert as_set(job.result()) == {(1, 11), (2, 22), (3, 33), (4, 40)}
 
 
+def test_replaced_folders_are_removed(spark):
+    job = jobs.StreamJob(spark, tempfile.mkdtemp(prefix="tagloom-bounded-"), "bounded_check", ["k"], compact_every=2)
+    folders = []
+    for batch in range(12):
+        job._merge_batch(spark.createDataFrame([(batch % 3, batch)], "k bigint, v bigint"), batch)
+        folders.append(sum(len(job.store._children(job.store.table_dir(*job.base, part))) for part in ("base", "changes")))
+    assert max(folders) <= 7
+    assert as_set(job.result()) == {(0, 9), (1, 10), (2, 11)}
+
+
 # Third arrival: more hits, some up to three days behind the newest hit seen so far.
 THIRD = [
     (13, 1, "/product/5.html", t(9)),
