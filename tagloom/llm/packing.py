@@ -11,7 +11,10 @@ piece of a length takes the k-th place planned for that length.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +41,14 @@ def plan_packs(histogram: dict[int, int], size: int) -> list[tuple[int, list[int
     return [pack for packs in room.values() for pack in packs]
 
 
-def _places(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int, int]]:
-    """Per place in a pattern: length, first and last rank that take it, first sequence, offset."""
+def _places(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, int]]:
+    """Per place in a pattern: length, first rank that takes it, first sequence, offset."""
     taken: dict[int, int] = defaultdict(int)
     places, sequence = [], 0
     for count, pattern in patterns:
         offset = 0
         for length in pattern:
-            places.append((length, taken[length], taken[length] + count - 1, sequence, offset))
+            places.append((length, taken[length], sequence, offset))
             taken[length] += count
             offset += length
         sequence += count
@@ -59,28 +62,23 @@ def pack(pieces: DataFrame, size: int, length: str = "length") -> DataFrame:
     sequence is longer than ``size`` and offsets leave no gap.  An empty table gives
     an empty one.
     """
-    spark = pieces.sparkSession
     pieces = reliable_checkpoint(pieces).withColumn("_row", F.monotonically_increasing_id())
     histogram = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}  # at most one row per length
-    places = spark.createDataFrame(
-        _places(plan_packs(histogram, size)),
-        "_length int, _from bigint, _to bigint, _sequence bigint, offset bigint",
-    )
-    starts, before = [], 0
-    for n in sorted(histogram):
-        starts.append((n, before))
-        before += histogram[n]
-    starts = spark.createDataFrame(starts, "_length int, _before bigint")
-    numbered = with_position(pieces.select("_row", F.col(length).cast("int").alias("_length")), F.col("_length"), F.col("_row"))
-    rank = F.col("position") - F.col("_before")
-    placed = (
-        numbered.join(F.broadcast(starts), "_length")
-        .withColumn("_rank", rank)
-        .join(F.broadcast(places), "_length")
-        .where(F.col("_rank").between(F.col("_from"), F.col("_to")))
-        .select("_row", (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset")
-    )
-    return pieces.join(placed, "_row").drop("_row")
+    # The pieces in order of length, and in the same order where each place's run of pieces begins.
+    numbered = with_position(pieces.select("_row", F.col(length).alias("_length")), F.col("_length"), F.col("_row"))
+    lengths = sorted(histogram)
+    before = dict(zip(lengths, accumulate([0, *[histogram[n] for n in lengths]])))
+    places = sorted((before[n] + rank, sequence, offset) for n, rank, sequence, offset in _places(plan_packs(histogram, size)))
+    shared = pieces.sparkSession.sparkContext.broadcast(np.array(places, np.int64).reshape(-1, 3).T)
+
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(position: pd.Series) -> pd.DataFrame:
+        starts, sequences, offsets = shared.value
+        at = np.searchsorted(starts, position, "right") - 1
+        return pd.DataFrame({"sequence_id": sequences[at] + position.to_numpy() - starts[at], "offset": offsets[at]})
+
+    placed = numbered.select("_row", place("position").alias("_place"))
+    return pieces.join(placed.select("_row", "_place.*"), "_row").drop("_row")
 
 
 def token_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, size: int) -> DataFrame:
