@@ -7,15 +7,16 @@ further left.  The longest such chain in the merge list bounds that reach.
 Tokens that end further back than this *lookahead* are final, are emitted at
 once and forgotten, so memory stays constant however long a word is.
 
-Words repeat, so each task remembers the tokens of recent words, up to a
-fixed number of them.  The new words of a batch of texts are merged side by
-side in numpy; a word too long for that goes through the transducer alone.
+The parts that words are cut into repeat, so each task remembers the tokens of
+recent ones, up to a fixed number.  The new ones of a group of texts are merged
+side by side in numpy; one too long for that goes through the transducer alone.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -23,22 +24,24 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from tagloom.llm.rows import TEXT_AT_ONCE, map_texts
+from tagloom.llm.rows import map_texts
 
-#: Words whose tokens a task remembers.
-REMEMBERED_WORDS = 600_000
+#: Parts of words whose tokens a task remembers.
+REMEMBERED_PARTS = 600_000
 #: Symbols read at a time within one word.
 BLOCK = 256
-#: Words encoded at a time within one text.
-WORDS_AT_ONCE = 50_000
+#: Bytes of text that are cut into parts before their tokens are looked up.
+SPLIT_AT_ONCE = 2_000_000
+#: Tokens turned back into text at a time.
+TOKENS_AT_ONCE = 50_000
 _NEVER = 1 << 40
 #: Longest part of a word, in bytes, that is merged together with others.
 SHORT = 48
 #: Characters from here on are left to the tokenizer library's own tables, which are of another Unicode version.
-_RARE = "\u0530"
-#: White space as the vocabulary file's patterns know it; ``str.split`` also splits at these four.
+_RARE = 0x530
+_HAS_RARE = re.compile(f"[^\x00-{chr(_RARE - 1)}]")
+#: White space as the vocabulary file's patterns know it.
 _SPACE = regex.compile(r"\p{White_Space}+")
-_NOT_SPACE = regex.compile("[\x1c-\x1f]")
 
 
 def byte_alphabet() -> list[str]:
@@ -48,6 +51,18 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def _word_pattern(pattern: str) -> re.Pattern | regex.Pattern:
+    """The pattern with its character classes spelled out for characters before ``_RARE``, which matches faster."""
+    if "\\" in re.sub(r"\[[^\]]*\]", "", pattern):
+        return regex.compile(pattern)  # a class outside of brackets
+    letters = sorted({c for i in range(_RARE) for c in chr(i) + chr(i).lower()})
+
+    def spell(found: re.Match) -> str:
+        return "".join(re.escape(c) for c in letters if regex.match(found.group(), c))
+
+    return re.compile(re.sub(r"\\p\{\w+\}|\\s", spell, pattern))
+
+
 class Merges:
     """The merge list of a vocabulary file, as token ids, with its sufficient lookahead."""
 
@@ -57,7 +72,7 @@ class Merges:
         self.ids: dict[str, int] = dict(model["vocab"])
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words = _word_pattern(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ", 1)) for m in model["merges"]]
         self.rank: dict[tuple[int, int], int] = {}
         self.merged: list[int] = []
@@ -203,86 +218,70 @@ def _longest_reach(pairs: list[tuple[str, str]]) -> int:
 
 
 class TextEncoder(dict):
-    """Token ids of white-space separated words, as little-endian 32-bit numbers."""
+    """Token ids, as little-endian 32-bit numbers, of the parts that texts are cut into."""
 
-    def __init__(self, vocabulary: str, remembered: int = REMEMBERED_WORDS):
+    def __init__(self, vocabulary: str, remembered: int = REMEMBERED_PARTS):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.merges, self.remembered = Merges(vocabulary), remembered
-        self.parts: dict[str, bytes] = {}
+        self.rare: dict[str, list[str]] = {}
         self.library = Tokenizer.from_str(vocabulary)
         self.byte_of = {c: b for b, c in enumerate(byte_alphabet())}
         marks = sorted(self.merges.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
 
-    def split(self, word: str) -> list[str | int]:
-        """The parts of a word that are merged separately, normalised; ids of special tokens as they are."""
-        if self.specials and "<" in word and len(found := self.specials.split(word)) > 1:
+    def split(self, text: str) -> list[str | int]:
+        """The parts of a text that are merged separately, normalised; ids of special tokens as they are."""
+        if self.specials and "<" in text and len(found := self.specials.split(text)) > 1:
             special = self.merges.special
             return [p for x in found for p in ([special[x]] if x in special else self.split(x))]
-        if not word.isascii():
-            if max(word) >= _RARE:
-                text = self.library.normalizer.normalize_str(word)
-                of = self.byte_of
-                return [bytes(map(of.__getitem__, p)).decode() for p, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+            if _HAS_RARE.search(text):
+                words = _SPACE.split(text)
+                return [p for w in words for p in (self._split_rare(w) if _HAS_RARE.search(w) else self.split(w))]
             # Lower-case letter by letter: a capital sigma that ends a word has no form of its own here.
-            word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
-        word = word.lower()
-        return [word] if word.isalpha() else self.merges.words.findall(word)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not yet remembered, all together."""
-        new = [w for w in words if w not in self]
+            text = text.replace("Σ", "σ")
+        return self.merges.words.findall(text.lower())
+
+    def _split_rare(self, word: str) -> list[str]:
+        if word not in self.rare:
+            if len(self.rare) >= self.remembered // 4:
+                self.rare.clear()
+            of, text = self.byte_of, self.library.normalizer.normalize_str(word)
+            self.rare[word] = [bytes(map(of.__getitem__, p)).decode() for p, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+        return self.rare[word]
+
+    def learn(self, parts: set[str | int]) -> None:
+        """Encode the parts not yet remembered, all together."""
+        new = parts.difference(self)
         if len(self) + len(new) > self.remembered:
             self.clear()
-            new = list(words)
-        if len(self.parts) > self.remembered // 2:
-            self.parts.clear()
-        split, known = list(map(self.split, new)), self.parts
-        parts = [p for p in {p for x in split for p in x} if p not in known and p.__class__ is str]
-        plain = list(map(str.encode, parts))
-        short = [i for i, p in enumerate(plain) if len(p) <= SHORT]
-        made = dict(zip([parts[i] for i in short], self.merges.merge_many([plain[i] for i in short]), strict=True))
-        known.update(made)
-        for word, found in zip(new, split, strict=True):
-            self[word] = known[found[0]] if len(found) == 1 and found[0] in known else b"".join(map(self._part, found))
-
-    def _part(self, part: str | int) -> bytes:
-        if part in self.parts:
-            return self.parts[part]
-        ids = [part] if isinstance(part, int) else self.merges.encode_word(part.encode())
-        return np.fromiter(ids, "<u4").tobytes()
-
-    def stream(self, text: str) -> Iterator[bytes]:
-        """The text's token ids, some thousand words at a time."""
-        words = _SPACE.split(text) if _NOT_SPACE.search(text) else text.split()
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            some = words[i : i + WORDS_AT_ONCE]
-            try:
-                yield b"".join(map(self.__getitem__, some))
-            except KeyError:
-                self.learn(set(some))
-                yield b"".join(map(self.__getitem__, some))
-
-    def prepared(self, texts: list[bytes]) -> Iterator[str]:
-        """The texts, decoded, after learning the words of some megabytes of them at a time."""
-        group: list[str] = []
+            new = parts
+        short = []
+        for part in new:
+            if isinstance(part, int):
+                self[part] = part.to_bytes(4, "little")
+            elif len(plain := part.encode()) <= SHORT:
+                short.append((part, plain))
+            else:
+                self[part] = np.fromiter(self.merges.encode_word(plain), "<u4").tobytes()
+        self.update(zip([p for p, _ in short], self.merges.merge_many([b for _, b in short]), strict=True))
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The token ids of each text; what is new in a group of texts is learned at once."""
+        group: list[list[str | int]] = []
         size = 0
         for i, text in enumerate(texts):
-            group.append(text.decode())
+            group.append(self.split(text.decode()))
             size += len(text)
-            if size >= TEXT_AT_ONCE or i == len(texts) - 1:
-                words: set[str] = set()
-                for known in group:
-                    words.update(known.split())
-                self.learn(words)
-                yield from group
+            if size >= SPLIT_AT_ONCE or i == len(texts) - 1:
+                self.learn(set().union(*group))
+                for parts in group:
+                    yield b"".join(map(self.__getitem__, parts))
                 group, size = [], 0
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(self.stream(text))
-
 
 class Decoder:
     """Turns token ids into text, piece by piece.
@@ -359,12 +358,10 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str, keys: list[str]) ->
 
         def digest(texts: list[bytes]) -> dict[str, list]:
             counts, ids_of, text_of = [], [], []
-            for text in encode.prepared(texts):
+            for found in encode.encode(texts):
                 count, ids_sum, text_sum, decoder = 0, hashlib.sha256(), hashlib.sha256(), Decoder(encode.merges)
-                for part in encode.stream(text):
-                    ids = np.frombuffer(part, "<u4").tolist()
-                    if not ids:
-                        continue
+                for at in range(0, len(found), 4 * TOKENS_AT_ONCE):
+                    ids = np.frombuffer(found[at : at + 4 * TOKENS_AT_ONCE], "<u4").tolist()
                     ids_sum.update((" " * bool(count) + " ".join(map(numbers.__getitem__, ids))).encode())
                     text_sum.update(decoder.feed(ids).encode())
                     count += len(ids)
@@ -385,6 +382,6 @@ def token_ids(docs: DataFrame, vocabulary_file: str, keys: list[str]) -> DataFra
     def make():
         encode = encoder(shared.value)
 
-        return lambda texts: {"ids": [encode.encode(t) for t in encode.prepared(texts)]}
+        return lambda texts: {"ids": list(encode.encode(texts))}
 
     return map_texts(docs, keys, make, "ids binary")

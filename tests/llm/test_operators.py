@@ -42,6 +42,18 @@ def test_long_words_stream_to_the_same_tokens():
     assert "".join(decoder.feed([i]) for i in whole).strip() == word.decode()
 
 
+def test_unusual_characters_become_the_library_s_tokens():
+    """Made-up texts: letters whose lower case is rare, accents of their own, odd white space and special tokens."""
+    from tokenizers import Tokenizer
+
+    texts = ["\u023a\u023e \u023aa 5\u023e", "d\u0323og e\u0301 \u0301e", "a\x1cb c\x85d\xa0e", "ΑΣ ΣΑΣ.", "don't 'll <|endoftext|>x", "na\u00efve\u2014\u201cq\u201d 中文 ½ Ⅷ", "\u0130st ß", ""]
+    encoder = bpe.TextEncoder(bpe.read_vocabulary(VOCABULARY))
+    library = Tokenizer.from_file(VOCABULARY)
+    library.no_truncation()
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packs_hold_every_piece_once_without_gaps(docs, none):
     got = packing.pack(packing.token_pieces(docs, VOCABULARY, 1, 64), 64).collect()
     assert sum(r.length for r in got if r.start == 0 or r.doc_tokens > 64) == sum(r.doc_tokens for r in got if r.start == 0)
