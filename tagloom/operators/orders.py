@@ -181,16 +181,17 @@ def goods_bought_profile(users: DataFrame, orders: DataFrame, lines: DataFrame)
     return known.groupBy("user_id").agg(F.array_sort(F.collect_list("product_name")).alias("goods_bought"))
 
 
-def category_ratings(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Implicit ratings: purchased lines per (buyer, category), attached by ``relation_order_sn``."""
+def category_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(user_id, category_id, finish_time) of every purchased line, attached by ``relation_order_sn``."""
     o = orders.where(F.col("member_id").isNotNull() & F.col("relation_order_sn").isNotNull()).select(
-        F.col("member_id").alias("user_id"), "relation_order_sn"
+        F.col("member_id").alias("user_id"), "relation_order_sn", "finish_time"
     )
     g = lines.where(F.col("c_order_sn").isNotNull() & F.col("cate_id").isNotNull()).select(
         "c_order_sn", F.col("cate_id").alias("category_id")
     )
-    return (
-        o.join(g, o["relation_order_sn"] == g["c_order_sn"], "inner")
-        .groupBy("user_id", "category_id")
-        .agg(F.count(F.lit(1)).alias("rating"))
-    )
+    return o.join(g, o["relation_order_sn"] == g["c_order_sn"], "inner").select("user_id", "category_id", "finish_time")
+
+
+def category_ratings(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Implicit ratings: purchased lines per (buyer, category)."""
+    return category_purchases(orders, lines).groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("rating"))

@@ -107,12 +107,17 @@ def top_item_lists(rec: Recommender, k: int = 10) -> DataFrame:
     return rec.account_ids(listed).select("user_id", "items")
 
 
+def unseen_items(recommended: DataFrame, ratings: DataFrame, item_col: str = "category_id") -> DataFrame:
+    """The recommended (user, item) rows whose user has not rated the item."""
+    return recommended.join(ratings.select("user_id", item_col), ["user_id", item_col], "left_anti")
+
+
 def unseen_recommendations(ranked: DataFrame, ratings: DataFrame, item_col: str = "category_id") -> DataFrame:
     """Drop already-rated items from ranked candidates; keep the rest as ranked text.
 
     Removal comes after the top-k cut, so a user keeps between 0 and k items.
     """
-    left = ranked.join(ratings.select("user_id", item_col), ["user_id", item_col], "left_anti")
+    left = unseen_items(ranked, ratings, item_col)
     ordered = F.array_sort(F.collect_list(F.struct("rank", item_col)))
     return left.groupBy("user_id").agg(ordered.alias("_items")).select(
         "user_id",

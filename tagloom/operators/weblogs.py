@@ -10,7 +10,7 @@ need distinct values or extremes skip the de-duplication altogether.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
@@ -135,20 +135,25 @@ def login_frequency_top_url(logs: DataFrame) -> DataFrame:
     return top_login_page(login_page_use(logs))
 
 
-def visits(logs: DataFrame) -> DataFrame:
+def visit_columns() -> list[Column]:
+    """What ``visits_of`` needs of a hit beside its visitor: time, login page and page type (as a bit)."""
+    url = F.col("loc_url")
+    bits = [(1 << i, rule) for i, (_, rule) in enumerate(L.PAGE_TYPES)]
+    return [
+        F.col("log_time"),
+        F.when(url.endswith(L.LOGIN_PAGE_SUFFIX), url).alias("login_url"),
+        first_match(url, bits).alias("page_type"),
+    ]
+
+
+def visits_of(hits: DataFrame) -> DataFrame:
     """Each visitor's hits per UTC day and login page, all that the visitor tags need.
 
     (user_id, log_date, login_url, hits, first_second, last_second, pages):
     ``login_url`` is null for hits on other pages, and ``pages`` has a bit per
     page type seen, in the order of ``PAGE_TYPES``.
     """
-    url, kind, sec = F.col("loc_url"), F.col("page_type"), epoch_seconds(F.col("log_time"))
-    hits = visitor_hits(
-        logs,
-        "log_time",
-        F.when(url.endswith(L.LOGIN_PAGE_SUFFIX), url).alias("login_url"),
-        first_match(url, [(1 << i, rule) for i, (_, rule) in enumerate(L.PAGE_TYPES)]).alias("page_type"),
-    )
+    kind, sec = F.col("page_type"), epoch_seconds(F.col("log_time"))
     return hits.groupBy("user_id", utc_date(F.col("log_time")).alias("log_date"), "login_url").agg(
         F.count(F.lit(1)).alias("hits"),
         F.min(sec).alias("first_second"),
@@ -157,6 +162,11 @@ def visits(logs: DataFrame) -> DataFrame:
     )
 
 
+def visits(logs: DataFrame) -> DataFrame:
+    """``visits_of`` the log's hits, each counted once."""
+    return visits_of(visitor_hits(logs, *visit_columns()))
+
+
 def latest_day_band(duration_code: Column, log_date: Column) -> Column:
     """The band code of the latest day, as a plain ``max`` over (day, code) packed in one long.
 
@@ -245,3 +255,30 @@ def product_view_ratings(logs: DataFrame) -> DataFrame:
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("rating"))
     )
+
+
+def visit_sessions(logs: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Each visitor's hits grouped into visits, which end when ``idle_minutes`` pass without a hit.
+
+    Two hits within one slot of that length always belong to the same visit, so
+    hits are first reduced to a row per visitor and slot.  Only those rows,
+    48 a day for the busiest visitor, are put in order to find the gaps.
+    """
+    length = idle_minutes * 60 * 1_000_000
+    micros = F.unix_micros("log_time")
+    hits = visitor_hits(logs, "log_time", product_id_of_url(F.col("loc_url")).alias("product_id"))
+    seen = reliable_checkpoint(
+        hits.groupBy("user_id", (micros - F.pmod(micros, F.lit(length))).alias("slot"), "product_id").agg(
+            F.min("log_time").alias("first"), F.max("log_time").alias("last"), F.count(F.lit(1)).alias("hits")
+        )
+    )
+    slots = seen.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = slots.withColumn("start", F.when(F.coalesce(idle > length, F.lit(True)), F.col("first")))
+    visit = F.last("start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        seen.join(starts.select("user_id", "slot", visit.alias("visit_start")), ["user_id", "slot"])
+        .groupBy("user_id", "visit_start")
+        .agg(F.max("last").alias("visit_end"), F.sum("hits").alias("hits"), F.count_distinct("product_id").alias("products"))
+    )

@@ -52,6 +52,16 @@ DAILY_COLUMNS = [
     "login_frequency",
 ]
 
+PROFILE_COLUMNS = [
+    "user_id",
+    *("gender", "birthday", "zodiac", "register_time"),
+    *("username", "email", "mobile", "qq", "job", "marriage", "political_face", "nationality", "age_group"),
+    "source",
+    "consumption_cycle",
+    *DAILY_COLUMNS[1:],
+    *("cate_featured", "goods_preference", "updated_at"),
+]
+
 
 @dataclass
 class Refresh:
@@ -319,17 +329,37 @@ def product_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- everything ---------------------------------------------------------------------------------
-def full_profile_build(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Build the profile from scratch: every group in turn for one as-of date, plus recommendations.
-
-    Starts from an empty profile, so exactly the current accounts, buyers and
-    visitors appear.  The profile is written once, when all groups are merged.
-    """
-    day = run_as_of(spark, as_of)
-    current = spark.createDataFrame([], "user_id bigint, updated_at timestamp")
+def _with_all_groups(spark: SparkSession, data_dir: str, day: str, current: DataFrame) -> DataFrame:
+    """``current`` with every tag group merged in and the recommendations replaced."""
     for step in (refresh_once, refresh_yearly, refresh_half_yearly, refresh_weekly, refresh_daily):
         current = step(spark, data_dir, day, current, publish=False).profile
     featured = mining.featured_categories(spark, data_dir)
     preference = mining.preferred_products(spark, data_dir)
     extras = featured.join(preference, "user_id", "full")
-    return commit_refresh(spark, data_dir, "recommendations", extras, day, current).profile
+    # Without their old columns, users who are recommended nothing now end up with null.
+    current = current.drop("cate_featured", "goods_preference")
+    return commit_refresh(spark, data_dir, "recommendations", extras, day, current, publish=False).profile
+
+
+def full_profile_build(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Build the profile from scratch: every group in turn for one as-of date, plus recommendations.
+
+    Starts from an empty profile, so exactly the current accounts, buyers and
+    visitors appear.  It is stored beside the profile that refreshes add to,
+    which also holds users that only earlier data knew.
+    """
+    store = Store(spark)
+    empty = spark.createDataFrame([], "user_id bigint, updated_at timestamp")
+    built = _with_all_groups(spark, data_dir, run_as_of(spark, as_of), empty)
+    return store.read(store.write(built, "profile_builds", path_key(data_dir)))
+
+
+def stored_profile_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Bring the whole stored profile up to date: every tag group and both recommendation fields.
+
+    The profile is written once, when all groups are merged, so a failed run leaves the earlier one current.
+    """
+    store, key = Store(spark), path_key(data_dir)
+    base = store.latest("profile", key)
+    refreshed = _with_all_groups(spark, data_dir, run_as_of(spark, as_of), current_profile(spark, data_dir, base))
+    return store.read(store.replace(refreshed, base, "profile", key)).select(*PROFILE_COLUMNS)

@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-import inspect
-
-from tagloom.plans import ingest, mining, profile, reports, tags
+from tagloom.plans import ingest, insights, mining, profile, reports, tags
 from tagloom.streaming import jobs as streams
 
-_MODULES = (tags, mining, profile, reports, ingest, streams)
-_HELPERS = {"as_of", "run_as_of", "read_stream", "current_profile", "commit_refresh", "store_segments",
-            "fit_category_model", "fit_product_model", "evaluate_ratings", "with_model_ids", "save_recommender",
-            "load_recommender", "daily_rows", "once_rows", "yearly_rows", "half_yearly_rows", "typed_users",
-            "user_rejects", "typed_orders", "order_report", "classify_lines", "clean_lines", "quarantined_lines",
-            "distinct_hits", "parse_money", "refresh_once", "refresh_yearly", "refresh_half_yearly",
-            "refresh_weekly", "refresh_daily",
-            "received_profile", "featured_categories", "preferred_products"}
+_JOBS = {
+    ingest: """
+        order_goods_ingest order_goods_quarantine orders_ingest users_ingest web_logs_ingest
+    """,
+    tags: """
+        approx_daily_visitors approx_order_amount_quantiles approx_page_reach approx_top_products
+        approx_weekly_visitors browse_duration_latest browse_pages_profile category_ratings goods_bought
+        goods_bought_profile login_frequency_top_url order_count order_tags product_view_ratings tag_age_group
+        tag_avg_order_amount tag_browse_duration tag_browse_frequency tag_browse_pages tag_consumption_cycle
+        tag_gender tag_job tag_last_login_time tag_login_daypart tag_login_frequency tag_login_recency
+        tag_marriage tag_max_order_amount tag_nationality tag_payment_method tag_political_status
+        tag_register_time tag_zodiac tag_zodiac_month_only user_attribute_tags user_attributes weblog_tags
+    """,
+    mining: """
+        als_evaluate als_tune category_recommendations model_roundtrip product_recommendations rfm_metrics
+        rfm_scores tag_spending_power unseen_recommendations
+    """,
+    profile: """
+        category_recommendation_job daily_profile_refresh full_profile_build half_yearly_profile_refresh
+        once_profile_build product_recommendation_job profile_upsert spending_power_job stored_profile_refresh
+        weekly_profile_refresh yearly_profile_refresh
+    """,
+    reports: """
+        segment_frequent_leo_women segment_high_spend_men segment_refresh tag_distribution
+        tag_distribution_report
+    """,
+    insights: """
+        category_recommendation_coverage linked_accounts products_bought_together recommendation_backtest
+        segment_changes spending_power_distribution view_purchase_conversion visit_sessions
+    """,
+    streams: """
+        stream_browse_duration stream_browse_frequency stream_browse_pages stream_login_frequency
+        stream_order_tags stream_product_view_ratings stream_profile_refresh stream_web_logs_dedup
+    """,
+}
 
 
 def jobs() -> dict:
     """Job name to function of ``(spark, data_dir, ...)``."""
-    found = {}
-    for module in _MODULES:
-        for name, fn in vars(module).items():
-            if (
-                inspect.isfunction(fn)
-                and not name.startswith("_")
-                and name not in _HELPERS
-                and getattr(fn, "__module__", "") == module.__name__
-                and fn.__code__.co_varnames[:2] == ("spark", "data_dir")
-            ):
-                found[name] = fn
+    found = {name: getattr(module, name) for module, names in _JOBS.items() for name in names.split()}
     return dict(sorted(found.items()))

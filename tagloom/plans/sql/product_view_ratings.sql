@@ -1,7 +1 @@
-SELECT global_user_id AS user_id, CAST(tail AS INTEGER) AS product_id, count(*) AS rating
-FROM (SELECT log_id, global_user_id,
-             CASE WHEN strpos(head, '/product/') > 0 THEN trim(substr(head, strpos(head, '/product/') + 9)) END AS tail
-      FROM (SELECT log_id, global_user_id, split_part(loc_url, '.html', 1) AS head
-            FROM ({{_hits}}) WHERE global_user_id IS NOT NULL AND contains(loc_url, '.html')))
-WHERE regexp_full_match(tail, '[+-]?[0-9]+') AND TRY_CAST(tail AS INTEGER) IS NOT NULL
-GROUP BY global_user_id, CAST(tail AS INTEGER)
+SELECT user_id, product_id, count(*) AS rating FROM ({{_product_hits}}) WHERE product_id IS NOT NULL GROUP BY ALL

@@ -54,3 +54,7 @@ def web_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profile_tags")
+
+
+def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "segment_members")

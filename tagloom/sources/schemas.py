@@ -80,10 +80,17 @@ PROFILE_TAGS = _fields(
     ("updated_at", TimestampType()),
 )
 
+SEGMENT_MEMBERS = _fields(
+    ("entry_id", LongType()),
+    ("segment", StringType()),
+    ("user_id", LongType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "shop_users": SHOP_USERS,
     "shop_orders": SHOP_ORDERS,
     "order_goods": ORDER_GOODS,
     "web_logs": WEB_LOGS,
     "profile_tags": PROFILE_TAGS,
+    "segment_members": SEGMENT_MEMBERS,
 }

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
-from tagloom.functions.times import epoch_seconds, utc_date
+from tagloom.functions.times import epoch_seconds, utc_date, utc_midnight
 from tagloom.operators import orders, weblogs
-from tagloom.plans.profile import commit_refresh
+from tagloom.operators.merge import upsert
+from tagloom.plans.profile import commit_refresh, received_profile
 from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources.store import Store, path_key
 from tagloom.streaming.source import read_stream
@@ -257,24 +258,59 @@ def stream_browse_frequency(
     return found.select("user_id", band.alias("frequency"))
 
 
+ORDER_TAGS = (
+    "user_id bigint, avg_order_amount string, max_order_amount string, payment_code string, "
+    "consumption_cycle string, n bigint"
+)
+VISITOR_TAGS = (
+    "user_id bigint, browse_frequency string, browse_pages array<string>, browse_duration string, "
+    "login_url string, login_frequency string"
+)
+
+
+def _order_tags(spark: SparkSession, data_dir: str, day: str, job_name: str, max_files: int | None) -> DataFrame:
+    """Order tags of every buyer so far; each micro-batch updates the measures of buyers whose orders changed."""
+    job = StreamJob(spark, data_dir, job_name, ["user_id"])
+    summary = orders.buyer_summary_in_one_aggregate(read_stream(spark, data_dir, "shop_orders", max_files))
+    found = job.run(summary)
+    # Bands that depend on the date are derived from the stored measures.
+    return _empty(spark, ORDER_TAGS) if found is None else orders.order_tags_from_summary(found, day)
+
+
 def stream_order_tags(spark: SparkSession, data_dir: str, as_of=None, max_files: int | None = None) -> DataFrame:
     """Order tags of every buyer, kept current as order records arrive, and merged into the stored profile.
 
-    Each micro-batch updates the measures of the buyers whose orders changed.
-    Bands that depend on the date are derived from the stored measures, for
-    ``as_of``.  The merge into the profile covers all buyers, so a run that
-    stopped before it is made good by the next one.
+    The merge into the profile covers all buyers, so a run that stopped before
+    it is made good by the next one.
     """
     day = run_as_of(spark, as_of)
-    job = StreamJob(spark, data_dir, "shop_orders", ["user_id"])
-    summary = orders.buyer_summary_in_one_aggregate(read_stream(spark, data_dir, "shop_orders", max_files))
-    found = job.run(summary)
-    if found is None:
-        return _empty(
-            spark,
-            "user_id bigint, avg_order_amount string, max_order_amount string, payment_code string, "
-            "consumption_cycle string, n bigint",
-        )
-    tags = orders.order_tags_from_summary(found, day)
+    tags = _order_tags(spark, data_dir, day, "shop_orders", max_files)
     commit_refresh(spark, data_dir, "stream_order_tags", tags.drop("n"), day)
     return tags
+
+
+def _visitor_tags(spark: SparkSession, data_dir: str, job_name: str, max_files: int | None) -> DataFrame:
+    """All visitor tags so far, from a running row per visitor, day and login page."""
+    job = StreamJob(spark, data_dir, job_name, ["user_id", "log_date", "login_url"])
+    hits = _hits(spark, data_dir, max_files, F.col("global_user_id").isNotNull())
+    found = job.run(weblogs.visits_of(hits.select(F.col("global_user_id").alias("user_id"), *weblogs.visit_columns())))
+    return _empty(spark, VISITOR_TAGS) if found is None else weblogs.weblog_tags_from_visits(found)
+
+
+def stream_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, max_files: int | None = None) -> DataFrame:
+    """The received profile with order and visitor tags kept current while orders and page hits arrive.
+
+    Users without orders or hits lose the tags that come from them, but for
+    the consumption cycle, which stays as received.
+    """
+    day = run_as_of(spark, as_of)
+    stamp = utc_midnight(day)
+    order_tags = _order_tags(spark, data_dir, day, "profile_orders", max_files).drop("n")
+    visitor_tags = _visitor_tags(spark, data_dir, "profile_visits", max_files).drop("login_url")
+    received = received_profile(spark, data_dir)
+    with_orders = upsert(received, order_tags, "user_id", "updated_at", stamp)
+    merged = upsert(with_orders, visitor_tags, "user_id", "updated_at", stamp)
+    kept = [c for c in received.columns if c != "updated_at"]
+    fresh = [c for c in [*order_tags.columns, *visitor_tags.columns] if c not in kept]
+    store = Store(spark)
+    return store.read(store.write(merged.select(*kept, *fresh, "updated_at"), "profile_tags", path_key(data_dir)))

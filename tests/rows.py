@@ -7,7 +7,7 @@ import math
 from collections import Counter
 from decimal import Decimal
 
-TABLES = ["shop_users", "shop_orders", "order_goods", "web_logs", "profile_tags"]
+TABLES = ["shop_users", "shop_orders", "order_goods", "web_logs", "profile_tags", "segment_members"]
 
 
 def canon(v):
