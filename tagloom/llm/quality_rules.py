@@ -6,6 +6,11 @@ repeated words and repeated lines are compared with what is usual for the
 text's language and source: mergeable quantile sketches (KLL) hold each
 group's distribution, small groups borrow that of their language or of the
 corpus, and a text far above the group's quartiles is rejected.
+
+Junk must not raise the limit that it is held against.  An upper quartile that
+lies much further from the median than the lower one counts as junk, so up to
+half a group's texts may be bad.  For sources that are worse than that, the
+medians of all groups, each weighing the same, set a ceiling.
 """
 
 from __future__ import annotations
@@ -25,6 +30,10 @@ _INNER = bytes(range(0x80, 0xC0))
 
 #: A text is far out when it lies this many spreads above its group's upper quartile.
 SPREADS = 4.0
+#: An upper quartile is believed up to this many times the lower quartile's distance from the median.
+SKEW = 2.0
+#: No limit lies more than this many spreads above the usual group's median; sources differ more than the texts of one.
+GROUP_SPREADS = 12.0
 #: Least spread per share, so that a uniform group tolerates a stray symbol or a heading in capitals.
 LEAST_SPREAD = {"symbols": 0.005, "capitals": 0.04, "repeats": 0.05, "lines": 0.05}
 #: Rows that a group needs for thresholds of its own.
@@ -97,19 +106,34 @@ def thresholds(measured: DataFrame) -> DataFrame:
     corpus = groups.agg(*merged).where("n > 0").select(*[_limit(F.col(n), n).alias(n) for n in names]).first()
     corpus = corpus or dict.fromkeys(names, 1.0)  # no text passes the fixed rules
     found = groups.join(languages, groups["_lang"].eqNullSafe(languages["_of"]))
+    ceiling = _ceiling(groups, names)
     limits = [
-        F.when(F.col("n") >= LEAST_ROWS, _limit(F.col(n), n))
-        .when(F.col("wide.n") >= LEAST_ROWS, _limit(F.col(f"wide.{n}"), n))
-        .otherwise(F.lit(corpus[n]))
-        .alias(f"most_{n}")
+        F.least(
+            F.lit(ceiling[n]),
+            F.when(F.col("n") >= LEAST_ROWS, _limit(F.col(n), n))
+            .when(F.col("wide.n") >= LEAST_ROWS, _limit(F.col(f"wide.{n}"), n))
+            .otherwise(F.lit(corpus[n])),
+        ).alias(f"most_{n}")
         for n in names
     ]
     return found.select(F.col("_lang").alias("_l"), F.col("_source").alias("_s"), *limits)
 
 
 def _limit(sketch: Column, name: str) -> Column:
-    middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-    return upper + SPREADS * F.greatest(upper - middle, F.lit(LEAST_SPREAD[name]))
+    lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+    least = F.lit(LEAST_SPREAD[name])
+    upper = F.least(upper, middle + F.greatest(SKEW * (middle - lower), least))
+    return upper + SPREADS * F.greatest(upper - middle, least)
+
+
+def _ceiling(groups: DataFrame, names: list[str]) -> dict[str, float]:
+    """The highest limit that any group may have, from the medians of all groups."""
+    medians = groups.select(*[F.kll_sketch_get_quantile_double(n, F.lit(0.5)).alias(n) for n in names])
+    spread = medians.agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]).where("n > 0")
+    lower, middle = ({n: F.kll_sketch_get_quantile_double(n, F.lit(q)) for n in names} for q in (0.25, 0.5))
+    most = [(middle[n] + GROUP_SPREADS * F.greatest(middle[n] - lower[n], F.lit(LEAST_SPREAD[n]))).alias(n) for n in names]
+    row = spread.select(*most).first()
+    return row.asDict() if row else dict.fromkeys(names, 1.0)
 
 
 def judge(measured: DataFrame) -> DataFrame:

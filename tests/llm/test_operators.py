@@ -108,6 +108,25 @@ def test_quality_measures(docs, none):
     assert quality_rules.judge(quality_rules.measure(none, ["doc_id"])).count() == 0
 
 
+def judged(spark, groups):
+    """Kept texts per (source, is junk), for made-up groups of (source, clean texts, junk texts, symbols in a clean text)."""
+    word = lambda i, j: f"w{(i * 7919 + j * j * 31 + j) % 99991}x"
+    rows = []
+    for source, clean, junk, symbols in groups:
+        for i in range(clean + junk):
+            n = symbols + i % 3 * (symbols > 0) if i < clean else 60 + i % 40
+            text = " ".join(word(i, j) + "#" * (j < n) for j in range(100))
+            rows.append((i >= clean, text, "en", source))
+    docs = spark.createDataFrame(rows, "junk boolean, text string, lang string, source string")
+    kept = quality_rules.judge(quality_rules.measure(docs, ["junk", "source"])).where("kept")
+    return {(r.source, r.junk): r["count"] for r in kept.groupBy("doc.source", "doc.junk").count().collect()}
+
+
+def test_junk_does_not_raise_the_limit_of_its_own_group(spark):
+    got = judged(spark, [("a", 300, 0, 0), ("b", 300, 0, 0), ("third", 200, 100, 0), ("most", 60, 240, 0), ("markup", 300, 0, 15)])
+    assert got == {("a", False): 300, ("b", False): 300, ("third", False): 200, ("most", False): 60, ("markup", False): 300}
+
+
 def test_languages_and_scores_of_odd_texts(spark, docs, none):
     train = spark.createDataFrame(
         [(i, w * 30, lang) for i, (w, lang) in enumerate([("the cat and the dog ", "en"), ("der Hund und die Katze ", "de")] * 5)],
