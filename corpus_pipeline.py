@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import exact_dedup, jobs, packing, quality_rules, repeats, simhash
+from tagloom.operators.ids import reliable_checkpoint
 from tagloom.sources.store import store_root
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is among ``ids`` (distinct), a null one included."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id (a null one included) and ``_sum`` are among ``kept``.
+
+    Ids alone do not tell documents apart: sources may lack them or use the same ones.
+    """
+    kept = kept.select(F.col("doc_id").alias("_id"), F.col("_sum").alias("_text"))
+    same = docs["doc_id"].eqNullSafe(kept["_id"]) & (docs["_sum"] == kept["_text"])
+    return docs.join(kept, same, "left_semi")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +34,21 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text; rows that repeat the id too are made one."""
-    kept = exact_dedup.group_copies(docs).where("kept").select("doc_id")
-    return _only(docs, kept).dropDuplicates(["doc_id"])
+    kept = exact_dedup.group_copies(docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("_sum"))
+    found = _only(docs.withColumn("_sum", exact_dedup.text_sum()), kept)
+    return found.dropDuplicates(["doc_id", "_sum"]).drop("_sum")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    found = simhash.group_near_copies(docs, limit=2, words_per_shingle=3)
-    return _only(docs, found.where("doc_id <=> component_id").select("doc_id"))
+    """Keep the document with the smallest id of every group of near copies; one without an id only if none has any."""
+    docs = docs.withColumn("_sum", exact_dedup.text_sum())
+    rows = reliable_checkpoint(simhash.fingerprints(docs, words_per_shingle=3, keys=("doc_id", "_sum")))
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    found = simhash.group_fingerprints(rows.select(F.col("_row").alias("doc_id"), "fingerprint"), limit=2)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_sum")).alias("first")
+    kept = rows.join(groups, "_row").groupBy("component_id").agg(first)
+    return _only(docs, kept.select("first.doc_id", "first._sum")).drop("_sum")
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

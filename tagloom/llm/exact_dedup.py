@@ -28,6 +28,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def text_sum() -> Column:
+    """SHA-256 of ``text`` in lower case, as bytes; a null text counts as empty."""
+    return F.unhex(F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256))
+
+
 def group_copies(docs: DataFrame) -> DataFrame:
     """Find texts that are equal but for the case of A-Z.
 
@@ -36,8 +41,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     as empty.  A null ``doc_id`` ranks below all others.  Of rows that repeat both text
     and ``doc_id``, exactly one is kept.
     """
-    text = ascii_lower(F.coalesce("text", F.lit("")))
-    rows = reliable_checkpoint(docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("_sum"))).select(
+    rows = reliable_checkpoint(docs.select("doc_id", text_sum().alias("_sum"))).select(
         F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("_at"),
         "_sum",
         F.xxhash64("_sum").alias("_key"),

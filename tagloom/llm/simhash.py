@@ -50,8 +50,8 @@ def fingerprint(text: bytes, words_per_shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(last)).tobytes())
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a bigint) of every text; 0 for one without words."""
+def fingerprints(docs: DataFrame, words_per_shingle: int = 3, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` and ``fingerprint`` (a bigint) of every text; 0 for one without words."""
 
     def make():
         def apply(texts: list[bytes]) -> dict[str, list]:
@@ -60,7 +60,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
 
         return apply
 
-    return map_texts(docs, ["doc_id"], make, "fingerprint bigint")
+    return map_texts(docs, list(keys), make, "fingerprint bigint")
 
 
 def _pivots() -> list[int]:
@@ -119,7 +119,11 @@ def group_near_copies(docs: DataFrame, limit: int = 2, words_per_shingle: int =
     ``doc_id`` of the group.  Texts without words share fingerprint 0.  Rows with a null
     ``doc_id`` are grouped but never name a group; one that only such rows form has a null id.
     """
-    rows = reliable_checkpoint(fingerprints(docs, words_per_shingle))
+    return group_fingerprints(reliable_checkpoint(fingerprints(docs, words_per_shingle)), limit)
+
+
+def group_fingerprints(rows: DataFrame, limit: int) -> DataFrame:
+    """``group_near_copies`` for checkpointed rows of ``doc_id`` and ``fingerprint``."""
     distinct = reliable_checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(link_fingerprints(distinct, limit), "left_id", "right_id")
     named = distinct.join(groups, distinct["first_id"] == groups["node"], "left").select(

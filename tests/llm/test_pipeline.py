@@ -34,5 +34,17 @@ def test_bad_and_copied_documents_go_and_clean_ones_stay(spark):
     assert got[5].text == prose(5) and got[5].n_chars == len(prose(5)) and got[5].kept == "x"
 
 
+def test_documents_that_share_an_id_or_have_none_all_stay(spark):
+    near = lambda i: prose(i, 600) + " end"
+    rows = [(None, prose(i, 600), "en", "s", 0, None) for i in range(5)]
+    rows += [(7, prose(i, 600), "en", "s", 0, None) for i in range(5, 8)]
+    copies = [(None, prose(0, 600), "en", "s", 0, None), (None, near(1), "en", "s", 0, None), (3, near(5), "en", "s", 0, None)]
+    got = through(spark, rows + copies, stages=3).collect()
+    # Of near copies the one with the smallest id stays, and of those without ids any one.
+    texts = sorted(r.text.removesuffix(" end") for r in got)
+    assert texts == sorted(prose(i, 600) for i in range(8))
+    assert sorted(r.doc_id or 0 for r in got) == [0] * 5 + [3, 7, 7]
+
+
 def test_all_stages_take_an_empty_table(spark):
     assert through(spark, [], stages=5).count() == 0
