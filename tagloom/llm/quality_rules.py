@@ -4,8 +4,9 @@ Every text is measured whole.  Fixed rules reject texts that are too short or
 mostly repeat themselves.  For the rest, the shares of symbols, capitals,
 repeated words and repeated lines are compared with what is usual for the
 text's language and source: mergeable quantile sketches (KLL) hold each
-group's distribution, small groups borrow that of their language or of the
-corpus, and a text far above the group's quartiles is rejected.
+group's distribution, and a text far above the group's quartiles is rejected.
+The fewer texts a group has, the more its limit leans on that of its language,
+and a language's on that of the corpus; no size switches from one to the other.
 
 Junk must not raise the limit that it is held against.  An upper quartile that
 lies much further from the median than the lower one counts as junk, so up to
@@ -36,8 +37,8 @@ SKEW = 2.0
 GROUP_SPREADS = 12.0
 #: Least spread per share, so that a uniform group tolerates a stray symbol or a heading in capitals.
 LEAST_SPREAD = {"symbols": 0.005, "capitals": 0.04, "repeats": 0.05, "lines": 0.05}
-#: Rows that a group needs for thresholds of its own.
-LEAST_ROWS = 200
+#: Rows at which a group's own limit weighs as much as the wider one that it leans on.
+EVEN_ROWS = 20
 #: Groups whose thresholds are sent to every task; more than these are joined by a shuffle.
 BROADCAST_GROUPS = 100_000
 
@@ -107,15 +108,11 @@ def thresholds(measured: DataFrame) -> DataFrame:
     corpus = corpus or dict.fromkeys(names, 1.0)  # no text passes the fixed rules
     found = groups.join(languages, groups["_lang"].eqNullSafe(languages["_of"]))
     ceiling = _ceiling(groups, names)
-    limits = [
-        F.least(
-            F.lit(ceiling[n]),
-            F.when(F.col("n") >= LEAST_ROWS, _limit(F.col(n), n))
-            .when(F.col("wide.n") >= LEAST_ROWS, _limit(F.col(f"wide.{n}"), n))
-            .otherwise(F.lit(corpus[n])),
-        ).alias(f"most_{n}")
-        for n in names
-    ]
+    limits = []
+    for n in names:
+        own, wide = (F.least(_limit(F.col(c), n), F.lit(ceiling[n])) for c in (n, f"wide.{n}"))
+        language = _blend(wide, F.col("wide.n"), F.lit(min(corpus[n], ceiling[n])))
+        limits.append(_blend(own, F.col("n"), language).alias(f"most_{n}"))
     return found.select(F.col("_lang").alias("_l"), F.col("_source").alias("_s"), *limits)
 
 
@@ -126,6 +123,11 @@ def _limit(sketch: Column, name: str) -> Column:
     return upper + SPREADS * F.greatest(upper - middle, least)
 
 
+def _blend(own: Column, rows: Column, wider: Column) -> Column:
+    """A limit drawn from so many rows, held back by a wider one."""
+    return (rows * own + EVEN_ROWS * wider) / (rows + EVEN_ROWS)
+
+
 def _ceiling(groups: DataFrame, names: list[str]) -> dict[str, float]:
     """The highest limit that any group may have, from the medians of all groups."""
     medians = groups.select(*[F.kll_sketch_get_quantile_double(n, F.lit(0.5)).alias(n) for n in names])

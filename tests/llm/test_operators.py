@@ -127,6 +127,11 @@ def test_junk_does_not_raise_the_limit_of_its_own_group(spark):
     assert got == {("a", False): 300, ("b", False): 300, ("third", False): 200, ("most", False): 60, ("markup", False): 300}
 
 
+def test_a_small_group_has_limits_of_its_own(spark):
+    got = judged(spark, [("a", 300, 0, 0), ("b", 300, 0, 0), ("c", 300, 0, 0), ("markup", 60, 0, 15)])
+    assert got["markup", False] == 60 and got["a", False] == 300
+
+
 def test_languages_and_scores_of_odd_texts(spark, docs, none):
     train = spark.createDataFrame(
         [(i, w * 30, lang) for i, (w, lang) in enumerate([("the cat and the dog ", "en"), ("der Hund und die Katze ", "de")] * 5)],
