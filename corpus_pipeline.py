@@ -53,9 +53,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut text that occurs earlier in the corpus; documents of which nothing is left go."""
-    left = repeats.remove_repeats(docs).where(F.length("kept") > 0)
-    # A cut may split a character; what is left of it goes too.
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    left = repeats.remove_repeats(docs, whole_characters=True).where(F.length("kept") > 0)
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     columns = [text.alias(c) if c == "text" else F.char_length(text).cast("bigint").alias(c) if c == "n_chars" else F.col(f"doc.`{c}`") for c in docs.columns]
     return left.select(*columns)
 

@@ -18,7 +18,7 @@ half the corpus repeats sends one row per batch, not one per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -311,7 +311,15 @@ def _resolve_windows(parts: pd.DataFrame) -> pd.DataFrame:
     return _marks(rows, rows["first"], last, np.zeros(len(last), bool))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(text: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Mark all bytes of the UTF-8 characters that have a marked byte."""
+    character = np.cumsum((text & 0xC0) != 0x80)
+    hit = np.zeros(len(text) + 1, bool)
+    hit[character[out]] = True
+    return hit[character]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool = False) -> Iterator[pa.RecordBatch]:
     """Take the marked windows out of every text."""
     for batch in batches:
         kept, removed, spans = [], [], []
@@ -327,7 +335,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(edge, first[a:b], 1)
             np.add.at(edge, last[a:b] + LENGTH, -1)
             out = np.cumsum(edge[:-1]) > 0
-            kept.append(np.frombuffer(text, np.uint8)[~out].tobytes())
+            letters = np.frombuffer(text, np.uint8)
+            if whole_characters:
+                out = _whole_characters(letters, out)
+            kept.append(letters[~out].tobytes())
             removed.append(int(out.sum()))
             spans.append(int(out[0]) + int((out[1:] & ~out[:-1]).sum()))
         yield pa.RecordBatch.from_arrays(
@@ -336,13 +347,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, tasks: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, tasks: int | None = None, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``LENGTH``-byte string that also starts earlier in the corpus.
 
     Corpus order is by ``doc_id``, then by place in the text; strings do not cross
     documents and are judged on the input.  Returns ``doc`` (a struct of all columns but
     ``text``), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``, the
-    remaining bytes, which may end in the middle of a character.
+    remaining bytes.  A cut may split a character; with ``whole_characters``, what is left of it is removed too.
 
     A null text is empty.  A null ``doc_id`` comes before all others.  Rows that repeat both
     ``doc_id`` and text count as one document, so neither loses text to the other; rows that
@@ -371,4 +382,4 @@ def remove_repeats(docs: DataFrame, tasks: int | None = None) -> DataFrame:
     for name in ("n_bytes", "n_removed", "n_spans"):
         kept = kept.add(name, LongType())
     kept = kept.add("kept", BinaryType())
-    return joined.mapInArrow(_cut, kept)
+    return joined.mapInArrow(partial(_cut, whole_characters=whole_characters), kept)

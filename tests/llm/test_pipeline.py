@@ -46,5 +46,14 @@ def test_documents_that_share_an_id_or_have_none_all_stay(spark):
     assert sorted(r.doc_id or 0 for r in got) == [0] * 5 + [3, 7, 7]
 
 
+def test_cuts_remove_split_characters_and_nothing_else(spark):
+    """Made-up texts: a replacement character is part of them, and the repeated passage begins and ends within letters."""
+    shared = prose(1, 40)
+    rows = [(1, f"\ufffd one \u00e9{shared}\u00e9", "en", "s", 0, None), (2, f"\ufffd two \u0129{shared}\u00f1 \ufffd", "en", "s", 0, None)]
+    # U+00E9 and U+0129 end in the same byte, U+00E9 and U+00F1 begin with the same one.
+    got = {r.doc_id: r.text for r in corpus_pipeline.repeated_text(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert got == {1: rows[0][1], 2: "\ufffd two  \ufffd"}
+
+
 def test_all_stages_take_an_empty_table(spark):
     assert through(spark, [], stages=5).count() == 0
