@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import bpe, classifier, exact_dedup, language, packing, quality_rules, repeats, sharding, simhash, toxicity
+from tagloom.llm import bpe, classifier, divergence, exact_dedup, filter_audit, language, lines, packing, quality_rules, repeats, sharding, simhash, toxicity
 from tagloom.operators.ids import reliable_checkpoint
 
 #: Tokens per training sequence, the id that closes a document, and the number of shards.
@@ -103,3 +103,20 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose SimHash fingerprints are linked by at most two differing bits."""
     found = simhash.group_near_copies(documents(spark, data_dir), limit=2, words_per_shingle=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once long lines that three or more documents share stay in the last of them only."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = lines.drop_shared_lines(docs, lines.LineIndex.empty(docs).add(docs))
+    return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart by the words they use, and the words that set each apart."""
+    return divergence.compare_sources(documents(spark, data_dir))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, for each order that they could run in."""
+    return filter_audit.audit_filters(documents(spark, data_dir), _labels(spark, data_dir))

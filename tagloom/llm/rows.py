@@ -38,7 +38,7 @@ def with_position(rows: DataFrame, *order: Column, name: str = "position") -> Da
     return numbered.select(*rows.columns, (F.col("_mono") + F.col("_shift")).alias(name))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+def text_parts(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches where their texts pass ``TEXT_AT_ONCE`` bytes, so that few of them are copied at a time."""
     import pyarrow.compute as pc
 
@@ -71,7 +71,7 @@ def map_texts(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         apply, arrow = make(), to_arrow_schema(out)
-        for batch in _parts(batches, at):
+        for batch in text_parts(batches, at):
             new = apply([t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()])
             columns = [batch.column(i) for i in range(len(keys))] + [
                 pa.array(new[n], type=arrow.field(n).type) for n in names[len(keys) :]
