@@ -30,7 +30,7 @@ TOP_TERMS = 10
 #: Different terms whose counts a task holds before it hands them on.
 HELD_TERMS = 500_000
 #: Probabilities (sources times terms) that are compared at a time.
-BLOCK = 1_000_000
+BLOCK = 50_000
 
 _TERMS = bytes(b | 0x20 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _GROUP = ["lang", "source"]
