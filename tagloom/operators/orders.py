@@ -46,20 +46,25 @@ def buyer_summary(orders: DataFrame) -> DataFrame:
     being a group of their own; the few rows that this leaves per buyer are then
     combined.  The favourite is the most used code, ties to the smallest.
     """
+    known = orders.where(F.col("member_id").isNotNull()).withColumnRenamed("member_id", "user_id")
+    return summary_of_codes(known.groupBy("user_id", "payment_code").agg(*_code_measures()))
+
+
+def _code_measures() -> list:
     whole = F.col("order_amount").cast("long")
-    per_code = (
-        orders.where(F.col("member_id").isNotNull())
-        .groupBy(F.col("member_id").alias("user_id"), "payment_code")
-        .agg(
-            F.sum(whole.cast("double")).alias("whole_sum"),
-            F.count(whole).alias("amounts"),
-            F.max(whole).alias("max_amount"),
-            F.max("finish_time").alias("last_finish_time"),
-            F.count(F.lit(1)).alias("n"),
-            F.count("order_sn").alias("frequency"),
-            F.sum("order_amount").alias("monetary"),
-        )
-    )
+    return [
+        F.sum(whole.cast("double")).alias("whole_sum"),
+        F.count(whole).alias("amounts"),
+        F.max(whole).alias("max_amount"),
+        F.max("finish_time").alias("last_finish_time"),
+        F.count(F.lit(1)).alias("n"),
+        F.count("order_sn").alias("frequency"),
+        F.sum("order_amount").alias("monetary"),
+    ]
+
+
+def summary_of_codes(per_code: DataFrame) -> DataFrame:
+    """Combine a buyer's rows per payment code into one."""
     # Rows without a code have no place in the order, so they are never picked.
     place = F.when(F.col("payment_code").isNotNull(), F.struct((-F.col("n")).alias("fewer"), F.col("payment_code")))
     return per_code.groupBy("user_id").agg(
@@ -73,6 +78,47 @@ def buyer_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def buyer_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each buyer paid with, bought and chose from, with one scan of either table.
+
+    One row per buyer and ``kind``: 'code' (a payment code, with the measures that
+    ``summary_of_codes`` takes), 'name' (a product name) or 'category' (with ``n`` lines bought).
+
+    An order record meets its lines by ``order_sn`` for names and by ``relation_order_sn`` for
+    categories, mostly the same number.  It takes part in the join once per number, and once
+    more as itself, which matches nothing and carries the measures.
+    """
+    def way(number: str, pays: bool, names, rates):
+        flags = {"pays": F.lit(pays), "names": F.lit(names), "rates": F.lit(rates)}
+        return F.struct(F.col(number).alias("number"), *[c.alias(k) for k, c in flags.items()])
+
+    same = F.col("order_sn").eqNullSafe(F.col("relation_order_sn"))
+    other = F.when(~same, way("relation_order_sn", False, False, True))
+    ways = F.array(way("order_id", True, False, False), way("order_sn", False, True, same), other)
+    used = F.filter(ways, lambda w: w["number"].isNotNull())
+    measured = ("payment_code", "order_amount", "finish_time", "order_sn")
+    records = (
+        orders.where(F.col("member_id").isNotNull())
+        .select(F.col("member_id").alias("user_id"), *measured, F.explode(used).alias("way"))
+        .select("user_id", "way.*", *[F.when(F.col("way.pays"), F.col(c)).alias(c) for c in measured])
+    )
+    goods = lines.where(F.col("c_order_sn").isNotNull()).select("c_order_sn", "product_name", "cate_id")
+    joined = records.join(goods, (F.col("number") == F.col("c_order_sn")) & ~F.col("pays"), "left")
+
+    def fact(kind: str, holds, text, category):
+        columns = F.lit(kind).alias("kind"), text.cast("string").alias("text"), category.cast("int").alias("category_id")
+        return F.when(holds, F.struct(*columns))
+
+    none = F.lit(None)
+    facts = F.array(
+        fact("code", F.col("pays"), F.col("payment_code"), none),
+        fact("name", F.col("names") & F.col("product_name").isNotNull(), F.col("product_name"), none),
+        fact("category", F.col("rates") & F.col("cate_id").isNotNull(), none, F.col("cate_id")),
+    )
+    told = joined.select("*", F.explode(F.array_compact(facts)).alias("fact"))
+    return told.groupBy("user_id", "fact.kind", "fact.text", "fact.category_id").agg(*_code_measures())
+
+
 def buyer_summary_in_one_aggregate(orders: DataFrame) -> DataFrame:
     """``buyer_summary`` as a single aggregation (``mode`` picks the code).
 

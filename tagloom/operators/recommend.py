@@ -22,7 +22,7 @@ USER_INDEX = "user_ix"
 #: factors are drawn per block, so results are repeatable for one value whatever the data's or
 #: the cluster's size; large shops raise it so that a block of ratings fits a task's memory.
 BLOCKS_SETTING = "tagloom.als.blocks"
-BLOCKS = 10
+BLOCKS = 4
 
 
 @dataclass
@@ -42,10 +42,10 @@ class Recommender:
 def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFrame, DataFrame]:
     """Ratings with a 32-bit user id column, and the index that it comes from.
 
-    Both are checkpointed, so splits and refits see the same rows and the ratings are computed once.
+    The ratings are checkpointed, so splits and refits see the same rows and they are computed once.
     """
     fixed = reliable_checkpoint(ratings)
-    index = reliable_checkpoint(dense_index(fixed, user_col, USER_INDEX))
+    index = dense_index(fixed, user_col, USER_INDEX)
     return reliable_checkpoint(fixed.join(index, user_col, "inner")), index
 
 
@@ -56,8 +56,10 @@ def als(
     reg_param: float,
     alpha: float,
     seed: int = 42,
+    blocks: int | None = None,
 ) -> ALS:
-    blocks = int(SparkSession.active().conf.get(BLOCKS_SETTING, str(BLOCKS)))
+    """An estimator with so many blocks, by default those of the session setting."""
+    blocks = blocks or int(SparkSession.active().conf.get(BLOCKS_SETTING, str(BLOCKS)))
     return ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,

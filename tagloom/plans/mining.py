@@ -118,19 +118,22 @@ def als_tune(
     folds: int = TUNE_FOLDS,
     seed: int = SPLIT_SEED,
     parallelism: int | None = None,
+    blocks: int = 1,
 ) -> DataFrame:
     """Cross-validated RMSE of every category-ALS setting in the grid; the best is marked.
 
     Ties go to the smallest rank, then iterations, then regularisation.
     Settings are fitted concurrently (by default twice the cluster's task
     slots, at most 16 at a time), which keeps the slots busy while each
-    small fit waits on its own job scheduling.
+    small fit waits on its own job scheduling.  For the same reason each fit is
+    one block of work by default; a shop whose ratings do not fit one task's
+    memory raises ``blocks``.
     """
     grid = grid or TUNE_GRID
     if parallelism is None:
         parallelism = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
     indexed, _ = recommend.index_ratings(_category_ratings(spark, data_dir))
-    estimator = recommend.als("category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA)
+    estimator = recommend.als("category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA, blocks=blocks)
     maps = (
         ParamGridBuilder()
         .addGrid(estimator.rank, grid["rank"])
@@ -148,7 +151,7 @@ def als_tune(
         seed=seed,
         parallelism=parallelism,
     )
-    fitted = cv.fit(indexed.select("user_ix", "category_id", F.col("rating").cast("float").alias("rating")))
+    fitted = cv.fit(indexed.select("user_ix", "category_id", F.col("rating").cast("float").alias("rating")).coalesce(blocks))
     # One metric per grid setting: bounded by the grid, not by the data.
     scored = [(int(r), int(i), float(g), float(m)) for (r, i, g), m in zip(settings, fitted.avgMetrics)]
     best = min(scored, key=lambda s: (s[3], s[0], s[1], s[2]))

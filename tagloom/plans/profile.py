@@ -122,9 +122,35 @@ def commit_refresh(
     return Refresh(group, group_path, store.read(profile_path), profile_path)
 
 
+def commit_groups(spark: SparkSession, data_dir: str, groups: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    """Commit several groups' rows and one new profile with all of them; returns the committed rows."""
+    store, key = Store(spark), path_key(data_dir)
+    base = store.latest("profile", key)
+    merged, stored = current_profile(spark, data_dir, base), {}
+    for name, rows in groups.items():
+        made = commit_refresh(spark, data_dir, name, rows, as_of, merged, publish=False)
+        merged, stored[name] = made.profile, made.group
+    store.replace(merged, base, "profile", key)
+    return stored
+
+
+def commit_to_received(
+    spark: SparkSession, data_dir: str, groups: dict[str, DataFrame], as_of, profile: DataFrame | str | None = None
+) -> DataFrame:
+    """Commit groups to the stored profile, and show the received one (or ``profile``) with just these changes."""
+    stored = commit_groups(spark, data_dir, groups, as_of)
+    shown = received_profile(spark, data_dir) if profile is None else current_profile(spark, data_dir, profile)
+    for rows in stored.values():
+        shown = merge.upsert(shown, rows, "user_id", "updated_at", utc_midnight(as_of))
+    return shown
+
+
 # -- the upsert of decoded account tags ---------------------------------------------------------
 def profile_upsert(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> DataFrame:
-    """Merge the six decoded account tags of every account into the stored profile."""
+    """Merge the six decoded account tags of every account into the stored profile.
+
+    Returns the received profile with these tags.
+    """
     day = run_as_of(spark, as_of)
     users = src.users(spark, data_dir)
     updates = users.select(
@@ -136,15 +162,15 @@ def profile_upsert(spark: SparkSession, data_dir: str, as_of=None, profile=None)
         attributes.political_status(F.col("political_face")).alias("political_face"),
         attributes.age_group(F.col("birthday")).alias("age_group"),
     )
-    store = Store(spark)
-    current = received_profile(spark, data_dir) if profile is None else current_profile(spark, data_dir, profile)
-    merged = merge.upsert(current, updates, "user_id", "updated_at", utc_midnight(day))
-    return store.read(store.write(merged, "profile_tags", path_key(data_dir)))
+    return commit_to_received(spark, data_dir, {"account_tags": updates}, day, profile)
 
 
 # -- spending power ---------------------------------------------------------------------------
 def spending_power_job(spark: SparkSession, data_dir: str, as_of=None, profile=None) -> DataFrame:
-    """Score and cluster all buyers, keep the centres and tier map, and upsert the tier."""
+    """Score and cluster all buyers, keep the centres and tier map, and merge the tier into the stored profile.
+
+    Returns the received profile with these tiers.
+    """
     day = run_as_of(spark, as_of)
     store = Store(spark)
     key = path_key(data_dir)
@@ -157,11 +183,9 @@ def spending_power_job(spark: SparkSession, data_dir: str, as_of=None, profile=N
     store.write(centres, "models", "spending_power", key, "centres")
     store.write(model.point_tiers, "models", "spending_power", key, "tier_map")
     tiers = rfm.assign_tiers(scores, model).select("user_id", F.col("tier").alias("spending_power"))
-    current = received_profile(spark, data_dir) if profile is None else current_profile(spark, data_dir, profile)
-    merged = merge.upsert(current, tiers, "user_id", "updated_at", utc_midnight(day))
-    path = store.write(merged, "profile_tags", key)
+    shown = commit_to_received(spark, data_dir, {"spending_power": tiers}, day, profile)
     scores.unpersist()
-    return store.read(path)
+    return shown
 
 
 # -- groups computed from the accounts table ----------------------------------------------------
@@ -234,25 +258,28 @@ def weekly_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, profi
 
 
 # -- the daily group ----------------------------------------------------------------------------
-def daily_rows(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    """The daily group's wide rows plus segment attributes.
+def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, DataFrame]:
+    """The daily group's wide rows plus segment attributes, and the buyers' category ratings.
 
-    The order measures (a row per buyer) and the visits (a row per visitor, day
-    and login page) feed several tags each and are checkpointed; no source
-    table is held in memory or on the executors' disks.
+    Every source is scanned once.  What orders and hits come down to (a row per
+    buyer and payment code, product name or category, and one per visitor, day and
+    login page) feeds several tags each and is checkpointed.
     """
-    users, order_rows = src.users(spark, data_dir), src.orders(spark, data_dir)
-    summary = reliable_checkpoint(orders.buyer_summary(order_rows))
+    users = src.users(spark, data_dir)
+    facts = reliable_checkpoint(orders.buyer_facts(src.orders(spark, data_dir), src.order_goods(spark, data_dir)))
+    of_kind = lambda kind: facts.where(F.col("kind") == kind)
+    summary = reliable_checkpoint(orders.summary_of_codes(of_kind("code").withColumnRenamed("text", "payment_code")))
     buyer_tags = orders.order_tags_from_summary(summary, as_of).drop("n", "consumption_cycle")
     scores = rfm.rfm_scores(rfm.rfm_from_summary(summary, as_of))
     tiers = rfm.assign_tiers(scores, rfm.fit_spending_power(scores)).select(
         "user_id", F.col("tier").alias("spending_power")
     )
-    goods = orders.goods_bought_profile(users, order_rows, src.order_goods(spark, data_dir))
+    goods = of_kind("name").groupBy("user_id").agg(F.array_sort(F.collect_list("text")).alias("goods_bought"))
     visitors = weblogs.weblog_tags(src.web_logs(spark, data_dir)).drop("login_url")
     # One projection of the accounts: daily fields plus what the segments need.
     account_side = users.select(
         "user_id",
+        F.lit(True).alias("_known"),
         "last_address_id",
         "big_customer_id",
         "money",
@@ -272,19 +299,23 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
         attributes.zodiac(F.col("birthday")).alias("zodiac"),
     )
     # Full outer joins on the key: a row for every account, buyer and visitor.
-    return (
+    wide = (
         account_side.join(buyer_tags, "user_id", "full")
         .join(tiers, "user_id", "full")
         .join(goods, "user_id", "full")
         .join(visitors, "user_id", "full")
     )
+    # Purchases are listed for accounts that exist.
+    wide = wide.withColumn("goods_bought", F.when(F.col("_known"), F.col("goods_bought"))).drop("_known")
+    return wide, of_kind("category").select("user_id", "category_id", F.col("n").alias("rating"))
 
 
 def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None, publish: bool = True) -> Refresh:
     day = run_as_of(spark, as_of)
     store = Store(spark)
     key = path_key(data_dir)
-    wide_path = store.write(daily_rows(spark, data_dir, day), "groups", "daily", key)
+    wide, ratings = daily_rows(spark, data_dir, day)
+    wide_path = store.write(wide, "groups", "daily", key)
     wide_rows = store.read(wide_path)
     store_segments(
         store,
@@ -294,7 +325,6 @@ def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None,
             "frequent_leo_women": segments.frequent_leo_women_of(wide_rows),
         },
     )
-    ratings = orders.category_ratings(src.orders(spark, data_dir), src.order_goods(spark, data_dir))
     store.write(mining.evaluate_ratings(ratings), "metrics", "als_evaluate", key)
     # The profile comes last: a failure before leaves the previous one current.
     return commit_refresh(spark, data_dir, "daily", wide_rows.select(*DAILY_COLUMNS), day, profile, wide_path, publish)

@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
-from tagloom.functions.times import epoch_seconds, utc_date, utc_midnight
+from tagloom.functions.times import epoch_seconds, utc_date
 from tagloom.operators import orders, weblogs
-from tagloom.operators.merge import upsert
-from tagloom.plans.profile import commit_refresh, received_profile
+from tagloom.plans.profile import commit_refresh, commit_to_received, received_profile
 from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources.store import Store, path_key
 from tagloom.streaming.source import read_stream
@@ -298,19 +297,16 @@ def _visitor_tags(spark: SparkSession, data_dir: str, job_name: str, max_files:
 
 
 def stream_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, max_files: int | None = None) -> DataFrame:
-    """The received profile with order and visitor tags kept current while orders and page hits arrive.
+    """Keep the order and visitor tags of the stored profile current while orders and page hits arrive.
 
-    Users without orders or hits lose the tags that come from them, but for
-    the consumption cycle, which stays as received.
+    Returns the received profile with these tags.  There, users without orders or
+    hits have none of the tags that come from them, but for the consumption cycle,
+    which stays as received.
     """
     day = run_as_of(spark, as_of)
-    stamp = utc_midnight(day)
     order_tags = _order_tags(spark, data_dir, day, "profile_orders", max_files).drop("n")
     visitor_tags = _visitor_tags(spark, data_dir, "profile_visits", max_files).drop("login_url")
-    received = received_profile(spark, data_dir)
-    with_orders = upsert(received, order_tags, "user_id", "updated_at", stamp)
-    merged = upsert(with_orders, visitor_tags, "user_id", "updated_at", stamp)
-    kept = [c for c in received.columns if c != "updated_at"]
-    fresh = [c for c in [*order_tags.columns, *visitor_tags.columns] if c not in kept]
-    store = Store(spark)
-    return store.read(store.write(merged.select(*kept, *fresh, "updated_at"), "profile_tags", path_key(data_dir)))
+    shown = commit_to_received(spark, data_dir, {"stream_orders": order_tags, "stream_visits": visitor_tags}, day)
+    received = [c for c in received_profile(spark, data_dir).columns if c != "updated_at"]
+    fresh = [c for c in [*order_tags.columns, *visitor_tags.columns] if c not in received]
+    return shown.select(*received, *fresh, "updated_at")

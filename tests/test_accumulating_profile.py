@@ -34,6 +34,20 @@ def test_refreshes_add_to_each_other(spark, shop):
     assert latest(spark, shop).where("source is not null").count() > 0
 
 
+def test_all_jobs_write_to_one_profile(spark, shop):
+    """Account tags, tiers, streams and the weekly refresh in turn: the profile ends up with the columns of all."""
+    upserted = profile.profile_upsert(spark, shop)
+    profile.spending_power_job(spark, shop)
+    streamed = streams.stream_profile_refresh(spark, shop)
+    profile.weekly_profile_refresh(spark, shop)
+    stored = latest(spark, shop)
+    told = lambda rows, column: sorted(map(tuple, rows.where(F.col(column).isNotNull()).select("user_id", column).collect()))
+    assert told(stored, "gender") == told(upserted, "gender") != []
+    assert told(stored, "spending_power") == told(mining.tag_spending_power(spark, shop).withColumnRenamed("tier", "spending_power"), "spending_power")
+    for column in ("max_order_amount", "browse_pages", "consumption_cycle"):
+        assert told(stored, column) == told(streamed, column) != []
+
+
 def test_first_upsert_needs_no_profile(spark, shop):
     made = profile.profile_upsert(spark, shop)
     assert made.count() == spark.read.parquet(f"{shop}/shop_users.parquet").count()

@@ -105,3 +105,26 @@ def test_label_predicates_on_raw_codes_match_the_decoded_labels(spark):
         raw = codes_with_label(F.col("g"), L.GENDER_CODES, L.GENDER_OTHER, label)
         rows = df.select(F.coalesce(decoded, F.lit(False)).alias("a"), F.coalesce(raw, F.lit(False)).alias("b")).collect()
         assert all(r.a == r.b for r in rows), label
+
+
+def scanned(plan_text: str) -> list[str]:
+    """Where each scan of an executed plan reads from, without those of the plan that it replaced while it ran."""
+    final = plan_text.split("== Initial Plan ==")[0]
+    numbers = re.findall(r"Scan parquet\s+\((\d+)\)", final)
+    return [re.search(rf"^\({n}\) Scan parquet.*?^Location: (.*?)$", plan_text, re.M | re.S)[1] for n in numbers]
+
+
+def test_daily_refresh_reads_every_source_once(spark, sf0001):
+    """Looks at every plan that the refresh ran."""
+    from tagloom.plans import profile
+
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+    record = spark._jsparkSession.sharedState().statusStore()
+    bus.waitUntilEmpty()
+    before = record.executionsCount()
+    profile.daily_profile_refresh(spark, sf0001)
+    bus.waitUntilEmpty()
+    ran = record.executionsList(before, 1000)
+    places = [place for i in range(ran.size()) for place in scanned(ran.apply(i).physicalPlanDescription())]
+    for table in ("shop_users", "shop_orders", "order_goods", "web_logs"):
+        assert sum(f"{table}.parquet" in place for place in places) == 1, (table, places)
