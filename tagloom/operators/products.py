@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.operators.ids import reliable_checkpoint
 from tagloom.operators.weblogs import product_id_of_url
 
 _MICROS = 1_000_000
@@ -69,3 +71,25 @@ def products_bought_together(lines: DataFrame, companions: int = 10) -> DataFram
     best = Window.partitionBy("product_id").orderBy(F.desc("orders"), "companion_id")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= companions)
     return ranked.select("product_id", "rank", "companion_id", "orders")
+
+
+def category_bundles(lines: DataFrame, least_orders: int = 5, least_categories: int = 3) -> DataFrame:
+    """Sets of categories that many orders contain, with how often each category completes the others.
+
+    Frequent sets are grown in pattern trees, which are spread over tasks by category.  Returns a row
+    per set and category in it: the ``others`` as text, ``category_id``, the ``orders`` with the whole
+    set, and ``confidence``, their share of the orders with the others.
+    """
+    known = lines.where("c_order_sn IS NOT NULL AND cate_id IS NOT NULL").select("c_order_sn", "cate_id").distinct()
+    baskets = known.groupBy("c_order_sn").agg(F.collect_list("cate_id").alias("items")).where(F.size("items") >= least_categories - 1)
+    baskets = reliable_checkpoint(baskets.select("items"))
+    # The support is a share of all orders; half an order less keeps rounding from asking for one more.
+    support = (least_orders - 0.5) / max(baskets.count(), least_orders)
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    text = lambda items: F.array_join(items, ",")
+    sets = reliable_checkpoint(found.where(F.size("items") >= least_categories - 1).select(F.array_sort("items").alias("items"), "freq"))
+    bundles = sets.where(F.size("items") >= least_categories).select("items", F.col("freq").alias("orders"), F.explode("items").alias("category_id"))
+    bundles = bundles.select(text(F.array_remove("items", F.col("category_id"))).alias("others"), "category_id", "orders")
+    return bundles.join(sets.select(text("items").alias("others"), "freq"), "others").select(
+        "others", "category_id", "orders", (F.col("orders") / F.col("freq")).alias("confidence")
+    )

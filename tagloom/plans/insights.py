@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
 from tagloom.functions.times import epoch_seconds, utc_midnight
-from tagloom.operators import accounts, orders, products, recommend, weblogs
+from tagloom.operators import accounts, attributes, audiences, journeys, orders, products, recommend, weblogs
 from tagloom.operators.ids import reliable_checkpoint
 from tagloom.plans import mining, reports
 from tagloom.plans.settings import as_of as run_as_of
@@ -143,3 +143,45 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BA
     return counts.select(
         "*", F.try_divide("hits", "recommended").alias("precision"), F.try_divide("hits", "bought").alias("recall")
     )
+
+
+def account_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Bitmaps of the accounts that have each label of the reported tags, kept in the store to size audiences with.
+
+    Browse duration is a tag of visits, not of accounts, and is left out.
+    """
+    day = run_as_of(spark, as_of)
+    users = attributes.user_attribute_tags(src.users(spark, data_dir), day)
+    buyers = orders.order_tags(src.orders(spark, data_dir), day)
+    visitors = weblogs.tag_browse_frequency(src.web_logs(spark, data_dir)).withColumnRenamed("frequency", "browse_frequency")
+    tagged = users.join(buyers, "user_id", "left").join(visitors, "user_id", "left")
+    tags = {**reports.ACCOUNT_TAGS, **reports.BUYER_TAGS, "browse_frequency": "browse_frequency"}
+    store = Store(spark)
+    return store.read(store.write(audiences.label_index(tagged, tags), "audiences", path_key(data_dir)))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Accounts that any two tag labels have in common."""
+    return audiences.label_overlaps(account_labels(spark, data_dir, as_of))
+
+
+def revenue_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by payment code, age group and star sign, with all subtotals."""
+    born = F.col("birthday")
+    buyers = src.users(spark, data_dir).select("user_id", attributes.age_group(born).alias("age_group"), attributes.zodiac(born).alias("zodiac"))
+    return audiences.revenue_by_audience(src.orders(spark, data_dir), buyers)
+
+
+def last_page_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last page that each order's buyer opened before it."""
+    return journeys.last_page_before_order(src.orders(spark, data_dir), src.web_logs(spark, data_dir))
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How many days buyers take to order again, counting those still waiting."""
+    return journeys.time_to_next_order(src.orders(spark, data_dir), run_as_of(spark, as_of))
+
+
+def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more categories that are often bought in one order."""
+    return products.category_bundles(src.order_goods(spark, data_dir))

@@ -32,8 +32,9 @@ _JOBS = {
         tag_distribution_report
     """,
     insights: """
-        category_recommendation_coverage linked_accounts products_bought_together recommendation_backtest
-        segment_changes spending_power_distribution view_purchase_conversion visit_sessions
+        audience_overlap category_bundles category_recommendation_coverage last_page_before_order linked_accounts
+        products_bought_together recommendation_backtest revenue_by_audience segment_changes
+        spending_power_distribution time_to_next_order view_purchase_conversion visit_sessions
     """,
     streams: """
         stream_browse_duration stream_browse_frequency stream_browse_pages stream_login_frequency
