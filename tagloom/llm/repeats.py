@@ -23,7 +23,7 @@ from functools import cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
@@ -31,14 +31,16 @@ from tagloom.llm.rows import written
 
 #: Bytes of a string whose repetition is removed, and of the strings that triggers are chosen by.
 LENGTH, TRIGGER = 100, 32
+#: Bytes of phrases or windows that are sorted at a time, on average.
+SORTED_BYTES = 128_000_000
 #: Bytes hashed at a time, and bits that number the places in such a buffer.
 BUFFER, PLACE_BITS = 1_000_000, 21
 
 _U = np.uint64
 _SPREAD = _U(0xBF58476D1CE4E5B9)
 #: Columns that are shipped between tasks: phrases with their triggers, and single windows.
-_PHRASE = {"trigger": "<u8", "phrase": "<u8", "doc_id": "<i8", "sum": "<u4", "first": "<i4", "size": "<u1", "lead": "<u1", "before": "<u2", "after": "<u2"}
-_WINDOW = {"window": "<u8", "check": "<u4", "doc_id": "<i8", "sum": "<u4", "first": "<i4"}
+_PHRASE = {"trigger": "<u4", "phrase": "<u8", "doc_id": "<i8", "sum": "<i8", "first": "<i4", "size": "<u1", "lead": "<u1", "before": "<u2", "after": "<u2"}
+_WINDOW = {"window": "<u8", "check": "<u4", "doc_id": "<i8", "sum": "<i8", "first": "<i4"}
 _MARK = "doc_id bigint, sum bigint, first int, last int, open boolean"
 
 
@@ -136,7 +138,8 @@ class Buffer:
         beside = lambda place, there: np.where(there, (h[np.clip(place, 0, len(h) - 1)] >> _U(48)) | _U(1), _U(0)).astype("<u2")
         doc, start = self.locate(first)
         return {
-            "trigger": h[at],
+            # Triggers are told apart by 32 bits, 0 being none; equal phrases agree in 64 more.
+            "trigger": np.maximum(h[at] >> _U(32), 1).astype(np.uint32),
             "phrase": content ^ (shape * _SPREAD),
             "doc": doc,
             "first": start,
@@ -222,7 +225,7 @@ def _parse(tasks: int):
             again = np.zeros(len(doc), bool)
             again[order] = _later(new, rows["doc_id"][order], rows["sum"][order], rows["first"][order])
             # Resolved rows are dealt by document, as they need no partner.
-            to = np.where(again, rows["sum"].astype(np.uint64), rows["trigger"])
+            to = np.where(again, rows["sum"].view(np.uint64), rows["trigger"])
             rows["trigger"][again] = 0
             yield _deal(rows, _PHRASE, to, tasks)
 
@@ -231,7 +234,7 @@ def _parse(tasks: int):
 
 def _marks(rows: dict[str, np.ndarray], first: np.ndarray, last: np.ndarray, still_open: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(
-        {"doc_id": rows["doc_id"], "sum": rows["sum"].astype(np.int64), "first": first, "last": last, "open": still_open}
+        {"doc_id": rows["doc_id"], "sum": rows["sum"], "first": first, "last": last, "open": still_open}
     )
 
 
@@ -347,6 +350,22 @@ def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool = False) -> I
         )
 
 
+def _tasks(spark: SparkSession, size: int | None) -> int:
+    """Into how many parts a sort of so many bytes is split: more data makes more parts, not larger ones."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // SORTED_BYTES))
+
+
+def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Texts with what tells documents apart: the id and a 64-bit hash of the text.
+
+    Where the id is missing, a second hash takes its place; it lies below all ids that are in use.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(bytearray()))
+    missing = F.lit(-(1 << 63)) + F.shiftrightunsigned(F.xxhash64(text, F.lit("no id")), 2)
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), missing)
+    return docs.select(*columns, doc_id.alias("doc_id"), F.xxhash64(text).alias("sum"), text.alias("text"))
+
+
 def remove_repeats(docs: DataFrame, tasks: int | None = None, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``LENGTH``-byte string that also starts earlier in the corpus.
 
@@ -355,28 +374,30 @@ def remove_repeats(docs: DataFrame, tasks: int | None = None, whole_characters:
     ``text``), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``, the
     remaining bytes.  A cut may split a character; with ``whole_characters``, what is left of it is removed too.
 
-    A null text is empty.  A null ``doc_id`` comes before all others.  Rows that repeat both
-    ``doc_id`` and text count as one document, so neither loses text to the other; rows that
-    share only the ``doc_id`` are documents of their own.  ``tasks`` is the number of parts that
-    the sorts are split into (by default the session's shuffle partitions).
+    A null text is empty.  Documents without an id come before all others, in an order of
+    their own; ids must be above -2^62.  Rows that repeat both ``doc_id`` and text count as one document, so
+    neither loses text to the other; rows that share only the ``doc_id`` are documents of their own.
+    ``tasks`` is the number of parts that the sorts are split into, by default as many as the text needs.
     """
     spark = docs.sparkSession
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(bytearray()))
-    texts = docs.select(doc_id.alias("doc_id"), F.crc32(text).alias("sum"), text.alias("text"))
+    texts = _identified(docs)
+    # A phrase takes up about as many bytes as it adds to the text.
+    parts = tasks or _tasks(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0])
     blobs = "task int, part binary"
-    marks = written(texts.mapInArrow(_parse(tasks), blobs).groupBy("task").applyInPandas(_resolve_phrases, _MARK))
+    marks = written(texts.mapInArrow(_parse(parts), blobs).groupBy("task").applyInPandas(_resolve_phrases, _MARK))
 
     def by_doc(found: DataFrame) -> DataFrame:
         return found.groupBy("doc_id", "sum").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
-    unsure = texts.join(by_doc(marks.where("open")), ["doc_id", "sum"])
-    more = unsure.mapInArrow(_open_windows(tasks), blobs).groupBy("task").applyInPandas(_resolve_windows, _MARK)
+    unsure = marks.where("open")
+    windows = unsure.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0]
+    parts = tasks or _tasks(spark, (windows or 0) * sum(np.dtype(t).itemsize for t in _WINDOW.values()))
+    shipped = texts.join(by_doc(unsure), ["doc_id", "sum"]).mapInArrow(_open_windows(parts), blobs)
+    more = shipped.groupBy("task").applyInPandas(_resolve_windows, _MARK)
     spans = by_doc(marks.where("not open").unionByName(more))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     none = F.array().cast("array<struct<first:int,last:int>>")
-    whole = docs.select(rest.alias("doc"), doc_id.alias("doc_id"), F.crc32(text).alias("sum"), text.alias("text"))
+    whole = _identified(docs, rest.alias("doc"))
     joined = whole.join(spans, ["doc_id", "sum"], "left").select("doc", "text", F.coalesce("spans", none).alias("spans"))
     kept = joined.select("doc").schema
     for name in ("n_bytes", "n_removed", "n_spans"):

@@ -1,4 +1,5 @@
 import random
+import zlib
 
 from tagloom.llm.repeats import LENGTH, remove_repeats
 
@@ -69,5 +70,22 @@ def test_periodic_empty_null_and_repeated_rows(spark):
     check(spark, rows)
 
 
+def test_documents_that_share_id_and_checksum(spark):
+    """Two texts of one id with equal CRC-32 and the same passage: the one that counts as later loses it."""
+    rng = random.Random(9)
+    passage = prose(rng, 70)[:300]
+    seen = {}
+    for i in range(10**7):
+        text = f"{i * 2654435761 % 2**32:x}" * (1 + i % 3) + passage
+        other = seen.setdefault(zlib.crc32(text.encode()), text)
+        if len(other) != len(text):
+            break
+    assert zlib.crc32(other.encode()) == zlib.crc32(text.encode()) and other != text
+    for doc_id in (7, None):
+        got = remove_repeats(spark.createDataFrame([(doc_id, other, "x"), (doc_id, text, "y")], SCHEMA), tasks=3).collect()
+        assert sorted(r.n_removed > 0 for r in got) == [False, True]
+        assert {r.n_removed for r in got} <= {0, *range(len(passage.encode()), len(passage.encode()) + 9)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA), tasks=3).count() == 0
