@@ -3,8 +3,9 @@
 Every text is measured whole.  Fixed rules reject texts that are too short or
 mostly repeat themselves.  For the rest, the shares of symbols, capitals,
 repeated words and repeated lines are compared with what is usual for the
-text's language and source: mergeable quantile sketches (KLL) hold each
-group's distribution, and a text far above the group's quartiles is rejected.
+text's language and source: mergeable quantile sketches hold each group's
+distribution, and a text far above the group's quartiles is rejected.  A sketch
+counts values by logarithmic buckets, so it is the same however texts are split over tasks.
 The fewer texts a group has, the more its limit leans on that of its language,
 and a language's on that of the corpus; no size switches from one to the other.
 
@@ -16,6 +17,8 @@ medians of all groups, each weighing the same, set a ceiling.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +40,8 @@ SKEW = 2.0
 GROUP_SPREADS = 12.0
 #: Least spread per share, so that a uniform group tolerates a stray symbol or a heading in capitals.
 LEAST_SPREAD = {"symbols": 0.005, "capitals": 0.04, "repeats": 0.05, "lines": 0.05}
+#: Relative width of the sketches' buckets.
+BUCKET = 0.01
 #: Rows at which a group's own limit weighs as much as the wider one that it leans on.
 EVEN_ROWS = 20
 #: Groups whose thresholds are sent to every task; more than these are joined by a shuffle.
@@ -95,16 +100,31 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _bucket(share: Column) -> Column:
+    """The middle of a share's bucket; buckets are ``BUCKET`` wide in proportion, and shares under a millionth are 0."""
+    step = math.log1p(BUCKET)
+    return F.when(share >= 1e-6, F.round(F.exp(F.round(F.ln(share) / step) * step), 12)).otherwise(0.0)
+
+
+def _quartiles(buckets: DataFrame, *by: str) -> DataFrame:
+    """``n`` texts per group and, by name of the share, its quartiles."""
+    each = [
+        F.percentile(F.when(F.col("name") == n, F.col("value")), F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)]), F.col("n")).alias(n)
+        for n in LEAST_SPREAD
+    ]
+    # Every text has one value of each share.
+    return buckets.groupBy(*by).agg((F.sum("n") / len(LEAST_SPREAD)).alias("n"), *each)
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """The highest usual value of each share per ``_lang`` and ``_source``, from the texts that pass the fixed rules."""
     names = list(LEAST_SPREAD)
-    sketched = measured.where(~base_failed()).select("_lang", "_source", *[c.alias(n) for n, c in _shares().items()])
-    groups = reliable_checkpoint(
-        sketched.groupBy("_lang", "_source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names])
-    )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(n).alias(n) for n in names]]
-    languages = groups.groupBy("_lang").agg(*merged).select(F.col("_lang").alias("_of"), F.struct("n", *names).alias("wide"))
-    corpus = groups.agg(*merged).where("n > 0").select(*[_limit(F.col(n), n).alias(n) for n in names]).first()
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), _bucket(c).alias("value")) for n, c in _shares().items()]))
+    sketched = measured.where(~base_failed()).select("_lang", "_source", values.alias("share"))
+    buckets = reliable_checkpoint(sketched.groupBy("_lang", "_source", "share.name", "share.value").agg(F.count("*").alias("n")))
+    groups = reliable_checkpoint(_quartiles(buckets, "_lang", "_source"))
+    languages = _quartiles(buckets, "_lang").select(F.col("_lang").alias("_of"), F.struct("n", *names).alias("wide"))
+    corpus = _quartiles(buckets).where("n > 0").select(*[_limit(F.col(n), n).alias(n) for n in names]).first()
     corpus = corpus or dict.fromkeys(names, 1.0)  # no text passes the fixed rules
     found = groups.join(languages, groups["_lang"].eqNullSafe(languages["_of"]))
     ceiling = _ceiling(groups, names)
@@ -116,8 +136,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return found.select(F.col("_lang").alias("_l"), F.col("_source").alias("_s"), *limits)
 
 
-def _limit(sketch: Column, name: str) -> Column:
-    lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+def _limit(quartiles: Column, name: str) -> Column:
+    lower, middle, upper = (quartiles[i] for i in range(3))
     least = F.lit(LEAST_SPREAD[name])
     upper = F.least(upper, middle + F.greatest(SKEW * (middle - lower), least))
     return upper + SPREADS * F.greatest(upper - middle, least)
@@ -130,12 +150,10 @@ def _blend(own: Column, rows: Column, wider: Column) -> Column:
 
 def _ceiling(groups: DataFrame, names: list[str]) -> dict[str, float]:
     """The highest limit that any group may have, from the medians of all groups."""
-    medians = groups.select(*[F.kll_sketch_get_quantile_double(n, F.lit(0.5)).alias(n) for n in names])
-    spread = medians.agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]).where("n > 0")
-    lower, middle = ({n: F.kll_sketch_get_quantile_double(n, F.lit(q)) for n in names} for q in (0.25, 0.5))
-    most = [(middle[n] + GROUP_SPREADS * F.greatest(middle[n] - lower[n], F.lit(LEAST_SPREAD[n]))).alias(n) for n in names]
-    row = spread.select(*most).first()
-    return row.asDict() if row else dict.fromkeys(names, 1.0)
+    usual = groups.agg(*[F.percentile(F.col(n)[1], F.array(F.lit(0.25), F.lit(0.5))).alias(n) for n in names]).first()
+    if usual is None or usual[names[0]] is None:
+        return dict.fromkeys(names, 1.0)
+    return {n: middle + GROUP_SPREADS * max(middle - lower, LEAST_SPREAD[n]) for n, (lower, middle) in usual.asDict().items()}
 
 
 def judge(measured: DataFrame) -> DataFrame:
