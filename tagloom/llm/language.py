@@ -1,8 +1,8 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 One Bloom filter per language is stored bit-sliced: each slot of the table
-holds a bitmask with one bit per language, so combining an n-gram's slots
-with AND gives every language that has it.  A text's n-grams are counted per
+holds a bitmask with one bit per language (in several tables where there are
+over 64 languages), so combining an n-gram's slots with AND gives every language that has it.  A text's n-grams are counted per
 language; the counts are corrected for the share of hits that each filter
 gives by chance, and the highest corrected share decides.
 """
@@ -10,9 +10,10 @@ gives by chance, and the highest corrected share decides.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.rows import bounded_sample, map_texts
@@ -41,20 +42,24 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class Filters:
     """Bit-sliced Bloom filters of the most frequent n-grams of each language."""
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, counts: dict[str, np.ndarray]):
         self.languages = sorted(counts)
-        if len(self.languages) > 64:
-            raise ValueError("a slot has bits for 64 languages")
-        self.table = np.zeros(1 << SLOT_BITS, np.uint64)
-        for bit, language in enumerate(self.languages):
-            found, often = counts[language]
-            top = found[np.argsort(-often, kind="stable")[:KEPT]]
-            for slot in self._slots(top):
-                self.table[slot] |= np.uint64(1 << bit)
-        size = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(self.languages) <= 8 * np.dtype(t).itemsize)
-        self.table = self.table.astype(size)
-        filled = np.array([(self.table >> size(b) & size(1)).mean() for b in range(len(self.languages))])
-        self.by_chance = filled**HASHES
+        self.tables = [self._table([counts[x] for x in self.languages[at : at + 64]]) for at in range(0, len(self.languages), 64)]
+        filled = [bits.mean() for table in self.tables for bits in self._by_language(table)]
+        self.by_chance = np.array(filled[: len(self.languages)]) ** HASHES
+
+    def _table(self, grams_of: list[np.ndarray]) -> np.ndarray:
+        table = np.zeros(1 << SLOT_BITS, np.uint64)
+        for bit, found in enumerate(grams_of):
+            for slot in self._slots(found):
+                table[slot] |= np.uint64(1 << bit)
+        return table.astype(next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(grams_of) <= 8 * np.dtype(t).itemsize))
+
+    @staticmethod
+    def _by_language(masks: np.ndarray) -> Iterator[np.ndarray]:
+        """For each bit of the masks, 0 or 1 per mask."""
+        one = masks.dtype.type(1)
+        return (masks >> masks.dtype.type(bit) & one for bit in range(8 * masks.dtype.itemsize))
 
     @staticmethod
     def _slots(found: np.ndarray) -> list[np.ndarray]:
@@ -66,18 +71,17 @@ class Filters:
         for at in range(0, len(texts), 256):
             some = texts[at : at + 256]
             found, starts = grams(some)
-            first, *rest = self._slots(found)
-            masks = self.table[first]
-            for slot in rest:
-                masks &= self.table[slot]
-            one = masks.dtype.type(1)
-            hits = np.array([np.add.reduceat((masks >> one.dtype.type(b) & one).astype(np.int32), starts) for b in range(len(self.languages))])
-            share = hits.T / np.diff(starts, append=len(found))[:, None]
+            slots, hits = self._slots(found), []
+            for table in self.tables:
+                masks = np.bitwise_and.reduce([table[slot] for slot in slots])
+                hits += [np.add.reduceat(bits.astype(np.int32), starts) for bits in self._by_language(masks)]
+            share = np.array(hits[: len(self.languages)]).T / np.diff(starts, append=len(found))[:, None]
             share = np.clip((share - self.by_chance) / (1 - self.by_chance), 0, None)
             best = share.argmax(1)
             part = share.max(1) / np.maximum(share.sum(1), 1e-12)
             for text, b, p in zip(some, best, part):
-                known = _LETTER.search(text.decode()) is not None
+                # The pattern also matches number signs such as a half.
+                known = any(m[0].isalpha() for m in _LETTER.finditer(text.decode()))
                 names.append(self.languages[b] if known else UNKNOWN)
                 scores.append(float(p) if known else 0.0)
         return names, scores
@@ -87,7 +91,7 @@ def learn_filters(labelled: DataFrame, sample: int = SAMPLE) -> Filters:
     """Build the filters from rows with ``doc_id``, ``text`` and a non-null ``lang``.
 
     N-grams are counted on a bounded sample of each language, spread over the tasks;
-    the driver gets the counts of the n-grams that a language's sample has.
+    the driver gets the ``KEPT`` most frequent ones of each, ties to the smaller number.
     """
     chosen = bounded_sample(labelled.where("lang is not null and text is not null"), "lang", "doc_id", sample)
 
@@ -97,12 +101,12 @@ def learn_filters(labelled: DataFrame, sample: int = SAMPLE) -> Filters:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 found, often = np.unique(grams([t.encode() for t in texts])[0], return_counts=True)
-                often_enough = np.argsort(-often, kind="stable")[: 4 * KEPT]
-                yield pd.DataFrame({"lang": lang, "gram": found[often_enough].astype(np.int64), "n": often[often_enough]})
+                yield pd.DataFrame({"lang": lang, "gram": found.astype(np.int64), "n": often})
 
     counts = chosen.select("lang", "text").mapInPandas(count, "lang string, gram bigint, n bigint")
-    rows = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    return Filters({lang: (x["gram"].to_numpy().astype(np.uint32), x["n"].to_numpy()) for lang, x in rows.groupby("lang")})
+    often = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(often)).where(F.col("rank") <= KEPT)
+    return Filters({lang: x["gram"].to_numpy().astype(np.uint32) for lang, x in top.select("lang", "gram").toPandas().groupby("lang")})
 
 
 def identify(docs: DataFrame, filters: Filters, keys: list[str]) -> DataFrame:
