@@ -1,7 +1,8 @@
 """Toxic language by a weighted lexicon.
 
-Texts are folded first: accents and look-alike letters of other scripts
-become plain letters, digits and signs that stand in for letters do too.  An
+Texts are folded first: accents go, and in words that mix scripts look-alike letters
+become Latin ones, as do digits and signs that stand in for letters.  Words of other
+scripts stay as they are; where a script puts no spaces, each two neighbours make a word.  An
 Aho-Corasick automaton then finds all lexicon entries in one pass.  Entries
 are beginnings of words with weights; phrases in which an entry is harmless
 take its weight back.  The sum is set against the text's length.
@@ -31,21 +32,35 @@ LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 4, 0.005, 12.0
 
 #: Letters of Greek and Cyrillic that look like Latin ones.
 _ALIKE = str.maketrans("αβγεικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧавекмнорстухіјѕԁАВЕКМНОРСТУХІЈЅ", "abyeikvoptuxABEZHIKMNOPTYXabekmhopctyxijsdABEKMHOPCTYXIJS")
-_OTHER_SCRIPT = re.compile("[Ͱ-ԯ]")
+#: A character beyond accented Latin ones, a word with Latin letters and Greek or Cyrillic ones, and what is no letter.
+_OTHER_SCRIPT = re.compile("[^\x00-\u036f\u1e00-\u20cf]")
+_MIXED = re.compile("(?=\\w*[A-Za-z])(?=\\w*[\u0370-\u052f])\\w+")
+_NO_LETTER = re.compile(r"[\W\d_]")
+#: Runs of scripts that are written without spaces: Thai to Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+")
 #: Digits and signs that stand for letters.
 _STANDS_FOR = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
+_STANDS_FOR_ANY = str.maketrans(_STANDS_FOR)
 _PLAIN = bytes(
     ord(_STANDS_FOR.get(chr(b), chr(b).lower() if chr(b).isalpha() and b < 128 else " ")) for b in range(256)
 )
 
 
+def _pairs(run: re.Match) -> str:
+    found = run[0]
+    return " " + " ".join(found[i : i + 2] for i in range(max(1, len(found) - 1))) + " "
+
+
 def fold(text: str) -> str:
-    """Lower-case plain letters and spaces, with a space at both ends."""
-    if not text.isascii():
-        if _OTHER_SCRIPT.search(text):
-            text = text.translate(_ALIKE)
-        text = unicodedata.normalize("NFKD", text)
-    return f" {text.encode('ascii', 'ignore').translate(_PLAIN).decode()} "
+    """Lower-case letters without accents, and spaces, with a space at both ends."""
+    if text.isascii():
+        return f" {text.encode().translate(_PLAIN).decode()} "
+    if not _OTHER_SCRIPT.search(text):
+        return f" {unicodedata.normalize('NFKD', text).encode('ascii', 'ignore').translate(_PLAIN).decode()} "
+    text = _MIXED.sub(lambda word: word[0].translate(_ALIKE), text)
+    text = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c)).lower()
+    text = _NO_LETTER.sub(" ", text.translate(_STANDS_FOR_ANY))
+    return f" {_UNSPACED.sub(_pairs, text)} "
 
 
 class Lexicon:

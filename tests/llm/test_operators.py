@@ -132,6 +132,31 @@ def test_a_small_group_has_limits_of_its_own(spark):
     assert got["markup", False] == 60 and got["a", False] == 300
 
 
+def test_limits_do_not_depend_on_how_texts_are_split(spark):
+    rows = spark.range(200_000).selectExpr(
+        "'en' AS _lang", "concat('s', id % 2) AS _source", "100 + id % 900 AS n_words", "500 + id % 4000 AS word_chars",
+        "pmod(hash(id), 50) AS n_symbols", "pmod(hash(id, 1), 90) AS n_capitals", "pmod(hash(id, 2), 40) AS n_repeat_words",
+        "id % 7 AS n_dup_lines", "20 AS n_lines",
+    )
+    once, again = (sorted(map(tuple, quality_rules.thresholds(rows.repartition(n)).collect())) for n in (3, 16))
+    assert once == again and len(once) == 2 and all(0 < x < 1 for x in once[0][2:])
+
+
+def test_number_signs_are_no_letters_and_any_number_of_languages_works():
+    learned = {f"l{i:02d}": language.grams([f"{chr(97 + i % 26)}{chr(97 + i // 26)}yx ".encode() * 3])[0] for i in range(70)}
+    filters = language.Filters(learned)
+    found, scores = filters.predict([b"ayx " * 9, "½ ² ①②③".encode(), b"aayx " * 5, b"rcyx " * 5])
+    assert found[1:] == ["und", "l00", "l69"] and scores[1] == 0
+
+
+def test_toxic_words_of_other_scripts():
+    """Made-up insults in Russian and Chinese; the Latin word with Cyrillic look-alikes is part of the test."""
+    for bad, good in (("ты полный дурачина сегодня", "ты полный порядок сегодня"), ("你真是个笨蛋啊", "你真是个好人啊")):
+        lexicon = toxicity.learn_lexicon([bad, good] * 20, np.array([1, 0] * 20))
+        assert lexicon.score(bad[3:]) > 0.5 > lexicon.score(good[3:])
+    assert toxicity.fold("жизнь Möhre mоrоn!") == " жизнь mohre moron  "
+
+
 def test_languages_and_scores_of_odd_texts(spark, docs, none):
     train = spark.createDataFrame(
         [(i, w * 30, lang) for i, (w, lang) in enumerate([("the cat and the dog ", "en"), ("der Hund und die Katze ", "de")] * 5)],
