@@ -1,6 +1,6 @@
 import corpus_pipeline
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, sum string"
 
 
 def prose(seed, words=120):
@@ -27,11 +27,11 @@ def test_bad_and_copied_documents_go_and_clean_ones_stay(spark):
         (None, prose(200), "de", "s", None, None),
     ]
     out = through(spark, clean + odd)
-    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "kept"]
+    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "sum"]
     got = {r.doc_id: r for r in out.collect()}
     assert set(got) == {*range(12), 100, 104, None} - {3}
     assert out.count() == len(got)
-    assert got[5].text == prose(5) and got[5].n_chars == len(prose(5)) and got[5].kept == "x"
+    assert got[5].text == prose(5) and got[5].n_chars == len(prose(5)) and got[5]["sum"] == "x"
 
 
 def test_documents_that_share_an_id_or_have_none_all_stay(spark):
