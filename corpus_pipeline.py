@@ -16,14 +16,16 @@ from tagloom.operators.ids import reliable_checkpoint
 from tagloom.sources.store import store_root
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id (a null one included) and ``_sum`` are among ``kept``.
+#: Stands for a missing id, which comes before all others.
+NO_ID = -(1 << 63)
 
-    Ids alone do not tell documents apart: sources may lack them or use the same ones.
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """Whole documents as ``doc`` with what tells them apart: ``id``, which is never null, and the digest ``sum``.
+
+    Ids alone do not: sources may lack them or use the same ones.
     """
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("_sum").alias("_text"))
-    same = docs["doc_id"].eqNullSafe(kept["_id"]) & (docs["_sum"] == kept["_text"])
-    return docs.join(kept, same, "left_semi")
+    return docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), exact_dedup.text_sum().alias("sum"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,21 +36,23 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text; rows that repeat the id too are made one."""
-    kept = exact_dedup.group_copies(docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("_sum"))
-    found = _only(docs.withColumn("_sum", exact_dedup.text_sum()), kept)
-    return found.dropDuplicates(["doc_id", "_sum"]).drop("_sum")
+    kept = exact_dedup.group_copies(docs).where("kept")
+    kept = kept.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.unhex("text_sha256").alias("sum"))
+    # Both steps go by the same keys, so texts are shuffled once.
+    return _told_apart(docs).join(kept, ["id", "sum"], "left_semi").dropDuplicates(["id", "sum"]).select("doc.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies; one without an id only if none has any."""
-    docs = docs.withColumn("_sum", exact_dedup.text_sum())
-    rows = reliable_checkpoint(simhash.fingerprints(docs, words_per_shingle=3, keys=("doc_id", "_sum")))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    found = simhash.group_fingerprints(rows.select(F.col("_row").alias("doc_id"), "fingerprint"), limit=2)
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_sum")).alias("first")
-    kept = rows.join(groups, "_row").groupBy("component_id").agg(first)
-    return _only(docs, kept.select("first.doc_id", "first._sum")).drop("_sum")
+    marked = _told_apart(docs)
+    texts = marked.select("id", "sum", "doc.text")
+    rows = reliable_checkpoint(simhash.fingerprints(texts, words_per_shingle=3, keys=("id", "sum")))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    found = simhash.group_fingerprints(rows.select(F.col("row").alias("doc_id"), "fingerprint"), limit=2)
+    groups = found.select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct((F.col("id") == NO_ID).alias("no_id"), "id", "sum")).alias("first")
+    kept = rows.join(groups, "row").groupBy("component_id").agg(first).select("first.id", "first.sum")
+    return marked.join(kept, ["id", "sum"], "left_semi").select("doc.*")
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
