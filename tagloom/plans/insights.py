@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
 from tagloom.functions.times import epoch_seconds, utc_midnight
-from tagloom.operators import accounts, attributes, audiences, journeys, orders, products, recommend, weblogs
+from tagloom.operators import accounts, attributes, audiences, journeys, orders, products, propensity, recommend, weblogs
 from tagloom.operators.ids import reliable_checkpoint
 from tagloom.plans import mining, reports
 from tagloom.plans.settings import as_of as run_as_of
@@ -145,19 +145,23 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BA
     )
 
 
+def tagged_accounts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One row per account with all of its account, order and visitor tags."""
+    day = run_as_of(spark, as_of)
+    users = attributes.user_attribute_tags(src.users(spark, data_dir), day)
+    buyers = orders.order_tags(src.orders(spark, data_dir), day)
+    visitors = weblogs.weblog_tags(src.web_logs(spark, data_dir))
+    return users.join(buyers, "user_id", "left").join(visitors, "user_id", "left")
+
+
 def account_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Bitmaps of the accounts that have each label of the reported tags, kept in the store to size audiences with.
 
     Browse duration is a tag of visits, not of accounts, and is left out.
     """
-    day = run_as_of(spark, as_of)
-    users = attributes.user_attribute_tags(src.users(spark, data_dir), day)
-    buyers = orders.order_tags(src.orders(spark, data_dir), day)
-    visitors = weblogs.tag_browse_frequency(src.web_logs(spark, data_dir)).withColumnRenamed("frequency", "browse_frequency")
-    tagged = users.join(buyers, "user_id", "left").join(visitors, "user_id", "left")
     tags = {**reports.ACCOUNT_TAGS, **reports.BUYER_TAGS, "browse_frequency": "browse_frequency"}
     store = Store(spark)
-    return store.read(store.write(audiences.label_index(tagged, tags), "audiences", path_key(data_dir)))
+    return store.read(store.write(audiences.label_index(tagged_accounts(spark, data_dir, as_of), tags), "audiences", path_key(data_dir)))
 
 
 def audience_overlap(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -185,3 +189,30 @@ def time_to_next_order(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of three or more categories that are often bought in one order."""
     return products.category_bundles(src.order_goods(spark, data_dir))
+
+
+#: Tags that accounts are compared by, and those of them that a segment's own rule uses.  What tells
+#: the birthday (age group and star sign) is left out for all segments.
+LOOKALIKE_TAGS = (
+    "gender job marriage nationality political_status login_daypart avg_order_amount max_order_amount payment_code "
+    "consumption_cycle browse_frequency browse_duration login_frequency"
+).split()
+RULE_TAGS = {"high_spend_men": ["gender", "max_order_amount"], "frequent_leo_women": ["gender", "browse_frequency"]}
+
+
+def segment_lookalikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How much each account resembles the members of each preset segment, apart from the segment's own rule."""
+    tagged = reliable_checkpoint(tagged_accounts(spark, data_dir, as_of).select("user_id", *LOOKALIKE_TAGS))
+    members = {"high_spend_men": reports.segment_high_spend_men, "frequent_leo_women": reports.segment_frequent_leo_women}
+    found = spark.createDataFrame([], "segment string, user_id bigint, member boolean, held_out boolean, score double")
+    for name, segment in members.items():
+        tags = [t for t in LOOKALIKE_TAGS if t not in RULE_TAGS[name]]
+        alike = propensity.lookalikes(tagged, segment(spark, data_dir), tags)
+        if alike is not None:
+            found = found.union(alike.select(F.lit(name), "*"))
+    return found
+
+
+def churn_risk(spark: SparkSession, data_dir: str, as_of: str = BACKTEST_CUTOFF) -> DataFrame:
+    """Each buyer's risk of not ordering again within 90 days, as of a day whose outcome is known by now."""
+    return propensity.churn_risk(src.orders(spark, data_dir), src.web_logs(spark, data_dir), as_of)

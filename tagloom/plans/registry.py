@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tagloom.plans import ingest, insights, mining, profile, reports, tags
 from tagloom.streaming import jobs as streams
+from tagloom.streaming import reminders
 
 _JOBS = {
     ingest: """
@@ -32,14 +33,16 @@ _JOBS = {
         tag_distribution_report
     """,
     insights: """
-        audience_overlap category_bundles category_recommendation_coverage last_page_before_order linked_accounts
-        products_bought_together recommendation_backtest revenue_by_audience segment_changes
-        spending_power_distribution time_to_next_order view_purchase_conversion visit_sessions
+        audience_overlap category_bundles category_recommendation_coverage churn_risk last_page_before_order
+        linked_accounts products_bought_together recommendation_backtest revenue_by_audience segment_changes
+        segment_lookalikes spending_power_distribution time_to_next_order
+        view_purchase_conversion visit_sessions
     """,
     streams: """
         stream_browse_duration stream_browse_frequency stream_browse_pages stream_login_frequency
         stream_order_tags stream_product_view_ratings stream_profile_refresh stream_web_logs_dedup
     """,
+    reminders: "stream_unbought_views",
 }
 
 
