@@ -8,8 +8,8 @@ Tokens that end further back than this *lookahead* are final, are emitted at
 once and forgotten, so memory stays constant however long a word is.
 
 The parts that words are cut into repeat, so each task remembers the tokens of
-recent ones, up to a fixed number.  The new ones of a group of texts are merged
-side by side in numpy; one too long for that goes through the transducer alone.
+recent ones, up to a fixed number.  Where only token ids are wanted, the short ones that are
+new in a group of texts may instead be merged side by side in numpy, with the same result.
 """
 
 from __future__ import annotations
@@ -218,12 +218,16 @@ def _longest_reach(pairs: list[tuple[str, str]]) -> int:
 
 
 class TextEncoder(dict):
-    """Token ids, as little-endian 32-bit numbers, of the parts that texts are cut into."""
+    """Token ids, as little-endian 32-bit numbers, of the parts that texts are cut into.
 
-    def __init__(self, vocabulary: str, remembered: int = REMEMBERED_PARTS):
+    All parts go through the transducer, or with ``side_by_side`` only those longer than ``SHORT`` bytes.
+    """
+
+    def __init__(self, vocabulary: str, side_by_side: bool = False, remembered: int = REMEMBERED_PARTS):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.side_by_side = side_by_side
         self.merges, self.remembered = Merges(vocabulary), remembered
         self.rare: dict[str, list[str]] = {}
         self.library = Tokenizer.from_str(vocabulary)
@@ -263,7 +267,7 @@ class TextEncoder(dict):
         for part in new:
             if isinstance(part, int):
                 self[part] = part.to_bytes(4, "little")
-            elif len(plain := part.encode()) <= SHORT:
+            elif len(plain := part.encode()) <= SHORT and self.side_by_side:
                 short.append((part, plain))
             else:
                 self[part] = np.fromiter(self.merges.encode_word(plain), "<u4").tobytes()
@@ -325,15 +329,15 @@ class ByteDecoder:
         return self.text.decode(b"".join(map(self.bytes.__getitem__, ids)), last)
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+_ENCODERS: dict[tuple[int, bool], TextEncoder] = {}
 
 
-def encoder(vocabulary: str) -> TextEncoder:
+def encoder(vocabulary: str, side_by_side: bool = False) -> TextEncoder:
     """The encoder of a vocabulary file's content; a Python worker keeps one from task to task."""
-    key = hash(vocabulary)
+    key = hash(vocabulary), side_by_side
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(vocabulary)
+        _ENCODERS[key] = TextEncoder(vocabulary, side_by_side)
     return _ENCODERS[key]
 
 
@@ -380,7 +384,7 @@ def token_ids(docs: DataFrame, vocabulary_file: str, keys: list[str]) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
     def make():
-        encode = encoder(shared.value)
+        encode = encoder(shared.value, side_by_side=True)
 
         return lambda texts: {"ids": list(encode.encode(texts))}
 

@@ -48,6 +48,8 @@ def test_unusual_characters_become_the_library_s_tokens():
 
     texts = ["\u023a\u023e \u023aa 5\u023e", "d\u0323og e\u0301 \u0301e", "a\x1cb c\x85d\xa0e", "ΑΣ ΣΑΣ.", "don't 'll <|endoftext|>x", "na\u00efve\u2014\u201cq\u201d 中文 ½ Ⅷ", "\u0130st ß", ""]
     encoder = bpe.TextEncoder(bpe.read_vocabulary(VOCABULARY))
+    beside = bpe.TextEncoder(bpe.read_vocabulary(VOCABULARY), side_by_side=True)
+    assert list(beside.encode([t.encode() for t in texts])) == list(encoder.encode([t.encode() for t in texts]))
     library = Tokenizer.from_file(VOCABULARY)
     library.no_truncation()
     for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
