@@ -24,7 +24,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold(key: Column, parts: int) -> Column:
-    """A document's part of ``parts``, by the CRC-32 of its id as text."""
+    """A document's part of ``parts``, by the CRC-32 of its id as text; null without an id, which is never learned from."""
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 

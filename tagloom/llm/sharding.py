@@ -33,7 +33,7 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], added_wei
 
     ``grown_shard`` is the row's shard once one more shard of ``added_weight`` exists.
     Rows are sorted by shard and key over all tasks, so no task holds a whole shard.
-    Rows with equal keys, null ones too, share a shard and get slots in any order.
+    Rows with equal keys, null ones too, share a shard; their other columns spread them over tasks.
     """
     dealt = rows.withColumns(
         {"shard": rendezvous(F.col(key), weights), "grown_shard": rendezvous(F.col(key), [*weights, added_weight])}
@@ -44,5 +44,6 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], added_wei
         starts.append((shard, before))
         before += count
     starts = rows.sparkSession.createDataFrame(starts, "shard int, _before bigint")
-    placed = with_position(dealt, F.col("shard"), F.col(key), name="_position").join(F.broadcast(starts), "shard")
+    order = F.col("shard"), F.col(key), F.xxhash64(*rows.columns)
+    placed = with_position(dealt, *order, name="_position").join(F.broadcast(starts), "shard")
     return placed.select(*rows.columns, "shard", (F.col("_position") - F.col("_before")).alias("slot"), "grown_shard")
