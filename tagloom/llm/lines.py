@@ -30,8 +30,8 @@ from tagloom.llm.rows import text_parts, written
 
 #: Buckets of a shard's filter, places per bucket, and lines that a shard holds at most on average.
 BUCKETS, PLACES, SHARD_LINES = 1 << 17, 4, 400_000
-#: Rounds in which displaced fingerprints look for a place.
-ROUNDS = 500
+#: Share of the places that can be filled, and rounds in which displaced fingerprints look for a place.
+FULLEST, ROUNDS = 0.95, 500
 #: Filters (of a megabyte each) that are sent to every task; with more, all references are looked up.
 SENT_FILTERS = 64
 #: A line with over this share of all references is looked up without a shuffle; there are fewer than 10,000 of them.
@@ -73,6 +73,8 @@ class CuckooFilter:
 
     def add(self, hashes: np.ndarray) -> None:
         """Take in hashes that are not in the filter yet."""
+        if np.count_nonzero(self.table) + len(hashes) > FULLEST * self.table.size:
+            self.table = self.table[:0]
         mark, bucket = self._at(hashes)
         random = np.random.default_rng(len(hashes))
         for _ in range(ROUNDS):
