@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions import labels as L
 from tagloom.functions.times import as_date, utc_date_of_epoch
 from tagloom.operators.ids import reliable_checkpoint
-from tagloom.operators.weblogs import page_type
+from tagloom.operators.weblogs import page_type, visitor_hits
 
 _MICROS = 1_000_000
 
@@ -76,3 +77,62 @@ def time_to_next_order(orders: DataFrame, as_of) -> DataFrame:
     longest_first, shortest_first = Window.orderBy(F.desc("days")), Window.orderBy("days")
     risk = counted.select("days", F.sum("waits").over(longest_first).alias("at_risk"), "orders").where("orders > 0")
     return risk.select("*", F.product(1 - F.col("orders") / F.col("at_risk")).over(shortest_first).alias("waiting"))
+
+
+def _linked_hits(orders: DataFrame, logs: DataFrame, hours: int) -> DataFrame:
+    """Hits that an order of their visitor follows within ``hours``, each with the next hit of every page type.
+
+    (user_id, log_id, page, at, ordered, next): ``ordered`` is when the next order finished, and
+    ``next`` lists such hits as (log_id, page, ordered).
+
+    Time is cut into slices of that length.  What follows a hit soon enough is in its own slice or the next,
+    so every hit is put in order with two slices, and a busy visitor's are spread over tasks.
+    """
+    length = F.lit(hours * 3600 * _MICROS)
+    hits = visitor_hits(logs, F.unix_micros("log_time").alias("at"), page_type(F.col("loc_url")).alias("page")).where("page IS NOT NULL")
+    ends = orders.where("member_id IS NOT NULL AND finish_time IS NOT NULL").select(
+        F.col("member_id").alias("user_id"), (F.col("finish_time") * _MICROS).alias("at")
+    )
+    both = hits.unionByName(ends.distinct(), allowMissingColumns=True)
+    own = F.floor(F.col("at") / length)
+    sliced = both.select("*", F.explode(F.array(own, own - 1)).alias("slice"))
+    # Latest first, so that what comes later is a running value; an order comes after the hits of its instant.
+    order = Window.partitionBy("user_id", "slice").orderBy(F.desc("at"), F.col("log_id").isNotNull(), F.desc("log_id"))
+    later = order.rowsBetween(Window.unboundedPreceding, -1)
+    ordered = sliced.withColumn("ordered", F.last(F.when(F.col("log_id").isNull(), F.col("at")), ignorenulls=True).over(later))
+    near = F.col("log_id").isNotNull() & (F.col("ordered") - F.col("at") <= length)
+    hit = F.when(near, F.struct("log_id", "page", "ordered"))
+    following = [F.last(F.when(F.col("page") == kind, hit), ignorenulls=True).over(later) for kind, _ in L.PAGE_TYPES]
+    linked = ordered.select("*", near.alias("near"), F.array_compact(F.array(*following)).alias("next"))
+    return linked.where(F.col("near") & (F.col("slice") == own)).select("user_id", "log_id", "page", "at", "ordered", "next")
+
+
+def paths_to_order(orders: DataFrame, logs: DataFrame, hours: int = 24, least_buyers: int = 2, least_share: float = 0.05) -> DataFrame:
+    """Page paths that many buyers follow in the ``hours`` before an order, whatever else they open in between.
+
+    A path names two or more page types, none twice in a row.  ``share`` is that of the buyers
+    with any typed page in that time.
+
+    Paths grow by a page at a time, and only those of enough buyers grow on.  A path that ends at a hit is
+    kept with its latest start alone, which is in time for an order if any start is.  So the work follows the hits
+    before orders, and no hit is copied for each of its buyer's orders.
+    """
+    hits = reliable_checkpoint(_linked_hits(orders, logs, hours))
+    visitors = hits.select("user_id").distinct().count()
+    links = hits.select("log_id", "next")
+    grown = hits.select("user_id", "log_id", F.col("page").alias("path"), "page", F.col("at").alias("start"))
+    found = None
+    while True:
+        buyers = grown.select("path", "user_id").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("buyers"))
+        share = F.try_divide(F.col("buyers"), F.lit(visitors))
+        common = reliable_checkpoint(buyers.select("path", "buyers", share.alias("share")).where((F.col("buyers") >= least_buyers) & (F.col("share") >= least_share)))
+        # The first turn finds single pages, which are no paths yet.
+        found = common.limit(0) if found is None else found.unionByName(common)
+        if common.isEmpty():
+            return found
+        steps = grown.join(common.select("path"), "path", "left_semi").join(links, "log_id")
+        steps = steps.select("user_id", "path", F.col("page").alias("last"), "start", F.explode("next").alias("to"))
+        in_time = F.col("to.ordered") - F.col("start") <= hours * 3600 * _MICROS
+        steps = steps.where((F.col("to.page") != F.col("last")) & in_time)
+        path = F.concat_ws(">", "path", "to.page").alias("path")
+        grown = reliable_checkpoint(steps.groupBy("user_id", "to.log_id", path, "to.page").agg(F.max("start").alias("start")))

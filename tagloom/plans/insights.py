@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
 from tagloom.functions.times import epoch_seconds, utc_midnight
-from tagloom.operators import accounts, attributes, audiences, journeys, orders, products, propensity, recommend, weblogs
+from tagloom.operators import accounts, attributes, audiences, journeys, orders, products, propensity, recommend, similar, weblogs
 from tagloom.operators.ids import reliable_checkpoint
 from tagloom.plans import mining, reports
 from tagloom.plans.settings import as_of as run_as_of
@@ -181,6 +181,16 @@ def last_page_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.last_page_before_order(src.orders(spark, data_dir), src.web_logs(spark, data_dir))
 
 
+def paths_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page paths that many buyers follow in the day before an order."""
+    return journeys.paths_to_order(src.orders(spark, data_dir), src.web_logs(spark, data_dir))
+
+
+def similar_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each buyer the ten others who bought the most similar products."""
+    return similar.similar_buyers(src.orders(spark, data_dir), src.order_goods(spark, data_dir))
+
+
 def time_to_next_order(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """How many days buyers take to order again, counting those still waiting."""
     return journeys.time_to_next_order(src.orders(spark, data_dir), run_as_of(spark, as_of))
