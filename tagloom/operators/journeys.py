@@ -1,4 +1,4 @@
-"""What visitors do before they order."""
+"""How visitors move between pages, and what they do before they order."""
 
 from __future__ import annotations
 
@@ -136,3 +136,53 @@ def paths_to_order(orders: DataFrame, logs: DataFrame, hours: int = 24, least_bu
         steps = steps.where((F.col("to.page") != F.col("last")) & in_time)
         path = F.concat_ws(">", "path", "to.page").alias("path")
         grown = reliable_checkpoint(steps.groupBy("user_id", "to.log_id", path, "to.page").agg(F.max("start").alias("start")))
+
+
+def page_moves(logs: DataFrame, idle_minutes: int = 30, slice_hours: int = 24) -> DataFrame:
+    """(page, to, moves): how often visitors opened another page next, without ``idle_minutes`` between the two.
+
+    A page is an address without what follows ``?`` or ``#``.  Every page that was opened by a known
+    visitor has a row with a null ``to``, which counts the times it ended a visit or was opened again.
+    """
+    idle, length = idle_minutes * 60 * _MICROS, F.lit(slice_hours * 3600 * _MICROS)
+    page = F.regexp_extract("loc_url", "^[^?#]+", 0)
+    hits = visitor_hits(logs, F.unix_micros("log_time").alias("at"), page.alias("page")).where("page != ''")
+    # The first hits of a slice of time are also put in order after those of the slice before.
+    own = F.floor(F.col("at") / length)
+    earlier = F.when(F.col("at") - own * length <= idle, own - 1)
+    sliced = hits.select("*", F.explode(F.array_compact(F.array(own, earlier))).alias("slice"))
+    following = F.lead(F.struct("page", "at")).over(Window.partitionBy("user_id", "slice").orderBy("at", "log_id"))
+    moved = (F.col("next.page") != F.col("page")) & (F.col("next.at") - F.col("at") <= idle)
+    steps = sliced.withColumn("next", following).where(F.col("slice") == own)
+    counted = steps.groupBy("page", F.when(moved, F.col("next.page")).alias("to")).agg(F.count(F.lit(1)).alias("moves"))
+    none = steps.select("page", F.lit(None).cast("string").alias("to"), F.lit(0).cast("bigint").alias("moves")).distinct()
+    return counted.unionByName(none).groupBy("page", "to").agg(F.sum("moves").alias("moves"))
+
+
+def page_importance(logs: DataFrame, follow: float = 0.85, precision: float = 1e-6) -> DataFrame:
+    """(page, importance): where somebody is found who moves as visitors do and now and then starts afresh on any page.
+
+    With the chance ``follow`` they move on as visitors of the page did, else, and from pages that nobody
+    left for another, they open any page.  Importances add up to 1; all their errors together stay below ``precision``.
+
+    Each step passes importance along all moves and deals out the rest evenly, until little changes.
+    """
+    moves = reliable_checkpoint(page_moves(logs))
+    left = moves.where("to IS NOT NULL")
+    total = left.groupBy("page").agg(F.sum("moves").alias("total"))
+    links = reliable_checkpoint(left.join(total, "page").select("page", "to", (F.col("moves") / F.col("total") * follow).alias("share")))
+    pages = moves.where("to IS NULL").select("page")
+    count = pages.count()
+    held = pages.withColumn("importance", F.lit(1 / max(count, 1)))
+    change = 1.0 if count else 0.0
+    # What changed in a step bounds what all later ones can change.
+    while change * follow > precision * (1 - follow):
+        passed = held.join(links, "page").select(F.col("to").alias("page"), (F.col("importance") * F.col("share")).alias("passed"))
+        before = held.select("page", F.lit(0.0).alias("passed"), F.col("importance").alias("before"))
+        dealt = before.unionByName(passed, allowMissingColumns=True).groupBy("page")
+        dealt = reliable_checkpoint(dealt.agg(F.sum("passed").alias("passed"), F.max("before").alias("before")))
+        rest = (1 - dealt.agg(F.sum("passed")).first()[0]) / count
+        now = F.col("passed") + F.lit(rest)
+        change = dealt.agg(F.sum(F.abs(now - F.col("before")))).first()[0]
+        held = dealt.select("page", now.alias("importance"))
+    return held

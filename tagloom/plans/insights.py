@@ -186,6 +186,11 @@ def paths_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.paths_to_order(src.orders(spark, data_dir), src.web_logs(spark, data_dir))
 
 
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How important each page is for getting around the shop, from visitors' moves between pages."""
+    return journeys.page_importance(src.web_logs(spark, data_dir))
+
+
 def similar_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each buyer the ten others who bought the most similar products."""
     return similar.similar_buyers(src.orders(spark, data_dir), src.order_goods(spark, data_dir))

@@ -34,8 +34,8 @@ _JOBS = {
     """,
     insights: """
         audience_overlap category_bundles category_recommendation_coverage churn_risk last_page_before_order
-        linked_accounts paths_to_order products_bought_together recommendation_backtest revenue_by_audience
-        segment_changes segment_lookalikes similar_buyers spending_power_distribution time_to_next_order
+        linked_accounts page_importance paths_to_order products_bought_together recommendation_backtest
+        revenue_by_audience segment_changes segment_lookalikes similar_buyers spending_power_distribution time_to_next_order
         view_purchase_conversion visit_sessions
     """,
     streams: """
