@@ -2,55 +2,95 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.ids import reliable_checkpoint
 
 
-def _size_class(size: Column) -> Column:
-    """The smallest size of a set's size class: sizes below 16 have their own, larger ones share their first four bits."""
-    low_bits = F.greatest(F.length(F.bin(size)) - 4, F.lit(0))
+#: Sets of fewer items than this are looked up by two of their items, larger ones by one.
+_MANY = 32
+#: Longs in the sketch of a large set.
+_SKETCH = 8
+
+
+def _size_step(size: Column) -> Column:
+    """The smallest size with the same first three bits; sizes below 8 are their own."""
+    low_bits = F.greatest(F.length(F.bin(size)) - 3, F.lit(0))
     return F.call_function("shiftleft", F.call_function("shiftright", size, low_bits), low_bits)
 
 
-def _similar_sets(sets: DataFrame, least: float) -> DataFrame:
-    """(a, b, shared, similarity) of any two ``sets`` (basket, items, size) with at least that similarity.
+def _sketch(marks: Column) -> list[Column]:
+    """Bits that say which ``marks`` a set has an odd number of times; two sets differ in no more bits than items."""
+    flip = lambda i: lambda bits, mark: F.when(
+        F.call_function("shiftright", mark, F.lit(6)) == i, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), mark))
+    ).otherwise(bits)
+    return [F.aggregate(marks, F.lit(0).cast("bigint"), flip(i)) for i in range(_SKETCH)]
 
-    Sets that are similar enough share one of their first few items, as all
-    list their items in the same order, rarest first.  How many count as few follows
-    from both sizes, so a set is looked up once per class of sizes that its partner may have.
-    No pair is lost, and popular products rarely bring sets together.
-    """
+
+def _alike_at_first(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (id_a, id_b) of ``sets`` (id, items, size) that may have that similarity; see ``_similar_sets``."""
     # Least number of shared items for two sizes; rounding must not ask for one more.
-    need = lambda a, b: F.ceil((a + b) * F.lit(least / (1 + least)) - F.lit(1e-9)).cast("int")
+    share = lambda a, b: (a + b) * F.lit(least / (1 + least)) - F.lit(1e-9)
+    need = lambda a, b: F.ceil(share(a, b)).cast("int")
     size = F.col("size")
-    first = lambda count: F.posexplode(F.slice("items", 1, count)).alias("place", "item")
-    smaller = sets.select("basket", "size", _size_class(size).alias("class"), first(size - need(size, size) + 1))
+    size_class = lambda n: F.when(need(n, n) < 2, 1).when(n < _MANY, 2).otherwise(_size_step(n))
+    by = F.when(F.col("class") == 2, 2).otherwise(1)
+    bits = [f"bits{i}" for i in range(_SKETCH)]
+
+    # Two longs are enough for smaller sets; folded, the sketch is one of fewer marks.
+    fold = lambda i: reduce(Column.bitwiseXOR, map(F.col, bits[i::2])) if i < 2 else F.lit(0).cast("bigint")
+    folded = [F.when(F.col("class") <= 2, fold(i)).otherwise(F.col(n)).alias(n) for i, n in enumerate(bits)]
+
+    def looked_up(kept: DataFrame, count: Column) -> DataFrame:
+        """A row per item, or two items, among the first ``count``; no more than ``possible`` items can be shared if these are the first that are."""
+        last = kept.select("id", "size", "class", *folded, F.slice("items", 1, count).alias("first"), F.posexplode(F.slice("items", 1, count)).alias("place", "item"))
+        earlier = F.when(by == 2, F.slice("first", 1, F.col("place"))).otherwise(F.array(F.lit(None)))
+        both = last.select("id", "size", "class", *bits, "place", "item", F.explode(earlier).alias("earlier"))
+        possible = (size - F.col("place") + by - 1).alias("possible")
+        return both.select("id", "size", *bits, possible, F.xxhash64("class", "item", "earlier").alias("key"))
+
+    marked = sets.select("id", "items", "size", F.transform("items", lambda i: F.pmod(F.xxhash64(i), F.lit(64 * _SKETCH)).cast("int")).alias("marks"))
+    sketched = reliable_checkpoint(marked.select("id", "items", "size", *[F.coalesce(c, F.lit(0)).alias(n) for n, c in zip(bits, _sketch(F.col("marks")))]))
+    smaller = looked_up(sketched.withColumn("class", size_class(size)), size - need(size, size) + by)
 
     smallest = F.greatest(F.ceil(size * F.lit(least) - F.lit(1e-9)).cast("int"), F.lit(1))
-    step = F.greatest(F.call_function("shiftright", _size_class(smallest), F.lit(4)), F.lit(1))
-    classes = F.array_distinct(F.transform(F.sequence(_size_class(smallest), size, step), _size_class))
-    larger = sets.select("basket", "items", "size", smallest.alias("smallest"), F.explode(classes).alias("class"))
-    larger = larger.select("basket", "size", "class", first(size - need(size, F.greatest("class", "smallest")) + 1))
-
-    a, b = larger.alias("a"), smaller.alias("b")
-    size_a, size_b, place_a, place_b = F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place")
-    shared = need(size_a, size_b)
-    possible = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    met = a.join(
-        b,
-        (F.col("a.class") == F.col("b.class"))
-        & (F.col("a.item") == F.col("b.item"))
-        & ((size_a > size_b) | ((size_a == size_b) & (F.col("a.basket") > F.col("b.basket"))))
-        & (place_a <= size_a - shared)
-        & (place_b <= size_b - shared)
-        & (possible >= shared),
+    step = F.greatest(F.call_function("shiftright", _size_step(smallest), F.lit(3)), F.lit(1))
+    classes = F.array_distinct(F.transform(F.sequence(_size_step(smallest), size, step), size_class))
+    larger = sketched.withColumn("smallest", smallest).withColumn("class", F.explode(classes))
+    larger = looked_up(larger, size - need(size, F.greatest("class", "smallest")) + by)
+
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    differing = reduce(add, (F.bit_count(F.col(f"a.{n}").bitwiseXOR(F.col(f"b.{n}"))) for n in bits))
+    met = larger.alias("a").join(
+        smaller.alias("b"),
+        (F.col("a.key") == F.col("b.key"))
+        & ((size_a > size_b) | ((size_a == size_b) & (F.col("a.id") > F.col("b.id"))))
+        & (F.least("a.possible", "b.possible") >= share(size_a, size_b))
+        & (differing + 2 * share(size_a, size_b) <= size_a + size_b),
     )
-    pairs = met.select(F.col("a.basket").alias("a"), F.col("b.basket").alias("b")).distinct()
-    left = sets.select(F.col("basket").alias("a"), F.col("items").alias("items_a"))
-    right = sets.select(F.col("basket").alias("b"), F.col("items").alias("items_b"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
+    return met.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct()
+
+
+def _similar_sets(sets: DataFrame, least: float) -> DataFrame:
+    """(a, b, shared, similarity) of any two ``sets`` (basket, items, size) with at least that similarity.
+
+    Sets that are similar enough share some of their first few items, as all
+    list their items in the same order, rarest first.  How many count as few follows
+    from both sizes, so a set is looked up once per class of sizes that its partner may have.
+    Where the smaller set has less than ``_MANY`` items, two of the first few must be shared, which chance
+    rarely brings about however many buyers there are.  Larger sets have too many such twos: they
+    meet on one item.  A sketch of each set tells most of the unlike ones apart before any pair is kept.
+    No pair is lost.
+    """
+    numbered = sets.withColumn("id", F.monotonically_increasing_id())
+    pairs = _alike_at_first(numbered, least)
+    left = numbered.select(F.col("id").alias("id_a"), F.col("basket").alias("a"), F.col("items").alias("items_a"))
+    right = numbered.select(F.col("id").alias("id_b"), F.col("basket").alias("b"), F.col("items").alias("items_b"))
+    both = pairs.join(left, "id_a").join(right, "id_b").withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
     alike = F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared"))
     return both.select("a", "b", "shared", alike.alias("similarity")).where(F.col("similarity") >= least)
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.operators import similar
 from tagloom.plans import insights
@@ -57,6 +58,14 @@ def test_sizes_from_one_to_many(spark, least):
     check(similar.similar_buyers(*tables(spark, baskets), least=least, most=4).collect(), baskets, least, 4)
 
 
+def test_a_shared_item_or_two_pair_nobody(spark):
+    """Made-up baskets, of which any two share the best-seller and many also a rare product: hardly any are compared."""
+    draw = random.Random(3)
+    rows = [(i, [*sorted(draw.sample(range(4000), size - 1)), 5000]) for i, size in enumerate([8] * 3000 + [40] * 1000)]
+    sets = spark.createDataFrame(rows, "id bigint, items array<int>").withColumn("size", F.size("items"))
+    assert similar._alike_at_first(sets, 0.5).count() < 100
+
+
 def test_no_purchases(spark):
     orders, lines = tables(spark, {1: {1}})
     assert similar.similar_buyers(orders.limit(0), lines).count() == 0
