@@ -33,7 +33,7 @@ from tagloom.streaming.source import read_stream
 COMPACT_EVERY = 16
 _BATCH = "_batch"
 # Bump when a job's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "7"
+STATE_VERSION = "8"
 
 
 class StreamJob:

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagloom.functions.times import utc_midnight
 from tagloom.operators.weblogs import product_id_of_url
@@ -19,30 +14,6 @@ from tagloom.streaming.source import read_stream
 
 #: Microseconds within which a purchase counts for a view.
 DAY = 86_400_000_000
-_JUDGED = "log_id bigint, user_id bigint, product_id int, at bigint, bought boolean"
-
-
-def _judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge the new views of a visitor, product and day, and the earlier ones that a new purchase changes.
-
-    The state holds the purchases and the views that none of them covers.  A view once bought stays
-    so; its copies are judged again with the same result.
-    """
-    views, purchases = (np.frombuffer(x, np.int64) for x in (state.get if state.exists else (b"", b"")))
-    views = views.reshape(-1, 2)
-    events = pd.concat(list(batches))
-    is_view = events["log_id"].notna().to_numpy()
-    at = events["at"].to_numpy(np.int64)
-    purchases = np.unique(np.concatenate([purchases, at[~is_view]]))
-    new = np.stack([events["log_id"][is_view].to_numpy(np.int64), at[is_view]], 1)
-    every = np.unique(np.concatenate([views, new]), axis=0)
-    following = np.append(purchases, np.iinfo(np.int64).max)[np.searchsorted(purchases, every[:, 1])]
-    bought = following - every[:, 1] <= DAY
-    state.update((every[~bought].tobytes(), purchases.tobytes()))
-    told = bought | ~np.isin(every[:, 0], views[:, 0])
-    yield pd.DataFrame(
-        {"log_id": every[told, 0], "user_id": key[0], "product_id": key[1], "at": every[told, 1], "bought": bought[told]}
-    )
 
 
 def _events(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
@@ -61,18 +32,29 @@ def _events(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFr
     return views.union(purchases).where("user_id IS NOT NULL AND product_id IS NOT NULL")
 
 
+def _judged(events: DataFrame) -> DataFrame:
+    """The views of every visitor, product and day with something new, each with whether a purchase covers it.
+
+    The state holds the views and purchases of each visitor, product and day.
+    """
+    is_view = F.col("log_id").isNotNull()
+    seen = events.groupBy("user_id", "product_id", "day").agg(
+        F.collect_set(F.when(is_view, F.struct("log_id", "at"))).alias("views"), F.collect_set(F.when(~is_view, F.col("at"))).alias("purchases")
+    )
+    views = seen.select("user_id", "product_id", "purchases", F.inline("views"))
+    bought = F.exists("purchases", lambda paid: paid.between(F.col("at"), F.col("at") + DAY))
+    return views.select("log_id", "user_id", "product_id", "at", bought.alias("bought"))
+
+
 def stream_unbought_views(spark: SparkSession, data_dir: str, as_of=None, max_files: int | None = None) -> DataFrame:
     """Product views whose visitor did not buy the product within a day, for views at least a day old at ``as_of``.
 
-    Every micro-batch stores the views that it saw or that an order changed, so reports are current
+    Every micro-batch stores the views that it saw or that an order may have changed, so reports are current
     while the streams run, and a late order takes back a view that was reported before.
     There is no watermark: hits and orders count however late they arrive.
     """
     job = StreamJob(spark, data_dir, "unbought_views", ["log_id"])
-    judged = _events(spark, data_dir, max_files).groupBy("user_id", "product_id", "day").applyInPandasWithState(
-        _judge, _JUDGED, "views binary, purchases binary", "update", GroupStateTimeout.NoTimeout
-    )
-    found = job.run(judged)
+    found = job.run(_judged(_events(spark, data_dir, max_files)))
     if found is None:
         return spark.createDataFrame([], "log_id bigint, user_id bigint, product_id int, viewed_at timestamp")
     until = F.unix_micros(utc_midnight(run_as_of(spark, as_of)))

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tagloom.streaming import reminders
 from tagloom.streaming.reminders import stream_unbought_views
 
 T = 1_710_000_000
@@ -34,3 +35,10 @@ def test_late_orders_take_views_back(spark, tmp_path, late_first):
     again = stream_unbought_views(spark, str(tmp_path))
     assert sorted(r.log_id for r in again.collect()) == [3, 4, 5]
     assert stream_unbought_views(spark, str(tmp_path), as_of="2024-03-10").count() == 0
+
+
+def test_no_python_call_per_visitor_and_product(spark, sf0001):
+    """There are about as many visitors, products and days as views, so each must cost very little."""
+    judged = reminders._judged(reminders._events(spark, sf0001, None))
+    assert "Python" not in judged._jdf.queryExecution().logical().toString()
+    assert "Pandas" not in judged._jdf.queryExecution().logical().toString()
