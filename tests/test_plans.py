@@ -121,10 +121,12 @@ def test_daily_refresh_reads_every_source_once(spark, sf0001):
     bus = spark.sparkContext._jsc.sc().listenerBus()
     record = spark._jsparkSession.sharedState().statusStore()
     bus.waitUntilEmpty()
-    before = record.executionsCount()
+    # Old records are dropped after a while, so new ones are told by their number, not by their place.
+    numbered = lambda: {x.executionId(): x for x in map(record.executionsList().apply, range(record.executionsList().size()))}
+    last = max(numbered(), default=-1)
     profile.daily_profile_refresh(spark, sf0001)
     bus.waitUntilEmpty()
-    ran = record.executionsList(before, 1000)
-    places = [place for i in range(ran.size()) for place in scanned(ran.apply(i).physicalPlanDescription())]
+    ran = [x for number, x in numbered().items() if number > last]
+    places = [place for x in ran for place in scanned(x.physicalPlanDescription())]
     for table in ("shop_users", "shop_orders", "order_goods", "web_logs"):
         assert sum(f"{table}.parquet" in place for place in places) == 1, (table, places)
