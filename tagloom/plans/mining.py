@@ -8,14 +8,14 @@ product ALS with rank 10, 10 iterations, regularisation 1.0 and alpha 10.
 
 from __future__ import annotations
 
+from math import isnan
+
 from pyspark.ml.recommendation import ALSModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import orders as order_ops
-from tagloom.operators import recommend, rfm, weblogs
+from tagloom.operators import recommend, rfm, tuning, weblogs
 from tagloom.plans.settings import as_of as run_as_of
 from tagloom.sources import catalog as src
 from tagloom.sources.store import Store, path_key
@@ -112,50 +112,27 @@ def als_evaluate(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) ->
 
 
 def als_tune(
-    spark: SparkSession,
-    data_dir: str,
-    grid: dict | None = None,
-    folds: int = TUNE_FOLDS,
-    seed: int = SPLIT_SEED,
-    parallelism: int | None = None,
-    blocks: int = 1,
+    spark: SparkSession, data_dir: str, grid: dict | None = None, folds: int = TUNE_FOLDS, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Cross-validated RMSE of every category-ALS setting in the grid; the best is marked.
 
-    Ties go to the smallest rank, then iterations, then regularisation.
-    Settings are fitted concurrently (by default twice the cluster's task
-    slots, at most 16 at a time), which keeps the slots busy while each
-    small fit waits on its own job scheduling.  For the same reason each fit is
-    one block of work by default; a shop whose ratings do not fit one task's
-    memory raises ``blocks``.
+    Ties go to the smallest rank, then iterations, then regularisation.  All
+    settings advance together, so the passes over the ratings follow the
+    longest setting's iterations, not the size of the grid.
     """
     grid = grid or TUNE_GRID
-    if parallelism is None:
-        parallelism = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
-    indexed, _ = recommend.index_ratings(_category_ratings(spark, data_dir))
-    estimator = recommend.als("category_id", rank=5, max_iter=5, reg_param=0.8, alpha=EVALUATION_ALPHA, blocks=blocks)
-    maps = (
-        ParamGridBuilder()
-        .addGrid(estimator.rank, grid["rank"])
-        .addGrid(estimator.maxIter, grid["max_iter"])
-        .addGrid(estimator.regParam, grid["reg_param"])
-        .build()
-    )
-    settings = [(m[estimator.rank], m[estimator.maxIter], m[estimator.regParam]) for m in maps]
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        numFolds=folds,
+    errors = tuning.grid_errors(
+        _category_ratings(spark, data_dir),
+        "category_id",
+        grid["rank"],
+        grid["max_iter"],
+        grid["reg_param"],
+        alpha=EVALUATION_ALPHA,
+        folds=folds,
         seed=seed,
-        parallelism=parallelism,
     )
-    fitted = cv.fit(indexed.select("user_ix", "category_id", F.col("rating").cast("float").alias("rating")).coalesce(blocks))
-    # One metric per grid setting: bounded by the grid, not by the data.
-    scored = [(int(r), int(i), float(g), float(m)) for (r, i, g), m in zip(settings, fitted.avgMetrics)]
-    best = min(scored, key=lambda s: (s[3], s[0], s[1], s[2]))
-    rows = [(r, i, g, m, (r, i, g) == best[:3]) for r, i, g, m in scored]
+    best = min(errors, key=lambda setting: (isnan(errors[setting]), errors[setting], setting))
+    rows = [(*setting, rmse, setting == best) for setting, rmse in errors.items()]
     return spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, rmse double, is_best boolean")
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.functions import labels as L
-from tagloom.operators import ids, recommend, rfm
+from tagloom.operators import ids, recommend, rfm, tuning
 from tagloom.plans import mining, tags
 
 
@@ -112,6 +112,37 @@ def test_als_tune_marks_one_best(spark, sf0001):
     assert best[0].rmse == min(r.rmse for r in rows)
 
 
+def test_als_tune_passes_follow_the_longest_setting(spark, sf0001):
+    """A grid with more settings takes no more jobs."""
+
+    def jobs(name, grid):
+        spark.sparkContext.setJobGroup(name, "tuning")
+        try:
+            mining.als_tune(spark, sf0001, grid=grid).collect()
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    few = jobs("few settings", {"rank": [2], "max_iter": [3], "reg_param": [0.5]})
+    many = jobs("many settings", {"rank": [2, 3, 4], "max_iter": [1, 2, 3], "reg_param": [0.1, 0.5]})
+    assert many <= few + 2
+
+
+def test_tuning_errors_are_those_of_als(spark, sf0001):
+    ratings = tags.category_ratings(spark, sf0001)
+    errors = tuning.grid_errors(ratings, "category_id", [3], [2, 8], [0.1], alpha=20.0, folds=2, seed=7)
+    indexed, _ = recommend.index_ratings(ratings)
+    fold = F.pmod(F.xxhash64("user_id", "category_id", F.lit(7)), F.lit(2))
+    for max_iter in (2, 8):
+        estimator = recommend.als("category_id", rank=3, max_iter=max_iter, reg_param=0.1, alpha=20.0, blocks=1)
+        fits = [
+            recommend.rmse_of(recommend.predict(estimator.fit(indexed.where(fold != held_out)), indexed.where(fold == held_out))).first()
+            for held_out in (0, 1)
+        ]
+        # Only the random starting factors differ.
+        assert errors[3, max_iter, 0.1] == pytest.approx(sum(fit["rmse"] for fit in fits) / 2, rel=0.02)
+
+
 def test_planted_preferences_are_recovered(spark):
     # Made-up ratings: users 0-19 buy from categories 1-5, users 20-39 from 6-10.
     rows = []
