@@ -2,27 +2,31 @@
 
 Ratings are counts (purchased lines or product-page views).  ALS takes 32-bit
 ids, so accounts are mapped to a dense int index built on the cluster
-(``ids.dense_index``).  Items (category and product ids) fit.  Scoring uses
-``recommendForAllUsers``, which scores blocks of user factors against blocks
-of item factors and keeps a bounded top-k per user.
+(``ids.dense_index``).  Items (category and product ids) fit.  Each user's best
+items come from ``best_items``: the model's own ``recommendForAllUsers`` scores every
+user against every item, whose number grows with the square of the shop.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators.best_items import best_items
 from tagloom.operators.ids import dense_index, reliable_checkpoint
 
 USER_INDEX = "user_ix"
-#: Session setting with the number of blocks that ALS splits users and items into.  Starting
-#: factors are drawn per block, so results are repeatable for one value whatever the data's or
-#: the cluster's size; large shops raise it so that a block of ratings fits a task's memory.
+#: Session setting with the number of blocks that ALS splits users and items into.  By default
+#: there are four, and more where a block would get over two million ratings, so that large shops'
+#: blocks fit a task's memory and keep more cores busy.  Starting factors are drawn per block, so
+#: results are repeatable for the same ratings, whatever the cluster's size.
 BLOCKS_SETTING = "tagloom.als.blocks"
 BLOCKS = 4
+RATINGS_PER_BLOCK = 2_000_000
 
 
 @dataclass
@@ -49,6 +53,12 @@ def index_ratings(ratings: DataFrame, user_col: str = "user_id") -> tuple[DataFr
     return reliable_checkpoint(fixed.join(index, user_col, "inner")), index
 
 
+def blocks_for(ratings: DataFrame) -> int:
+    """How many blocks to fit ``ratings`` with: the session setting, or else what their number asks for."""
+    chosen = SparkSession.active().conf.get(BLOCKS_SETTING, None)
+    return int(chosen) if chosen else max(BLOCKS, ceil(ratings.count() / RATINGS_PER_BLOCK))
+
+
 def als(
     item_col: str,
     rank: int,
@@ -56,10 +66,8 @@ def als(
     reg_param: float,
     alpha: float,
     seed: int = 42,
-    blocks: int | None = None,
+    blocks: int = BLOCKS,
 ) -> ALS:
-    """An estimator with so many blocks, by default those of the session setting."""
-    blocks = blocks or int(SparkSession.active().conf.get(BLOCKS_SETTING, str(BLOCKS)))
     return ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
@@ -86,25 +94,26 @@ def fit_recommender(
     seed: int = 42,
 ) -> Recommender:
     indexed, index = index_ratings(ratings)
-    model = als(item_col, rank, max_iter, reg_param, alpha, seed).fit(indexed)
+    model = als(item_col, rank, max_iter, reg_param, alpha, seed, blocks_for(indexed)).fit(indexed)
     return Recommender(model, index, item_col, indexed)
 
 
+def _best(rec: Recommender, k: int) -> DataFrame:
+    return best_items(rec.model.userFactors, rec.model.itemFactors, k).withColumnRenamed("id", USER_INDEX)
+
+
 def top_items(rec: Recommender, k: int = 10) -> DataFrame:
     """(user_id, rank, item) for the k best items of every indexed user, rank 1 best."""
-    best = rec.model.recommendForAllUsers(k)
-    exploded = best.select(USER_INDEX, F.posexplode("recommendations").alias("pos", "r"))
+    exploded = _best(rec, k).select(USER_INDEX, F.posexplode("best").alias("pos", "r"))
     return rec.account_ids(exploded).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col(f"r.{rec.item_col}").alias(rec.item_col)
+        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.item").alias(rec.item_col)
     )
 
 
 def top_item_lists(rec: Recommender, k: int = 10) -> DataFrame:
     """(user_id, items) with the k best item ids as text joined by ',', best first."""
-    best = rec.model.recommendForAllUsers(k)
-    listed = best.select(
-        USER_INDEX,
-        F.array_join(F.transform("recommendations", lambda r: r[rec.item_col].cast("string")), ",").alias("items"),
+    listed = _best(rec, k).select(
+        USER_INDEX, F.array_join(F.transform("best", lambda r: r["item"].cast("string")), ",").alias("items")
     )
     return rec.account_ids(listed).select("user_id", "items")
 
@@ -119,11 +128,17 @@ def unseen_recommendations(ranked: DataFrame, ratings: DataFrame, item_col: str
 
     Removal comes after the top-k cut, so a user keeps between 0 and k items.
     """
-    left = unseen_items(ranked, ratings, item_col)
     ordered = F.array_sort(F.collect_list(F.struct("rank", item_col)))
-    return left.groupBy("user_id").agg(ordered.alias("_items")).select(
-        "user_id",
-        F.array_join(F.transform("_items", lambda s: s[item_col].cast("string")), ",").alias("categories"),
+    best = ranked.groupBy("user_id").agg(ordered.alias("_items"))
+    # One row per user on either side, so the join moves lists instead of single items.
+    rated = ratings.groupBy("user_id").agg(F.collect_set(item_col).alias("_rated"))
+    in_order = F.transform("_items", lambda s: s[item_col])
+    left = F.filter(in_order, lambda item: ~F.coalesce(F.array_contains("_rated", item), F.lit(False)))
+    return (
+        best.join(rated, "user_id", "left")
+        .select("user_id", left.alias("_left"))
+        .where(F.size("_left") > 0)
+        .select("user_id", F.array_join(F.transform("_left", lambda i: i.cast("string")), ",").alias("categories"))
     )
 
 

@@ -93,7 +93,7 @@ def evaluate_ratings(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     in_train = F.pmod(F.xxhash64("user_id", "category_id", F.lit(seed)), F.lit(100)) < 80
     train, test = indexed.where(in_train), indexed.where(~in_train)
     params = dict(CATEGORY_ALS, alpha=EVALUATION_ALPHA)
-    model = recommend.als("category_id", **params).fit(train)
+    model = recommend.als("category_id", **params, blocks=recommend.blocks_for(indexed)).fit(train)
     rows = []
     for name, part in (("train", train), ("test", test)):
         # One row of metrics per split.

@@ -156,3 +156,10 @@ def test_planted_preferences_are_recovered(spark):
     top = recommend.top_items(rec, 3).collect()
     hits = sum(1 for r in top if (r.user_id - 10_000_000_000 < 20) == (r.category_id <= 5))
     assert hits / len(top) > 0.95
+
+
+def test_many_ratings_are_split_into_more_blocks(spark, monkeypatch):
+    ratings = spark.range(1000)
+    assert recommend.blocks_for(ratings) == recommend.BLOCKS
+    monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 150)
+    assert recommend.blocks_for(ratings) == 7
