@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 USERS_PER_PART = 65536
 ITEMS_PER_CHUNK = 524288
-CELL = 512
+CELL = 256
 BATCH = 4096
 _LOW = 2**31 - 1
 

@@ -261,20 +261,19 @@ def weekly_profile_refresh(spark: SparkSession, data_dir: str, as_of=None, profi
 def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, DataFrame]:
     """The daily group's wide rows plus segment attributes, and the buyers' category ratings.
 
-    Every source is scanned once.  What orders and hits come down to (a row per
-    buyer and payment code, product name or category, and one per visitor, day and
-    login page) feeds several tags each and is checkpointed.
+    Every source is scanned once.  Order records with their lines, and a row per
+    visitor, day and login page, feed several tags each and are checkpointed.
     """
     users = src.users(spark, data_dir)
-    facts = reliable_checkpoint(orders.buyer_facts(src.orders(spark, data_dir), src.order_goods(spark, data_dir)))
-    of_kind = lambda kind: facts.where(F.col("kind") == kind)
-    summary = reliable_checkpoint(orders.summary_of_codes(of_kind("code").withColumnRenamed("text", "payment_code")))
+    facts = reliable_checkpoint(orders.order_facts(src.orders(spark, data_dir), src.order_goods(spark, data_dir)))
+    summary = reliable_checkpoint(orders.summary_of_codes(orders.code_facts(facts)))
     buyer_tags = orders.order_tags_from_summary(summary, as_of).drop("n", "consumption_cycle")
     scores = rfm.rfm_scores(rfm.rfm_from_summary(summary, as_of))
     tiers = rfm.assign_tiers(scores, rfm.fit_spending_power(scores)).select(
         "user_id", F.col("tier").alias("spending_power")
     )
-    goods = of_kind("name").groupBy("user_id").agg(F.array_sort(F.collect_list("text")).alias("goods_bought"))
+    names = F.array_sort(F.collect_list("product_name"))
+    goods = orders.name_facts(facts).groupBy("user_id").agg(names.alias("goods_bought"))
     visitors = weblogs.weblog_tags(src.web_logs(spark, data_dir)).drop("login_url")
     # One projection of the accounts: daily fields plus what the segments need.
     account_side = users.select(
@@ -307,7 +306,7 @@ def daily_rows(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, Da
     )
     # Purchases are listed for accounts that exist.
     wide = wide.withColumn("goods_bought", F.when(F.col("_known"), F.col("goods_bought"))).drop("_known")
-    return wide, of_kind("category").select("user_id", "category_id", F.col("n").alias("rating"))
+    return wide, orders.category_facts(facts)
 
 
 def refresh_daily(spark: SparkSession, data_dir: str, as_of=None, profile=None, publish: bool = True) -> Refresh:
